@@ -58,6 +58,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in cols]).select(*df.columns)
 
 
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """One row per key: the row with the smallest ``order`` tuple (a partial ``min(struct)`` aggregate)."""
+    keys = list(keys)
+    cols = [c for c in df.columns if c not in keys]
+    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    packed = F.struct(*[c.alias(f"__o{i}") for i, c in enumerate(order_cols)], *[F.col(c).alias(c) for c in cols])
+    best = df.groupBy(*keys).agg(F.min(packed).alias("__best"))
+    return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in cols]).select(*df.columns)
+
+
 def and_all(predicates: Sequence[Column | str]) -> Column:
     """Combine predicates with AND as Columns (never by pasting text)."""
     if not predicates:

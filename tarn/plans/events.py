@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.operators import events as ops
+from tarn.session import work_path
 from tarn.sources.tables import load
+from tarn.sources.topics import read_topic_stream
+from tarn.streaming.events import read_clean, run_clean_events
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
@@ -146,3 +149,12 @@ def upcast_schema_versions(spark: SparkSession, root: str) -> DataFrame:
 def encode_event_messages(spark: SparkSession, root: str) -> DataFrame:
     """Landed user events encoded as message key (user_id:event_date) and JSON value bytes."""
     return ops.encode(load(spark, root, "user_events"), ["user_id", "event_date"])
+
+
+def event_topic_exactly_once(spark: SparkSession, root: str) -> DataFrame:
+    """The clean events table after the whole topic is streamed through validation and de-duplication."""
+    clean_path = work_path(spark, "clean_events")
+    quarantine = work_path(spark, "quarantine_events")
+    checkpoint = work_path(spark, "clean_events_checkpoint")
+    run_clean_events(read_topic_stream(spark, root, "event_messages"), clean_path, quarantine, checkpoint)
+    return read_clean(spark, clean_path)

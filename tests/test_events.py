@@ -264,3 +264,22 @@ def test_encode_round_trip(spark, scale):
 def test_matches_sql(spark, scale, job, sql):
     root = data_root(scale)
     assert_same(job(spark, root), duck(root, sql))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_exactly_once_stream(spark, scale, tmp_path):
+    from tarn.sources.topics import read_topic_stream
+    from tarn.streaming.events import read_clean, run_clean_events
+
+    root = data_root(scale)
+    want = {e["event_id"]: (e["user_id"], e["event_type"], e["event_time"], e["event_time"].date(), e["broker_ts"])
+            for e in clean_reference(root)}
+    clean, quarantine, ck = str(tmp_path / "clean"), str(tmp_path / "q"), str(tmp_path / "ck")
+    run_clean_events(read_topic_stream(spark, root, "event_messages"), clean, quarantine, ck)
+    # a restart from the same checkpoint finds nothing new and changes nothing
+    run_clean_events(read_topic_stream(spark, root, "event_messages"), clean, quarantine, ck)
+    got = {r["event_id"]: (r["user_id"], r["event_type"], norm(r["event_time"]), r["event_date"], norm(r["broker_ts"]))
+           for r in read_clean(spark, clean).collect()}
+    assert got == want
+    rejected = spark.read.parquet(quarantine).count()
+    assert rejected == sum(1 for _, _, _, reasons in reference(root) if reasons)
