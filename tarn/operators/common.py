@@ -37,6 +37,20 @@ def ts_lit(value) -> Column:
     return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's parallelism when it has fewer partitions than that.
+
+    Used before CPU-heavy per-row stages (tokenizing, embedding, regex
+    extraction): a large unsplittable input file would otherwise leave the
+    whole stage to one task.  Inputs that are already well split pass
+    through without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (nulls lowest).
 

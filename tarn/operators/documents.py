@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tarn.functions.text import tokens
+from tarn.operators.common import spread
 
 PROMPT_TEMPLATE = "Extract every requested product as JSON items.\n\nDocument:\n{document}"
 PROMPT_TOKENS = 2000
@@ -116,8 +117,8 @@ def extract_items(docs: DataFrame, text_col: str = "text",
         schema = ("mail_id long, line_index int, raw_mention string, normalized_name string, qty double, "
                   "unit string, packaging string, standards array<string>, price double, context_span string")
         return docs.select("mail_id", text_col).mapInPandas(lambda it: (model(p) for p in it), schema)
-    lines = docs.select("mail_id", F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"))
-                        .alias("line_index", "line"))
+    lines = spread(docs.select("mail_id", F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"))
+                               .alias("line_index", "line")))
     qty = name = unit = layout = None
     for lname, pattern, (gq, gu, gn) in reversed(LAYOUTS):
         hit = F.col("line").rlike(pattern)

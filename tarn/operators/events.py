@@ -67,18 +67,20 @@ def first_arrival(df: DataFrame, key: str = "event_id") -> DataFrame:
     """One row per ``key``: the earliest arrival (broker_ts, topic, partition, offset).
 
     A ``min(struct(arrival..., row...))`` aggregate: partial on the map side,
-    so retried or repeated messages collapse before the shuffle.
+    so retried or repeated messages collapse before the shuffle.  VARIANT
+    columns cannot be ordered, so they travel through the aggregate as JSON
+    text and are parsed back afterwards.
     """
     cols = [c for c in df.columns if c != key]
-    variant_cols = [f.name for f in df.schema.fields if f.dataType.typeName() == "variant"]
-    packed = F.struct(*[F.col(c) for c in ARRIVAL],
-                      *[F.col(c).alias(c) for c in cols if c not in ARRIVAL and c not in variant_cols])
+    variant_cols = {f.name for f in df.schema.fields if f.dataType.typeName() == "variant"}
+
+    def carried(c):
+        return F.to_json(F.col(c)).alias(c) if c in variant_cols else F.col(c).alias(c)
+
+    packed = F.struct(*[F.col(c) for c in ARRIVAL], *[carried(c) for c in cols if c not in ARRIVAL])
     firsts = df.groupBy(key).agg(F.min(packed).alias("__f"))
-    out = firsts.select(key, *[F.col(f"__f.{c}").alias(c) for c in cols if c not in variant_cols])
-    if variant_cols:
-        # variants cannot be ordered; carry them back by a join on the unique message id
-        back = df.select(*MESSAGE_ID, *variant_cols)
-        out = out.join(back, MESSAGE_ID, "left")
+    out = firsts.select(key, *[(F.try_parse_json(F.col(f"__f.{c}")) if c in variant_cols else F.col(f"__f.{c}"))
+                               .alias(c) for c in cols])
     return out.select(*df.columns)
 
 

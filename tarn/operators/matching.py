@@ -202,11 +202,14 @@ def _catalog_index(rows: list, k1: float = 1.2, b: float = 0.75):
             "vecs": vecs.astype(np.float64)}
 
 
-def _ranks(scores: np.ndarray, skus: list[str], k: int, positive_only: bool) -> list[int]:
-    order = sorted(range(len(skus)), key=lambda i: (-scores[i], skus[i]))
-    if positive_only:
-        order = [i for i in order if scores[i] > 0]
-    return order[:k]
+def _ranks(scores: np.ndarray, sku_order: np.ndarray, k: int, positive_only: bool) -> list[int]:
+    """Indices of the ``k`` best scores (ties by SKU), vectorized: preselect, then sort the few."""
+    cand = np.nonzero(scores > 0)[0] if positive_only else np.arange(len(scores))
+    if len(cand) > k:
+        kth = np.partition(scores[cand], len(cand) - k)[len(cand) - k]
+        cand = cand[scores[cand] >= kth]
+    order = np.lexsort((sku_order[cand], -scores[cand]))
+    return [int(i) for i in cand[order][:k]]
 
 
 def _generate(bc, k: int, depth: int, rrf_k: int):
@@ -216,6 +219,7 @@ def _generate(bc, k: int, depth: int, rrf_k: int):
         idx = bc.value
         skus = idx["skus"]
         n = len(skus)
+        sku_order = np.argsort(np.argsort(np.array(skus, dtype=object), kind="stable"), kind="stable")
         for pdf in batches:
             out = []
             queries = pdf["__query"].fillna("")
@@ -227,8 +231,8 @@ def _generate(bc, k: int, depth: int, rrf_k: int):
                     for i, tf in idx["postings"].get(t, ()):
                         norm = tf * (idx["k1"] + 1) / (tf + idx["k1"] * (1 - idx["b"] + idx["b"] * idx["len"][i] / idx["avg"]))
                         lex[i] += idx["idf"][t] * norm
-                lex_top = _ranks(lex, skus, depth, positive_only=True)
-                vec_top = _ranks(vscores[row], skus, depth, positive_only=True)
+                lex_top = _ranks(lex, sku_order, depth, positive_only=True)
+                vec_top = _ranks(vscores[row], sku_order, depth, positive_only=True)
                 fused: dict[int, list] = {}
                 for r, i in enumerate(lex_top, 1):
                     fused.setdefault(i, [None, None])[0] = r

@@ -16,7 +16,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from tarn.session import work_path
 from tarn.sources import sheets
-from tarn.sources.files import read_files
+from tarn.sources.files import read_files, stage
 from tarn.sources.tables import load
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def sheet_grids_to_jsonl(spark: SparkSession, root: str) -> DataFrame:
     skipped = sheets.skipped_grids(grids).collect()
     if skipped:
         log.warning("skipping %d grids without data rows: %s", len(skipped), [r["grid_id"] for r in skipped])
-    records = _records(sheets.grid_rows(grids))
+    records = stage(_records(sheets.grid_rows(grids)), "sheet_records")
     land_records(records, work_path(spark, "landed_sheets"))
     return records.select("grid_id", "row_number", "record")
 

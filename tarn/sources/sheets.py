@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarn.operators.common import spread
+
 LINEAGE = ["worksheet", "range", "file_name", "date_of_file_transfer"]
 SEPARATOR = "|"
 
@@ -30,7 +32,8 @@ def grid_rows(grids: DataFrame, cells: str = "cell_values") -> DataFrame:
     usable = grids.where(F.col(cells).isNotNull() & (F.size(cells) >= 2))
     exploded = usable.select("*", F.col(cells).getItem(0).alias("header"),
                              F.posexplode(cells).alias("__pos", "row"))
-    return exploded.where(F.col("__pos") >= 1).withColumn("row_number", F.col("__pos").cast("int")).drop("__pos")
+    rows = exploded.where(F.col("__pos") >= 1).withColumn("row_number", F.col("__pos").cast("int")).drop("__pos")
+    return spread(rows.drop(cells))
 
 
 def skipped_grids(grids: DataFrame, cells: str = "cell_values") -> DataFrame:
