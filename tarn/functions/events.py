@@ -58,37 +58,62 @@ def event_time(text: Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_PATTERN), F.coalesce(with_ms, no_ms))
 
 
-def decoded_columns(v: Column) -> dict[str, Column]:
-    """Typed event fields of a parsed value (schema versions 1 to 4)."""
-    schema_id = int_field(v, "schema_id")
-    user = F.when(schema_id == 4, int_field(v, "uid").cast("string")).otherwise(string_field(v, "user_id"))
+FIELDS = ["schema_id", "event_id", "event_type", "user_id", "uid", "timestamp", "session_id", "channel"]
+INT_FIELDS = ["schema_id", "uid"]
+
+
+def field_columns(v: Column) -> dict[str, Column]:
+    """Per top-level field, computed once: its JSON type, its text when a string, its value when an integer,
+    plus the parsed event time.  Later expressions read these columns instead of the VARIANT."""
+    cols: dict[str, Column] = {}
+    for f in FIELDS:
+        cols[f"__t_{f}"] = json_type(v, f)
+    return cols
+
+
+def field_values() -> dict[str, Column]:
+    """Second step: typed values from the ``__t_*`` columns of ``field_columns``."""
+    cols: dict[str, Column] = {}
+    for f in FIELDS:
+        cols[f"__s_{f}"] = F.when(F.col(f"__t_{f}") == "STRING", F.try_variant_get(F.col("__v"), f"$.{f}", "string"))
+    for f in INT_FIELDS:
+        cols[f"__i_{f}"] = F.when(F.col(f"__t_{f}") == "BIGINT", F.try_variant_get(F.col("__v"), f"$.{f}", "bigint"))
+    return cols
+
+
+def event_time_column() -> Column:
+    return event_time(F.col("__s_timestamp"))
+
+
+def decoded_columns() -> dict[str, Column]:
+    """Typed event fields (schema versions 1 to 4) from the extracted field columns."""
+    schema_id = F.col("__i_schema_id")
+    user = F.when(schema_id == 4, F.col("__i_uid").cast("string")).otherwise(F.col("__s_user_id"))
     cols = {
         "schema_id": schema_id.cast("int"),
-        "event_id": string_field(v, "event_id"),
-        "event_type": string_field(v, "event_type"),
+        "event_id": F.col("__s_event_id"),
+        "event_type": F.col("__s_event_type"),
         "user_id": user,
-        "event_time": event_time(string_field(v, "timestamp")),
-        "session_id": string_field(v, "session_id"),
-        "channel": string_field(v, "channel"),
+        "event_time": F.col("__event_time"),
+        "session_id": F.col("__s_session_id"),
+        "channel": F.col("__s_channel"),
     }
     return {name: c.alias(name) for name, c in cols.items()}
 
 
-def reasons(v: Column) -> Column:
-    """Contract violations of a parsed value, in test order; ``not_json`` alone when it is no object."""
-    sid = int_field(v, "schema_id")
-    eid = string_field(v, "event_id")
-    etype = string_field(v, "event_type")
+def reasons() -> Column:
+    """Contract violations, in test order, from the extracted field columns; ``not_json`` alone when the
+    value is no JSON object."""
+    sid = F.col("__i_schema_id")
+    etype = F.col("__s_event_type")
     type_ok = etype.isin(EVENT_TYPES) | ((etype == LATE_EVENT_TYPE[0]) & (sid >= LATE_EVENT_TYPE[1]))
-    user_ok = (sid.between(1, 3) & (F.length(string_field(v, "user_id")) > 0)) | (
-        (sid == 4) & int_field(v, "uid").isNotNull())
-    ts_ok = event_time(string_field(v, "timestamp")).isNotNull()
+    user_ok = (sid.between(1, 3) & (F.length(F.col("__s_user_id")) > 0)) | ((sid == 4) & F.col("__i_uid").isNotNull())
     checks = [
         (sid.between(1, 4), "bad_schema_id"),
-        (F.length(eid) > 0, "missing_event_id"),
+        (F.length(F.col("__s_event_id")) > 0, "missing_event_id"),
         (type_ok, "bad_event_type"),
         (user_ok, "bad_user"),
-        (ts_ok, "bad_timestamp"),
+        (F.col("__event_time").isNotNull(), "bad_timestamp"),
     ]
     found = F.array(*[F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)) for ok, name in checks])
-    return F.when(v.isNull(), F.array(F.lit("not_json"))).otherwise(F.filter(found, lambda x: x.isNotNull()))
+    return F.when(F.col("__v").isNull(), F.array(F.lit("not_json"))).otherwise(F.filter(found, lambda x: x.isNotNull()))

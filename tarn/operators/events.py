@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from tarn.functions import events as ev
 from tarn.operators import ordering
+from tarn.operators.common import spread
 
 MESSAGE_ID = ["topic", "topic_partition", "msg_offset"]
 ARRIVAL = ["broker_ts", "topic", "topic_partition", "msg_offset"]
@@ -27,15 +28,27 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def with_parsed(messages: DataFrame) -> DataFrame:
-    """Add ``__v``: the value parsed to a VARIANT when it is UTF-8 text of a JSON object."""
-    return messages.withColumn("__v", ev.parse(ev.value_text(F.col("msg_value"))))
+    """Add ``__v`` (the value as a VARIANT when it is UTF-8 text of a JSON object) and, in separate
+    projections, each field's JSON type, typed values and the event time, each computed once per row."""
+    # The parse sits in a generator (a one-element explode): predicate pushdown and projection
+    # collapsing substitute aliases, and would otherwise copy the parse into every later use.
+    parsed = F.explode(F.array(F.struct(ev.parse(ev.value_text(F.col("msg_value"))).alias("v")))).alias("__p")
+    p = messages.select("*", parsed).withColumn("__v", F.col("__p.v")).drop("__p")
+    p = p.withColumns(ev.field_columns(F.col("__v")))
+    p = p.withColumns(ev.field_values())
+    return p.withColumn("__event_time", ev.event_time_column())
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Typed event columns per message (missing, NULL or mistyped fields are NULL)."""
-    p = with_parsed(messages)
-    cols = ev.decoded_columns(F.col("__v"))
-    return p.select(
+    """Typed event columns per distinct message (missing, NULL or mistyped fields are NULL).
+
+    Parsing runs before the de-duplication shuffle, on input spread over the
+    cluster (the shuffled output of a small table would be coalesced into a
+    few partitions and leave the parsing to them).
+    """
+    p = with_parsed(spread(messages))
+    cols = ev.decoded_columns()
+    return p.dropDuplicates(MESSAGE_ID).select(
         "topic", "topic_partition", "msg_offset",
         F.col("msg_key").cast("string").alias("msg_key"), "broker_ts",
         cols["schema_id"], cols["event_id"], cols["event_type"], cols["user_id"], cols["event_time"],
@@ -44,18 +57,22 @@ def decode(messages: DataFrame) -> DataFrame:
 
 
 def validate(messages: DataFrame) -> DataFrame:
-    """Per message: ``is_valid`` and the list of contract ``reasons`` it breaks."""
-    p = with_parsed(messages)
-    r = ev.reasons(F.col("__v"))
-    return p.select(*MESSAGE_ID, (F.size(r) == 0).alias("is_valid"), r.alias("reasons"))
+    """Per distinct message: ``is_valid`` and the list of contract ``reasons`` it breaks."""
+    p = with_parsed(spread(messages)).withColumn("__r", ev.reasons())
+    out = p.select(*MESSAGE_ID, (F.size("__r") == 0).alias("is_valid"), F.col("__r").alias("reasons"))
+    return out.dropDuplicates(MESSAGE_ID)
 
 
 def valid_events(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Decoded events of the messages that satisfy the contract (one row per message)."""
-    p = with_parsed(distinct_messages(messages))
-    cols = ev.decoded_columns(F.col("__v"))
+    """Decoded events of the messages that satisfy the contract.
+
+    Rows landed twice stay here as copies; ``first_arrival`` collapses them
+    with retries, since copies share event id and arrival.
+    """
+    p = with_parsed(spread(messages)).withColumn("__r", ev.reasons())
+    cols = ev.decoded_columns()
     extra = [F.col(c) for c in keep]
-    valid = p.where(F.size(ev.reasons(F.col("__v"))) == 0)
+    valid = p.where(F.size("__r") == 0)
     return valid.select(
         *MESSAGE_ID, "broker_ts", F.col("msg_key").cast("string").alias("msg_key"),
         cols["schema_id"], cols["event_id"], cols["event_type"], cols["user_id"], cols["event_time"],
@@ -231,18 +248,16 @@ def hot_keys(messages: DataFrame, top: int = 20) -> DataFrame:
 
 def upcast(messages: DataFrame, newest_compatible: int = 3, incompatible: Sequence[int] = (4,)) -> DataFrame:
     """Read versions up to ``newest_compatible`` as that version; route incompatible ones to ``topic-vN``."""
-    p = with_parsed(distinct_messages(messages)).where(F.col("__v").isNotNull())
-    sid = ev.int_field(F.col("__v"), "schema_id")
-    keep = p.select("*", sid.alias("__sid")).where(
+    p = with_parsed(spread(messages)).where(F.col("__v").isNotNull()).dropDuplicates(MESSAGE_ID)
+    keep = p.withColumn("__sid", F.col("__i_schema_id")).where(
         F.col("__sid").between(1, newest_compatible) | F.col("__sid").isin(list(incompatible)))
     compatible = F.col("__sid") <= newest_compatible
     target = F.when(compatible, F.col("topic")).otherwise(F.concat(F.col("topic"), F.lit("-v"), F.col("__sid")))
-    v = F.col("__v")
     return keep.select(
         "topic_partition", "msg_offset", "topic", F.col("__sid").cast("int").alias("schema_id"),
-        target.alias("target_topic"), ev.string_field(v, "event_id").alias("event_id"),
-        F.when(compatible, ev.string_field(v, "user_id")).alias("user_id"),
-        ev.string_field(v, "session_id").alias("session_id"), ev.string_field(v, "channel").alias("channel"),
+        target.alias("target_topic"), F.col("__s_event_id").alias("event_id"),
+        F.when(compatible, F.col("__s_user_id")).alias("user_id"),
+        F.col("__s_session_id").alias("session_id"), F.col("__s_channel").alias("channel"),
     )
 
 

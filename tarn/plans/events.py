@@ -28,12 +28,12 @@ def clean(spark: SparkSession, root: str, keep_value: bool = False) -> DataFrame
 
 def validate_event_contract(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct message: whether it satisfies the event contract and the reasons it does not."""
-    return ops.validate(ops.distinct_messages(_messages(spark, root)))
+    return ops.validate(_messages(spark, root))
 
 
 def read_event_topic(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct message: its typed event columns."""
-    return ops.decode(ops.distinct_messages(_messages(spark, root)))
+    return ops.decode(_messages(spark, root))
 
 
 def dedupe_retry_events(spark: SparkSession, root: str) -> DataFrame:

@@ -36,7 +36,7 @@ def _rows(spark: SparkSession, root: str, where=None) -> DataFrame:
 def _records(rows: DataFrame) -> DataFrame:
     lineage = sheets.lineage_map(F.col("worksheet"), F.col("cell_range"), F.col("run_date"))
     return rows.select("grid_id", "row_number", "run_date",
-                       sheets.record(F.col("header"), F.col("row"), lineage).alias("record"))
+                       sheets.record(F.col("keys"), F.col("key_positions"), F.col("row"), lineage).alias("record"))
 
 
 def land_records(records: DataFrame, path: str) -> None:

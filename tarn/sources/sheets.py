@@ -25,15 +25,35 @@ def normalize_header(h: Column) -> Column:
 
 
 def grid_rows(grids: DataFrame, cells: str = "cell_values") -> DataFrame:
-    """One row per data row of every grid with at least two rows: ``row_number`` (1-based), ``header``, ``row``.
-
-    Grids that are NULL or have fewer than two rows yield nothing.
+    """One row per data row of every grid with at least two rows.
+
+    Columns: the grid's columns (without the grid itself), ``row_number``
+    (1-based), ``header`` (raw), ``keys`` (normalized header) and
+    ``key_positions`` (header positions kept after de-duplication: the last
+    of equal names wins).  Header work is done once per grid, before the rows
+    are exploded.  Grids that are NULL or have fewer than two rows yield
+    nothing.
     """
     usable = grids.where(F.col(cells).isNotNull() & (F.size(cells) >= 2))
-    exploded = usable.select("*", F.col(cells).getItem(0).alias("header"),
-                             F.posexplode(cells).alias("__pos", "row"))
+    with_keys = usable.withColumn("header", F.col(cells).getItem(0)).withColumn(
+        "keys", F.transform("header", normalize_header))
+    with_keys = with_keys.withColumn("key_positions", _last_positions(F.col("keys")))
+    exploded = with_keys.select(*[c for c in with_keys.columns if c != cells],
+                                F.posexplode(cells).alias("__pos", "row"))
     rows = exploded.where(F.col("__pos") >= 1).withColumn("row_number", F.col("__pos").cast("int")).drop("__pos")
-    return spread(rows.drop(cells))
+    return spread(rows)
+
+
+def _last_positions(keys: Column) -> Column:
+    """Positions of non-NULL keys that do not occur again later (the later duplicate wins)."""
+    n = F.size(keys)
+
+    def last_of_its_name(i):
+        later = F.slice(keys, i + 2, n - i - 1)
+        return F.get(keys, i).isNotNull() & ~F.coalesce(F.array_contains(later, F.get(keys, i)), F.lit(False))
+
+    return F.when(n > 0, F.filter(F.sequence(F.lit(0), n - 1), last_of_its_name)).otherwise(
+        F.array().cast("array<int>"))
 
 
 def skipped_grids(grids: DataFrame, cells: str = "cell_values") -> DataFrame:
@@ -49,22 +69,14 @@ def lineage_map(worksheet: Column, cell_range: Column, run_date: Column) -> Colu
         F.lit("date_of_file_transfer"), F.date_format(run_date, "yyyy-MM-dd"))
 
 
-def record(header: Column, row: Column, lineage: Column) -> Column:
+def record(keys: Column, key_positions: Column, row: Column, lineage: Column) -> Column:
     """Map of normalized header -> cell (missing cells NULL, extra cells dropped), then lineage.
 
-    With repeated normalized headers the later position wins: positions whose
-    header occurs again later are filtered out before the map is built.
+    ``keys`` and ``key_positions`` come from ``grid_rows`` (computed once per
+    grid); lineage fields overwrite data keys of the same name.
     """
-    keys = F.transform(header, normalize_header)
-    n = F.size(keys)
-
-    def last_of_its_name(i):
-        later = F.slice(keys, i + 2, n - i - 1)
-        return F.get(keys, i).isNotNull() & ~F.coalesce(F.array_contains(later, F.get(keys, i)), F.lit(False))
-
-    idx = F.when(n > 0, F.filter(F.sequence(F.lit(0), n - 1), last_of_its_name)).otherwise(
-        F.array().cast("array<int>"))
-    data = F.map_from_arrays(F.transform(idx, lambda i: F.get(keys, i)), F.transform(idx, lambda i: F.get(row, i)))
+    data = F.map_from_arrays(F.transform(key_positions, lambda i: F.get(keys, i)),
+                             F.transform(key_positions, lambda i: F.get(row, i)))
     lineage_keys = F.map_keys(lineage)
     kept = F.map_filter(data, lambda k, v: ~F.array_contains(lineage_keys, k))
     return F.map_concat(kept, lineage)

@@ -25,10 +25,9 @@ CHECKPOINT_INTERVAL = "60 seconds"
 
 
 def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    p = with_parsed(batch.dropDuplicates(MESSAGE_ID))
-    reasons = ev.reasons(F.col("__v"))
-    cols = ev.decoded_columns(F.col("__v"))
-    tagged = p.select(*MESSAGE_ID, "broker_ts", "msg_key", "msg_value", reasons.alias("reasons"),
+    p = with_parsed(batch.dropDuplicates(MESSAGE_ID)).withColumn("__r", ev.reasons())
+    cols = ev.decoded_columns()
+    tagged = p.select(*MESSAGE_ID, "broker_ts", "msg_key", "msg_value", F.col("__r").alias("reasons"),
                       *cols.values())
     valid = tagged.where(F.size("reasons") == 0).withColumn("event_date", F.to_date("event_time"))
     rejected = tagged.where(F.size("reasons") > 0).select(*MESSAGE_ID, "broker_ts", "msg_key", "msg_value", "reasons")
