@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tarn.operators import events as ops
 from tarn.session import work_path
+from tarn.sources.files import stage
 from tarn.sources.tables import load
 from tarn.sources.topics import read_topic_stream
 from tarn.streaming.events import read_clean, run_clean_events
@@ -63,9 +64,14 @@ def count_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_event_split(spark: SparkSession, root: str) -> DataFrame:
-    """Per event: whether it arrived behind the 5-second watermark, and by how much."""
+    """Per event: whether it arrived behind the 5-second watermark, and by how much.
+
+    Late events are also written to a side table instead of being dropped.
+    """
     ev = clean(spark, root).select("event_id", "event_time", *ops.ARRIVAL)
-    return ops.late_split(ev, 5000)
+    split = stage(ops.late_split(ev, 5000), "late_split")
+    split.where(F.col("is_late")).write.mode("overwrite").parquet(work_path(spark, "late_events"))
+    return split
 
 
 def flatten_event_properties(spark: SparkSession, root: str) -> DataFrame:
@@ -89,9 +95,21 @@ def event_time_ordering(spark: SparkSession, root: str) -> DataFrame:
     return ops.event_time_order(clean(spark, root).select("event_id", "user_id", "event_time"), "user_id")
 
 
-def rekey_topic(spark: SparkSession, root: str) -> DataFrame:
-    """Per event: the new message key and one of 24 partitions, fixed per key."""
-    return ops.rekey(clean(spark, root), 24)
+def rekey_topic(spark: SparkSession, root: str, partitions: int = 24) -> DataFrame:
+    """Per event: the new message key and one of 24 partitions, fixed per key.
+
+    The re-keyed messages are published as key and JSON value bytes to the
+    output topic (files partitioned by the new partition number).
+    """
+    events = clean(spark, root)
+    keyed = stage(ops.rekey(events, partitions), "rekeyed")
+    value = F.to_json(F.struct("event_id", "user_id", "event_type", "event_time", "session_id", "channel"))
+    out = events.join(keyed, "event_id").select(
+        F.encode("new_key", "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"),
+        F.col("new_partition").alias("partition"))
+    out.repartition(partitions, "partition").write.mode("overwrite").partitionBy("partition").parquet(
+        work_path(spark, "rekeyed_topic"))
+    return keyed
 
 
 def hourly_active_users(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ from tarn.operators import governance as gov
 from tarn.operators import incremental as inc
 from tarn.operators.common import latest_per_key, ts_lit
 from tarn.session import work_path
+from tarn.sources.files import register_table
 from tarn.sources.files import overwrite_partitions
 from tarn.sources.tables import load
 
@@ -118,11 +119,12 @@ def user_events_daily_refresh(spark: SparkSession, root: str, run_date=dt.date(2
     history = ev.where(F.col("event_date") >= F.lit(dt.date(2026, 6, 1)))
     inc.materialize(spark, spec, history, d - dt.timedelta(days=1), path, today=d)
     inc.materialize(spark, spec, history, d, path, today=d)
-    table = spark.read.parquet(path)
     columns = [f["name"] for f in spec["fields"]]
     tags = [r.asDict() for r in gov.model_tags(load(spark, root, "model_specs")).where(
         F.col("model_name") == MODEL).collect()]
-    return gov.with_column_tags(table.select(*columns), tags)
+    name = register_table(spark, path, f"{MODEL}_{path.rsplit('-', 1)[-1]}")
+    gov.apply_tags(spark, name, tags)
+    return gov.with_column_tags(spark.table(name).select(*columns), tags)
 
 
 USER_EVENTS_DAILY_REFRESH_SQL = """

@@ -218,3 +218,13 @@ def compact(spark: SparkSession, path: str, partition_col: str, values: Sequence
     for v in by_part:
         report[v] = (len(by_part[v]), sum(1 for f, _ in after if f"/{partition_col}={v}/" in f))
     return report
+
+
+def register_table(spark: SparkSession, path: str, name: str) -> str:
+    """Register the Parquet table at ``path`` as an external catalog table ``name`` (partitions discovered)."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+    try:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+    except Exception:
+        pass  # an unpartitioned table has no partitions to discover
+    return name
