@@ -159,3 +159,11 @@ def failing_checks(df: DataFrame, checks: dict[str, Column]) -> DataFrame:
     """One row with a boolean per named check: true when no row violates it."""
     return df.agg(*[F.coalesce(F.min(F.coalesce(c, F.lit(False)).cast("int")), F.lit(1)).cast("boolean").alias(n)
                     for n, c in checks.items()])
+
+
+def version_history(loads: DataFrame, key: str = "record_id", tiebreak: Sequence[str] = ("updated_at", "loaded_at"),
+                    date_col: str = "event_date",
+                    values: Sequence[str] = ("account_status", "plan_code", "seats", "mrr", "updated_at")) -> DataFrame:
+    """Versions per key (the latest row of each load day) with ``valid_from`` and ``valid_to`` (exclusive)."""
+    v = _versions(loads, key, tiebreak, date_col)
+    return v.select(key, F.col(date_col).alias("valid_from"), F.col("__valid_to").alias("valid_to"), *values)

@@ -186,3 +186,20 @@ SELECT s1.account_status AS old_status, s2.account_status AS new_status, count(*
 FROM s1 FULL OUTER JOIN s2 ON s1.record_id = s2.record_id
 GROUP BY 1, 2
 """
+
+
+def account_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's versions with validity ranges [valid_from, valid_to): the slowly-changing form of the
+    daily snapshots (one version per account and load day, the day's latest update)."""
+    return snapshots.version_history(_loads(spark, root))
+
+
+ACCOUNT_HISTORY_SQL = """
+WITH v AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY record_id, event_date ORDER BY updated_at DESC, loaded_at DESC,
+         account_status DESC NULLS LAST, plan_code DESC NULLS LAST, seats DESC NULLS LAST, mrr DESC NULLS LAST) AS rn
+  FROM daily_records) WHERE rn = 1)
+SELECT record_id, event_date AS valid_from, lead(event_date) OVER (PARTITION BY record_id ORDER BY event_date) AS valid_to,
+       account_status, plan_code, seats, mrr, updated_at
+FROM v
+"""

@@ -169,3 +169,25 @@ l AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY lsn DESC, ts DESC, m
 SELECT status, count(*) AS orders, CAST(sum(amount) AS DECIMAL(18,2)) AS amount FROM l
 WHERE rn = 1 AND op <> 'd' GROUP BY status
 """
+
+
+def cdc_replication_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per change topic and arrival hour: messages and the mean and greatest lag, in seconds, between the
+    source commit time and arrival at the broker (lag spikes show up as hours with a large maximum)."""
+    log = _log(spark, root).where(F.col("topic").startswith(PREFIX + ".")).dropDuplicates(cdc.MESSAGE_ID)
+    src_ms = F.get_json_object("msg_value", "$.payload.source.ts_ms").cast("long")
+    lag = (F.unix_micros("broker_ts") - src_ms * 1000) / 1e6
+    g = log.select("topic", F.date_trunc("hour", "broker_ts").alias("hour"), lag.alias("lag")).where(
+        F.col("lag").isNotNull())
+    return g.groupBy("topic", "hour").agg(F.count(F.lit(1)).alias("messages"), F.avg("lag").alias("mean_lag_s"),
+                                          F.max("lag").alias("max_lag_s"))
+
+
+CDC_REPLICATION_LAG_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, topic_partition, msg_offset) * FROM change_log WHERE starts_with(topic, 'shopdb.')),
+l AS (SELECT topic, date_trunc('hour', broker_ts) AS hour,
+             (epoch_us(broker_ts) - CAST(json_extract_string(msg_value, '$.payload.source.ts_ms') AS BIGINT) * 1000) / 1e6 AS lag
+      FROM m)
+SELECT topic, hour, count(*) AS messages, avg(lag) AS mean_lag_s, max(lag) AS max_lag_s FROM l
+WHERE lag IS NOT NULL GROUP BY 1, 2
+"""

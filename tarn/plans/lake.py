@@ -105,3 +105,27 @@ SELECT catalog_name, schema_name, table_name, partition_path, count(*) AS files,
 FROM lake_files WHERE removed_at IS NULL AND size_bytes IS NOT NULL AND table_type <> 'VIEW'
 GROUP BY ALL HAVING count(*) FILTER (WHERE size_bytes < 33554432) >= 10
 """
+
+
+def storage_by_zone(spark: SparkSession, root: str, small_bytes: int = layout.SMALL_FILE_BYTES) -> DataFrame:
+    """Live bytes and files per lake zone (first path part after the bucket) and storage class,
+    with the share of small files: the input for sizing lifecycle and compaction rules."""
+    files = layout.live_files(_files(spark, root))
+    prefix = F.when(F.col("object_path").startswith(F.concat(F.col("bucket"), F.lit("/"))),
+                    F.expr("substring(object_path, length(bucket) + 2)")).otherwise(F.col("object_path"))
+    zone = F.substring_index(prefix, "/", 1)
+    g = files.groupBy(zone.alias("zone"), "storage_class").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("long").alias("bytes"),
+        F.count_if(F.col("size_bytes") < F.lit(small_bytes)).alias("small_files"))
+    return g.withColumn("small_share", (F.col("small_files") / F.col("files")).cast("double"))
+
+
+STORAGE_BY_ZONE_SQL = """
+SELECT split_part(CASE WHEN starts_with(object_path, bucket || '/') THEN substr(object_path, length(bucket) + 2)
+                       ELSE object_path END, '/', 1) AS zone,
+       storage_class, count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS bytes,
+       count(*) FILTER (WHERE size_bytes < 33554432) AS small_files,
+       count(*) FILTER (WHERE size_bytes < 33554432) / count(*) AS small_share
+FROM lake_files WHERE removed_at IS NULL AND size_bytes IS NOT NULL AND table_type <> 'VIEW'
+GROUP BY 1, 2
+"""
