@@ -196,10 +196,15 @@ def _catalog_index(rows: list, k1: float = 1.2, b: float = 0.75):
         for t, c in counts.items():
             postings.setdefault(t, []).append((i, c))
     n = len(rows)
-    idf = {t: math.log(1 + (n - len(p) + 0.5) / (len(p) + 0.5)) for t, p in postings.items()}
+    weights = {}
+    for t, plist in postings.items():
+        idf = math.log(1 + (n - len(plist) + 0.5) / (len(plist) + 0.5))
+        idx = np.array([i for i, _ in plist], dtype=np.int64)
+        tf = np.array([c for _, c in plist], dtype=np.float64)
+        norm = tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[idx] / avg))
+        weights[t] = (idx, idf * norm)
     vecs = np.stack(list(vectorize(pd.Series(texts)))) if rows else np.zeros((0, 256), dtype=np.float32)
-    return {"skus": skus, "postings": postings, "idf": idf, "len": lengths, "avg": avg, "k1": k1, "b": b,
-            "vecs": vecs.astype(np.float64)}
+    return {"skus": skus, "weights": weights, "vecs": vecs.astype(np.float64)}
 
 
 def _ranks(scores: np.ndarray, sku_order: np.ndarray, k: int, positive_only: bool) -> list[int]:
@@ -228,9 +233,9 @@ def _generate(bc, k: int, depth: int, rrf_k: int):
             for row, (mail, line, q) in enumerate(zip(pdf["mail_id"], pdf["line_index"], queries)):
                 lex = np.zeros(n)
                 for t in {t.lower() for t in regex.findall(r"[\p{L}\p{Nd}]+", q)}:
-                    for i, tf in idx["postings"].get(t, ()):
-                        norm = tf * (idx["k1"] + 1) / (tf + idx["k1"] * (1 - idx["b"] + idx["b"] * idx["len"][i] / idx["avg"]))
-                        lex[i] += idx["idf"][t] * norm
+                    hit = idx["weights"].get(t)
+                    if hit is not None:
+                        lex[hit[0]] += hit[1]
                 lex_top = _ranks(lex, sku_order, depth, positive_only=True)
                 vec_top = _ranks(vscores[row], sku_order, depth, positive_only=True)
                 fused: dict[int, list] = {}

@@ -83,6 +83,8 @@ def rank_within_key(df: DataFrame, key: str, order: Sequence[str], carry_prev: s
     previous row of the same key (NULL on the first).
     """
     n = _partitions(df, partitions)
+    # range bounds are sampled from the input, so materialize it once rather than computing it twice
+    df = stage(df, "rank_input")
     laid = df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order]).sortWithinPartitions(key, *order)
     fields = list(df.schema.fields) + [StructField("__rank_local", LongType()), StructField("__pid", LongType()),
                                        StructField("__idx", LongType())]
@@ -147,6 +149,7 @@ def _local_prefix_max(col: str):
 def prefix_max_before(df: DataFrame, col: str, order: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Add ``__prev_max``: the greatest ``col`` over rows strictly earlier in the global ``order``."""
     n = _partitions(df, partitions)
+    df = stage(df, "prefix_input")
     laid = df.repartitionByRange(n, *[F.col(c) for c in order]).sortWithinPartitions(*order)
     fields = list(df.schema.fields) + [StructField("__prev_local", df.schema[col].dataType),
                                        StructField("__pid", LongType())]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions import events as ev
 from tarn.operators.events import ARRIVAL, MESSAGE_ID, with_parsed
+from tarn.sources.files import stage
 from tarn.streaming.sinks import run_available, upsert_batch
 
 CLEAN_COLUMNS = ["event_id", "user_id", "event_type", "event_time", "event_date", "session_id", "channel",
@@ -27,8 +28,8 @@ CHECKPOINT_INTERVAL = "60 seconds"
 def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     p = with_parsed(batch.dropDuplicates(MESSAGE_ID)).withColumn("__r", ev.reasons())
     cols = ev.decoded_columns()
-    tagged = p.select(*MESSAGE_ID, "broker_ts", "msg_key", "msg_value", F.col("__r").alias("reasons"),
-                      *cols.values())
+    tagged = stage(p.select(*MESSAGE_ID, "broker_ts", "msg_key", "msg_value", F.col("__r").alias("reasons"),
+                            *cols.values()), "events_tagged")
     valid = tagged.where(F.size("reasons") == 0).withColumn("event_date", F.to_date("event_time"))
     rejected = tagged.where(F.size("reasons") > 0).select(*MESSAGE_ID, "broker_ts", "msg_key", "msg_value", "reasons")
     return valid, rejected
