@@ -201,11 +201,32 @@ def event_time_order(events: DataFrame, key: str = "user_id") -> DataFrame:
                          F.col("__prev_event_time").alias("prev_event_time"))
 
 
-def rekey(events: DataFrame, partitions: int = 24) -> DataFrame:
-    """New message key (session id when present, else user id) and its partition ``pmod(hash, n)``."""
+def rekey(events: DataFrame, partitions: int = 24, partitioner=None) -> DataFrame:
+    """New message key (session id when present, else user id) and its partition.
+
+    The default partitioner is ``pmod(hash(key), n)``; ``partitioner(key, n)``
+    may return any Column that depends on the key only, so one key always
+    lands in one partition.
+    """
     new_key = F.when(F.length("session_id") > 0, F.col("session_id")).otherwise(F.col("user_id"))
+    part = partitioner or (lambda k, n: F.pmod(F.hash(k), F.lit(n)))
     return events.select("event_id", new_key.alias("new_key")).withColumn(
-        "new_partition", F.pmod(F.hash("new_key"), F.lit(partitions)).cast("int"))
+        "new_partition", part(F.col("new_key"), partitions).cast("int"))
+
+
+def with_time(df: DataFrame, mode: str = "event", col: str = "event_time", delay: str = "5 seconds",
+              ingestion_col: str = "broker_ts") -> DataFrame:
+    """Choose the time that drives windows: event time (``col``), ingestion time (``ingestion_col``) or
+    processing time (now), as column ``ts`` with a bounded out-of-orderness watermark of ``delay``."""
+    if mode == "event":
+        ts = F.col(col)
+    elif mode == "ingestion":
+        ts = F.col(ingestion_col)
+    elif mode == "processing":
+        ts = F.current_timestamp()
+    else:
+        raise ValueError(f"unknown time mode {mode!r}")
+    return df.withColumn("ts", ts).withWatermark("ts", delay)
 
 
 def hourly_active(events: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.operators.common import as_date
+from tarn.sources.files import drop_partitions, overwrite_partitions, stage
 
 # Default retention by lower-cased schema name when a model sets none.
 SCHEMA_RETENTION = {"stage": "2y", "core": "3y", "report": "5y"}
@@ -210,3 +211,28 @@ def redact_pii(text: Column) -> tuple[Column, Column]:
     n_phone = F.regexp_count(t2, F.lit(PHONE_PATTERN))
     t3 = F.regexp_replace(t2, PHONE_PATTERN, "[PHONE]")
     return t3, (n_email + n_iban + n_phone).cast("int")
+
+
+def erase_from_table(spark: SparkSession, path: str, column: str, requests: DataFrame,
+                     partition_col: str = "event_date", request_col: str = "subject_id") -> DataFrame:
+    """Erase requested subjects from the date-partitioned table at ``path``.
+
+    Only partitions that hold an erased row are rewritten (their kept rows are
+    staged, then written with dynamic overwrite); a partition left empty is
+    dropped.  Returns the requests that matched at least one row, i.e. the
+    requests this run applied.
+    """
+    table = spark.read.parquet(path)
+    req = requests.select(subject_key(F.col(request_col)).alias("__subject")).where(
+        F.col("__subject").isNotNull()).distinct()
+    keyed = table.withColumn("__subject_key", subject_key(F.col(column)))
+    hits = stage(keyed.join(req, keyed["__subject_key"] == req["__subject"], "left_semi")
+                 .select(partition_col, "__subject_key"), "erase_hits")
+    touched = [r[0] for r in hits.select(partition_col).distinct().collect()]
+    if touched:
+        scope = table.where(F.col(partition_col).isin(touched))
+        kept = stage(erase_subjects(scope, column, requests, request_col), "erase_kept")
+        remaining = {r[0] for r in kept.select(partition_col).distinct().collect()}
+        overwrite_partitions(kept, path, [partition_col])
+        drop_partitions(spark, path, table, partition_col, [v for v in touched if v not in remaining])
+    return hits.select(F.col("__subject_key").alias(request_col)).distinct()

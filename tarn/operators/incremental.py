@@ -22,9 +22,9 @@ log = logging.getLogger(__name__)
 POLICIES = ("ignore", "fail", "append_new_columns", "sync_all_columns")
 
 
-def for_run_date(df: DataFrame, ts_col: str, run_date, date_col: str = "event_date") -> DataFrame:
-    """Rows whose ``ts_col`` falls on the run date (UTC), stamped with that date in ``date_col``."""
-    d = as_date(run_date)
+def for_run_date(df: DataFrame, ts_col: str, run_date=None, date_col: str = "event_date") -> DataFrame:
+    """Rows whose ``ts_col`` falls on the run date (UTC; today when not given), stamped with that date."""
+    d = as_date(run_date) if run_date is not None else dt.datetime.now(dt.timezone.utc).date()
     return df.where(F.to_date(F.col(ts_col)) == F.lit(d)).withColumn(date_col, F.lit(d))
 
 

@@ -241,3 +241,14 @@ def batch_counts(source: DataFrame, target: DataFrame, batch: Callable[[DataFram
     return j.select("batch", "source_rows", "target_rows",
                     (F.col("source_rows") - F.col("target_rows")).alias("missing_rows"),
                     (F.col("source_rows") == F.col("target_rows")).alias("complete"))
+
+
+def reconcile_aggregates_many(pairs: dict[str, tuple[DataFrame, DataFrame]], rel_tol: float = 1e-9) -> DataFrame:
+    """``reconcile_aggregates`` for several table pairs at once, with a ``table_name`` column."""
+    out = None
+    for name, (old, new) in pairs.items():
+        part = reconcile_aggregates(old, new, rel_tol).select(F.lit(name).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        raise ValueError("no table pairs given")
+    return out

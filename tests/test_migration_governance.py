@@ -102,3 +102,39 @@ def test_tags_are_idempotent(spark, small, tmp_path):
         assert ("retention", "180d") in first
     finally:
         spark.sql("DROP TABLE IF EXISTS tag_probe")
+
+
+def test_grouped_assertion_and_many_pairs(spark, small):
+    from pyspark.sql import functions as F
+
+    from tarn.operators import quality
+    from tarn.operators import reconcile as rc
+    from tarn.sources.tables import load
+
+    old = load(spark, small, "legacy_orders")
+    bad = quality.check_assertion(old, F.col("revenue") > 10 ** 12, group_by=["region"],
+                                  aggregates={"revenue": F.sum("order_amount")})
+    assert bad.count() == old.select("region").distinct().count()
+    many = rc.reconcile_aggregates_many({"orders": (old, load(spark, small, "migrated_orders"))})
+    assert set(many.columns) >= {"table_name", "metric", "matches"}
+
+
+def test_erasure_applies_and_drops_partitions(spark, tmp_path):
+    import datetime as dt
+
+    from tarn.operators import governance as gov
+
+    # made-up subjects for the test
+    rows = [(dt.date(2026, 1, 1), " Alice "), (dt.date(2026, 1, 1), "bob"), (dt.date(2026, 1, 2), "ALICE"),
+            (dt.date(2026, 1, 3), None)]
+    df = spark.createDataFrame(rows, "event_date date, user_id string")
+    path = str(tmp_path / "t")
+    df.write.partitionBy("event_date").parquet(path)
+    req = spark.createDataFrame([("alice",), ("carol",)], "subject_id string")
+    applied = {r[0] for r in gov.erase_from_table(spark, path, "user_id", req).collect()}
+    assert applied == {"alice"}
+    left = sorted((r[0], r[1]) for r in spark.read.parquet(path).select("event_date", "user_id").collect())
+    assert left == [(dt.date(2026, 1, 1), "bob"), (dt.date(2026, 1, 3), None)]
+    import os
+
+    assert not any(d.startswith("event_date=2026-01-02") for d in os.listdir(path))
