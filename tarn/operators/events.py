@@ -135,17 +135,28 @@ def sliding_counts(events: DataFrame, size: str = "60 seconds", slide: str = "10
 def sessions(events: DataFrame, gap: str = "30 minutes", key: str = "user_id") -> DataFrame:
     """Activity sessions per key closed by ``gap`` of inactivity (events exactly ``gap`` apart share one).
 
-    Uses ``session_window``; with the session's local pre-merge enabled, each
-    map task merges its own rows into sessions before the shuffle, so a hot
-    key ships merged sessions rather than raw events.
+    Sessions are assigned by a range-partitioned scan (one key's events may
+    span many tasks) and then aggregated per (key, session start) with partial
+    aggregation, so a key holding a large share of the events does not land
+    in one task.  For streams, ``session_window`` gives the same sessions.
     """
-    events.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-    g = events.groupBy(key, F.session_window("event_time", gap).alias("s")).agg(
-        F.count(F.lit(1)).alias("events"), F.count_distinct("event_type").alias("event_types"))
-    return g.select(key, F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+    seconds = _interval_seconds(gap)
+    tagged = ordering.sessionize(events.select(key, "event_time", "event_type"), key, "event_time", seconds)
+    g = tagged.groupBy(key, "__session_start").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("event_type").alias("event_types"),
+        F.max("event_time").alias("__last"))
+    return g.select(key, F.col("__session_start").alias("session_start"),
+                    (F.col("__last") + F.expr(f"INTERVAL {seconds} SECONDS")).alias("session_end"),
                     "events", "event_types")
 
 
+def _interval_seconds(text: str) -> int:
+    """Seconds of a duration such as ``30 minutes`` or ``10 seconds``."""
+    units = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+    number, unit = text.split()
+    return int(float(number) * units[unit.lower().rstrip("s")])
+
+
 def count_windows(events: DataFrame, n: int = 100, key: str = "user_id",
                   order: Sequence[str] = ("event_time", "event_id")) -> DataFrame:
     """Global window per key with a count trigger: one row per complete block of ``n`` events."""

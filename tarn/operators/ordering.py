@@ -166,3 +166,79 @@ def prefix_max_before(df: DataFrame, col: str, order: Sequence[str], partitions:
     j = local.join(F.broadcast(fix), local["__pid"] == fix["__fpid"], "left")
     return j.select(*[F.col(c) for c in df.columns],
                     F.greatest(F.col("__prev_local"), F.col("__before")).alias("__prev_max"))
+
+
+def _local_sessions(key: str, ts: str, gap_us: int):
+    def run(batches):
+        from pyspark import TaskContext
+
+        pid = TaskContext.get().partitionId()
+        carry = None  # (key, last ts, session start) of the previous batch in this partition
+        idx0 = 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            k = pdf[key]
+            t = pdf[ts]
+            tu = t.astype("int64") // 1000
+            prev_k, prev_t = k.shift(), tu.shift()
+            new = (k.ne(prev_k) | (k.isna() != prev_k.isna())) | ((tu - prev_t) > gap_us)
+            if carry is not None:
+                same = (pd.isna(k.iloc[0]) and pd.isna(carry[0])) or k.iloc[0] == carry[0]
+                new.iloc[0] = not (same and tu.iloc[0] - carry[1] <= gap_us)
+            else:
+                new.iloc[0] = True
+            start = t.where(new)
+            if carry is not None and not new.iloc[0]:
+                start.iloc[0] = carry[2]
+            start = start.ffill()
+            out = pdf.copy()
+            out["__sess_local"] = start
+            out["__pid"] = pid
+            out["__idx"] = range(idx0, idx0 + len(pdf))
+            idx0 += len(pdf)
+            carry = (k.iloc[-1], int(tu.iloc[-1]), start.iloc[-1])
+            yield out
+
+    return run
+
+
+def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int, partitions: int | None = None) -> DataFrame:
+    """Add ``__session_start``: the first event time of the row's session within its key.
+
+    A session ends where the gap to the key's previous event exceeds
+    ``gap_seconds`` (events exactly that far apart share a session).  Rows are
+    range-partitioned on (key, ts) so one key's rows spread over many tasks;
+    sessions cut by a partition boundary are re-joined from a table of one
+    row per partition.
+    """
+    gap_us = int(gap_seconds) * 1_000_000
+    n = _partitions(df, partitions)
+    df = stage(df, "session_input")
+    laid = df.repartitionByRange(n, F.col(key), F.col(ts)).sortWithinPartitions(key, ts)
+    ts_type = df.schema[ts].dataType
+    fields = list(df.schema.fields) + [StructField("__sess_local", ts_type), StructField("__pid", LongType()),
+                                       StructField("__idx", LongType())]
+    local = stage(laid.mapInPandas(_local_sessions(key, ts, gap_us), StructType(fields)), "session_local")
+    stats = sorted(local.groupBy("__pid").agg(
+        F.min_by(key, "__idx").alias("first_key"), F.min_by(ts, "__idx").alias("first_ts"),
+        F.min_by("__sess_local", "__idx").alias("first_start"),
+        F.max_by(key, "__idx").alias("last_key"), F.max_by(ts, "__idx").alias("last_ts"),
+        F.max_by("__sess_local", "__idx").alias("last_start")).collect(), key=lambda r: r["__pid"])
+    fixes, carry = [], None  # carry: (key, last ts, session start)
+    for r in stats:
+        joined = (carry is not None and r["first_key"] == carry[0]
+                  and (r["first_ts"] - carry[1]).total_seconds() * 1_000_000 <= gap_us)
+        if joined:
+            fixes.append((r["__pid"], r["first_key"], r["first_start"], carry[2]))
+        whole = r["first_key"] == r["last_key"] and r["first_start"] == r["last_start"]
+        start = carry[2] if joined and whole else r["last_start"]
+        carry = (r["last_key"], r["last_ts"], start)
+    fix = df.sparkSession.createDataFrame(fixes, StructType([
+        StructField("__fpid", LongType()), StructField("__fkey", df.schema[key].dataType),
+        StructField("__fstart", ts_type), StructField("__cstart", ts_type)]))
+    cond = ((local["__pid"] == fix["__fpid"]) & local[key].eqNullSafe(fix["__fkey"])
+            & (local["__sess_local"] == fix["__fstart"]))
+    j = local.join(F.broadcast(fix), cond, "left")
+    return j.select(*[F.col(c) for c in df.columns],
+                    F.coalesce(F.col("__cstart"), F.col("__sess_local")).alias("__session_start"))

@@ -43,3 +43,30 @@ def test_prefix_max_before(spark):
         want[r[2]] = best
         best = r[3] if best is None else max(best, r[3])
     assert got == want
+
+
+def test_sessionize_spans_partitions(spark):
+    import datetime as dt
+
+    rnd = random.Random(11)
+    base = dt.datetime(2026, 1, 1)
+    rows, t = [], {}
+    for i in range(3000):
+        k = "hot" if rnd.random() < 0.5 else f"k{rnd.randrange(20)}"
+        t[k] = t.get(k, base) + dt.timedelta(minutes=rnd.choice([1, 5, 29, 30, 31, 90]))
+        rows.append((k, t[k], i))
+    df = spark.createDataFrame(rows, "k string, ts timestamp, id long")
+    out = ordering.sessionize(df, "k", "ts", 30 * 60, partitions=16)
+    got = {r["id"]: r["__session_start"] for r in out.collect()}
+    want = {}
+    by = {}
+    for r in rows:
+        by.setdefault(r[0], []).append(r)
+    for k, rs in by.items():
+        start = last = None
+        for r in sorted(rs, key=lambda r: r[1]):
+            if last is None or r[1] - last > dt.timedelta(minutes=30):
+                start = r[1]
+            want[r[2]] = start
+            last = r[1]
+    assert got == want
