@@ -56,6 +56,20 @@ def decode(messages: DataFrame) -> DataFrame:
     )
 
 
+DECODED_COLUMNS = ["topic", "topic_partition", "msg_offset", "msg_key", "broker_ts", "schema_id", "event_id",
+                   "event_type", "user_id", "event_time", "session_id", "channel"]
+
+
+def decode_stream(stream: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
+    """Streaming form of ``decode``: copies share message id and arrival time, so the de-duplication
+    key includes ``broker_ts`` and a watermark on it bounds the state."""
+    p = with_parsed(stream)
+    cols = ev.decoded_columns()
+    out = p.select("topic", "topic_partition", "msg_offset", F.col("msg_key").cast("string").alias("msg_key"),
+                   "broker_ts", *[cols[c] for c in DECODED_COLUMNS[5:]])
+    return out.withWatermark("broker_ts", dedupe_delay).dropDuplicates([*MESSAGE_ID, "broker_ts"])
+
+
 def validate(messages: DataFrame) -> DataFrame:
     """Per distinct message: ``is_valid`` and the list of contract ``reasons`` it breaks."""
     p = with_parsed(spread(messages)).withColumn("__r", ev.reasons())

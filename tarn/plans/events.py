@@ -16,6 +16,7 @@ from tarn.sources.files import stage
 from tarn.sources.tables import load
 from tarn.sources.topics import read_topic_stream
 from tarn.streaming.events import read_clean, run_clean_events
+from tarn.streaming.sinks import run_available
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
@@ -28,13 +29,30 @@ def clean(spark: SparkSession, root: str, keep_value: bool = False) -> DataFrame
 
 
 def validate_event_contract(spark: SparkSession, root: str) -> DataFrame:
-    """Per distinct message: whether it satisfies the event contract and the reasons it does not."""
-    return ops.validate(_messages(spark, root))
+    """Per distinct message: whether it satisfies the event contract and the reasons it does not.
+
+    Rejected messages, with their value and reasons, are written to a quarantine table.
+    """
+    messages = _messages(spark, root)
+    checked = stage(ops.validate(messages), "validated")
+    rejected = messages.join(checked.where(~F.col("is_valid")), ops.MESSAGE_ID, "left_semi").dropDuplicates(
+        ops.MESSAGE_ID).join(checked.select(*ops.MESSAGE_ID, "reasons"), ops.MESSAGE_ID)
+    rejected.write.mode("overwrite").parquet(work_path(spark, "quarantine_messages"))
+    return checked
 
 
 def read_event_topic(spark: SparkSession, root: str) -> DataFrame:
-    """Per distinct message: its typed event columns."""
-    return ops.decode(_messages(spark, root))
+    """Per distinct message: its typed event columns, consumed from the topic as a stream.
+
+    The topic is read with its declared schema; copies landed twice (same
+    message id and arrival time) are dropped with watermark-bounded state,
+    and the decoded events go to an exactly-once file sink.
+    """
+    stream = read_topic_stream(spark, root, "event_messages")
+    decoded = ops.decode_stream(stream)
+    path = work_path(spark, "decoded_events")
+    run_available(decoded, work_path(spark, "decoded_events_checkpoint"), path=path)
+    return spark.read.parquet(path).select(*ops.DECODED_COLUMNS)
 
 
 def dedupe_retry_events(spark: SparkSession, root: str) -> DataFrame:

@@ -283,3 +283,21 @@ def test_exactly_once_stream(spark, scale, tmp_path):
     assert got == want
     rejected = spark.read.parquet(quarantine).count()
     assert rejected == sum(1 for _, _, _, reasons in reference(root) if reasons)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_read_event_topic_stream(spark, scale):
+    root = data_root(scale)
+    want = {}
+    for key, r, v, _ in reference(root):
+        if v is None:
+            want[key] = (None, None, None, None, None)
+            continue
+        sid = _int(v, "schema_id")
+        user = str(_int(v, "uid")) if sid == 4 and _int(v, "uid") is not None else (
+            None if sid == 4 else _str(v, "user_id"))
+        want[key] = (sid, _str(v, "event_id"), user, _ts(v), _str(v, "channel"))
+    got = {(r["topic"], r["topic_partition"], r["msg_offset"]):
+           (r["schema_id"], r["event_id"], r["user_id"], norm(r["event_time"]), r["channel"])
+           for r in events.read_event_topic(spark, root).collect()}
+    assert got == want
