@@ -64,3 +64,31 @@ def test_windowed_counts_stream(spark, tmp_path):
     want = {(r["user_id"], norm(r["window_start"])): r["events"]
             for r in events.tumbling_window_counts(spark, root).collect()}
     assert got == want
+
+
+def test_keyed_totals_sink(spark, tmp_path):
+    root = data_root("sf0.001")
+    clean = events.clean(spark, root).select("event_id", "user_id", "event_type", "event_time", *ops.ARRIVAL)
+    stream = _feed(spark, tmp_path, clean, sentinel=False)
+    state = str(tmp_path / "state")
+    run_available(stream, str(tmp_path / "ck"), sink=stateful.keyed_totals_sink(state))
+    got = {r["event_type"]: (r["events"], r["users"], norm(r["first_event_time"]), norm(r["last_event_time"]))
+           for r in spark.read.parquet(f"{state}/totals").collect()}
+    want = {r["event_type"]: (r["events"], r["users"], norm(r["first_event_time"]), norm(r["last_event_time"]))
+            for r in events.keyed_running_totals(spark, root).collect()}
+    assert got == want
+
+
+def test_keyed_totals_sink_replay_is_idempotent(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    rows = [("a", "u1", "2026-01-01 00:00:00"), ("a", "u2", "2026-01-01 00:00:01"), ("b", "u1", "2026-01-01 00:00:02")]
+    df = spark.createDataFrame(rows, "event_type string, user_id string, t string").withColumn(
+        "event_time", F.to_timestamp("t")).drop("t")
+    state = str(tmp_path / "state")
+    sink = stateful.keyed_totals_sink(state)
+    sink(df, 0)
+    sink(df.limit(1), 1)
+    sink(df.limit(1), 1)
+    got = sorted((r["event_type"], r["events"], r["users"]) for r in spark.read.parquet(f"{state}/totals").collect())
+    assert got == [("a", 3, 2), ("b", 1, 1)]
