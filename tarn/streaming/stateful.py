@@ -8,6 +8,7 @@
 * ``windowed_counts``: tumbling event-time windows with a bounded
   out-of-orderness watermark, emitted once closed (append mode).
 * ``keyed_totals_updates``: unwindowed totals per key in update mode.
+* ``count_windows_stream``: per-user blocks of n events in event-time order.
 * ``keyed_totals_sink``: exact running totals with distinct users, kept in
   bucketed state tables and merged per micro-batch.
 
@@ -152,3 +153,56 @@ def keyed_totals_sink(state_dir: str, key: str = "event_type", user: str = "user
             "overwrite").parquet(totals_path)
 
     return sink
+
+
+COUNT_WINDOW_SCHEMA = StructType([
+    StructField("user_id", StringType()), StructField("window_index", LongType()),
+    StructField("first_event_time", TimestampType()), StructField("last_event_time", TimestampType()),
+    StructField("orders", LongType())])
+
+
+def _count_windows_fn(n: int):
+    def run(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            pending_json, released, w_first, w_last, w_orders = state.get
+            pending = json.loads(pending_json)
+        else:
+            pending, released, w_first, w_last, w_orders = [], 0, None, None, 0
+        for pdf in frames:
+            for eid, t, et in zip(pdf["event_id"], pdf["event_time"], pdf["event_type"]):
+                pending.append([int(pd.Timestamp(t).value // 1000), eid, et == "OrderPlaced"])
+        wm_ms = state.getCurrentWatermarkMs()
+        pending.sort(key=lambda e: (e[0], e[1]))
+        ready = [e for e in pending if e[0] // 1000 <= wm_ms]
+        rest = [e for e in pending if e[0] // 1000 > wm_ms]
+        out = []
+        for us, _eid, is_order in ready:
+            t = pd.Timestamp(us, unit="us")
+            w_first = t if released % n == 0 else w_first
+            w_orders = (0 if released % n == 0 else w_orders) + int(is_order)
+            w_last = t
+            released += 1
+            if released % n == 0:
+                out.append((key[0], released // n - 1, w_first, w_last, w_orders))
+        state.update((json.dumps(rest), released, w_first, w_last, w_orders))
+        if rest:
+            state.setTimeoutTimestamp(rest[0][0] // 1000 + 1)
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in COUNT_WINDOW_SCHEMA.fields])
+
+    return run
+
+
+def count_windows_stream(events: DataFrame, n: int = 100, delay: str = "5 seconds") -> DataFrame:
+    """Global window per user with a count trigger: a row for every ``n`` events in event-time order.
+
+    Events wait in keyed state until the watermark passes them, so the count
+    follows event time (ties by event id); a final partial window is never
+    emitted.
+    """
+    state_schema = StructType([StructField("pending", StringType()), StructField("released", LongType()),
+                               StructField("w_first", TimestampType()), StructField("w_last", TimestampType()),
+                               StructField("w_orders", LongType())])
+    cols = events.select("user_id", "event_id", "event_time", "event_type").withWatermark("event_time", delay)
+    return cols.groupBy("user_id").applyInPandasWithState(
+        _count_windows_fn(n), COUNT_WINDOW_SCHEMA, state_schema, "append", GroupStateTimeout.EventTimeTimeout)

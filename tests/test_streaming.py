@@ -92,3 +92,16 @@ def test_keyed_totals_sink_replay_is_idempotent(spark, tmp_path):
     sink(df.limit(1), 1)
     got = sorted((r["event_type"], r["events"], r["users"]) for r in spark.read.parquet(f"{state}/totals").collect())
     assert got == [("a", 3, 2), ("b", 1, 1)]
+
+
+def test_count_windows_stream(spark, tmp_path):
+    root = data_root("odd")
+    clean = events.clean(spark, root).select("event_id", "user_id", "event_type", "event_time", *ops.ARRIVAL)
+    stream = _feed(spark, tmp_path, clean)
+    out = str(tmp_path / "out")
+    run_available(stateful.count_windows_stream(stream, 100, delay="400 days"), str(tmp_path / "ck"), path=out)
+    got = {(r["user_id"], r["window_index"]): (norm(r["first_event_time"]), norm(r["last_event_time"]), r["orders"])
+           for r in spark.read.parquet(out).collect()}
+    want = {(r["user_id"], r["window_index"]): (norm(r["first_event_time"]), norm(r["last_event_time"]), r["orders"])
+            for r in events.count_windows(spark, root).collect()}
+    assert got == want and want
