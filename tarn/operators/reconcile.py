@@ -27,12 +27,45 @@ def _require(df: DataFrame, cols: Sequence[str], side: str) -> None:
         raise ValueError(f"{side} table lacks key column(s) {missing}")
 
 
-def _joined(old: DataFrame, new: DataFrame, pk: Sequence[str], compare: Sequence[str]) -> DataFrame:
+def heavy_keys(df: DataFrame, keys: Sequence[str], share: float = 0.001, fraction: float = 0.01,
+               seed: int = 17) -> DataFrame:
+    """Keys holding at least ``share`` of the rows, estimated from a deterministic sample.
+
+    The result has at most ``1 / share`` rows, so it is safe to broadcast.
+    """
+    sample = df.select(*keys).sample(False, fraction, seed)
+    n = sample.count()
+    if n == 0:
+        return sample.limit(0)
+    counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.where(F.col("__n") >= max(2, share * n)).select(*keys)
+
+
+def _pairs(o: DataFrame, n: DataFrame, pk: Sequence[str], how: str, salts: int = 1) -> DataFrame:
+    cond = None
+    for k in pk:
+        c = F.col(f"__ok_{k}") == F.col(f"__nk_{k}")
+        cond = c if cond is None else cond & c
+    if salts > 1:
+        o = o.withColumn("__so", F.pmod(F.xxhash64(*o.columns), F.lit(salts)))
+        n = n.withColumn("__sn", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        cond = cond & (F.col("__so") == F.col("__sn"))
+        return o.join(n, cond, how).drop("__so", "__sn")
+    return o.join(n, cond, how)
+
+
+def _joined(old: DataFrame, new: DataFrame, pk: Sequence[str], compare: Sequence[str],
+            heavy_share: float | None = 0.001, salts: int = 32) -> DataFrame:
     """Full outer join of the non-NULL-key rows with status, per-column flags and any-mismatch.
 
     Rows with a NULL key can never match and carry a NULL status, so they are
     kept out of the join; this also keeps them from piling into the single
-    reducer that all NULL keys would hash to.
+    reducer that all NULL keys would hash to.  Keys holding a large share of
+    one side (found from a sample, a short list) are joined apart: pairs of
+    such keys through an inner join whose old side is salted over ``salts``
+    buckets and whose new side is copied to every bucket (each pair is formed
+    once), and their unmatched rows through anti joins.  Every other key goes
+    through the ordinary full outer join.
     """
     old, new = lower_names(old), lower_names(new)
     pk = [k.lower() for k in pk]
@@ -47,11 +80,28 @@ def _joined(old: DataFrame, new: DataFrame, pk: Sequence[str], compare: Sequence
     n = keyed_new.select(*[F.col(k).alias(f"__nk_{k}") for k in pk],
                          *[(F.col(c) if c in new.columns else F.lit(None)).alias(f"new_{c}") for c in compare],
                          F.lit(True).alias("__in_new"))
-    cond = None
-    for k in pk:
-        c = F.col(f"__ok_{k}") == F.col(f"__nk_{k}")
-        cond = c if cond is None else cond & c
-    j = o.join(n, cond, "full_outer")
+    heavy = None
+    if heavy_share:
+        heavy = heavy_keys(keyed_old, pk, heavy_share).unionByName(heavy_keys(keyed_new, pk, heavy_share)).distinct()
+        heavy = heavy.collect()
+    if heavy:
+        spark = old.sparkSession
+        hot = spark.createDataFrame(heavy, keyed_old.select(*pk).schema)
+        ho = F.broadcast(hot.select(*[F.col(k).alias(f"__ok_{k}") for k in pk]))
+        hn = F.broadcast(hot.select(*[F.col(k).alias(f"__nk_{k}") for k in pk]))
+        o_hot = o.join(ho, [f"__ok_{k}" for k in pk], "left_semi")
+        n_hot = n.join(hn, [f"__nk_{k}" for k in pk], "left_semi")
+        o_cold = o.join(ho, [f"__ok_{k}" for k in pk], "left_anti")
+        n_cold = n.join(hn, [f"__nk_{k}" for k in pk], "left_anti")
+        o_keys = F.broadcast(o_hot.select(*[F.col(f"__ok_{k}").alias(f"__nk_{k}") for k in pk]).distinct())
+        n_keys = F.broadcast(n_hot.select(*[F.col(f"__nk_{k}").alias(f"__ok_{k}") for k in pk]).distinct())
+        both = _pairs(o_hot, n_hot, pk, "inner", salts)
+        only_old = o_hot.join(n_keys, [f"__ok_{k}" for k in pk], "left_anti")
+        only_new = n_hot.join(o_keys, [f"__nk_{k}" for k in pk], "left_anti")
+        j = (_pairs(o_cold, n_cold, pk, "full_outer").unionByName(both)
+             .unionByName(only_old, allowMissingColumns=True).unionByName(only_new, allowMissingColumns=True))
+    else:
+        j = _pairs(o, n, pk, "full_outer")
     status = (F.when(F.col("__in_old") & F.col("__in_new"), F.lit(MATCH))
               .when(F.col("__in_old"), F.lit(ONLY_OLD))
               .when(F.col("__in_new"), F.lit(ONLY_NEW)))

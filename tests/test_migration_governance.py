@@ -138,3 +138,22 @@ def test_erasure_applies_and_drops_partitions(spark, tmp_path):
     import os
 
     assert not any(d.startswith("event_date=2026-01-02") for d in os.listdir(path))
+
+
+def test_reconcile_heavy_keys_match_plain_join(spark):
+    import random
+
+    from tarn.operators import reconcile as rc
+
+    rnd = random.Random(5)
+    # made-up orders for the test: key 0 holds a third of the new rows and a few old ones
+    old = [(0 if i % 50 == 0 else i, f"c{i % 7}", i % 3) for i in range(3000)]
+    new = [(0, f"c{i % 7}", i % 3) if i % 3 == 0 else (i + rnd.choice([0, 0, 1]), f"c{i % 7}", i % 4)
+           for i in range(3000)]
+    new += [(7777777, "x", 1)]
+    o = spark.createDataFrame(old, "order_id long, customer_ref string, item_count int")
+    n = spark.createDataFrame(new, "order_id long, customer_ref string, item_count int")
+    plain = rc._joined(o, n, ["order_id"], ["customer_ref", "item_count"], heavy_share=None)
+    split = rc._joined(o, n, ["order_id"], ["customer_ref", "item_count"], heavy_share=0.05, salts=8)
+    assert rc.heavy_keys(n, ["order_id"], 0.05).count() >= 1
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
