@@ -172,3 +172,14 @@ def tender_mails_to_quotes(spark: SparkSession, root: str, provider: str = "gene
     n_lines = decided.groupBy("mail_id").agg(F.count_if(F.col("candidate_sku").isNotNull()).alias("mapped_lines"))
     return out.join(n_lines, "mail_id", "left").select(
         "mail_id", "builder", "payload", F.coalesce(F.col("mapped_lines"), F.lit(0)).alias("mapped_lines"))
+
+
+def delivery_metrics(spark: SparkSession, root: str, transport=None) -> DataFrame:
+    """Per ISO week of receipt: payloads sent, delivered, failed, retried and the mean attempts."""
+    statuses = deliver_payloads(spark, root, transport)
+    weeks = _mails(spark, root).select("mail_id", F.to_date(F.date_trunc("week", "received_at")).alias("week_start"))
+    j = statuses.join(weeks, "mail_id")
+    return j.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("payloads"), F.count_if("delivered").alias("delivered"),
+        F.count_if(~F.col("delivered")).alias("failed"), F.count_if(F.col("attempts") > 1).alias("retried"),
+        F.avg("attempts").alias("mean_attempts"))

@@ -110,3 +110,11 @@ def test_delivery_retries(spark):
 def test_end_to_end_runs(spark):
     out = tenders.tender_mails_to_quotes(spark, data_root("sf0.001"))
     assert out.count() == pq.read_metadata(f"{data_root('sf0.001')}/tender_mails.parquet").num_rows
+
+
+def test_delivery_metrics_add_up(spark):
+    root = data_root("sf0.001")
+    out = tenders.delivery_metrics(spark, root).collect()
+    mails = pq.read_metadata(f"{root}/tender_mails.parquet").num_rows
+    assert sum(r["payloads"] for r in out) == mails
+    assert all(r["delivered"] + r["failed"] == r["payloads"] for r in out)
