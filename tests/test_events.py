@@ -301,3 +301,20 @@ def test_read_event_topic_stream(spark, scale):
            (r["schema_id"], r["event_id"], r["user_id"], norm(r["event_time"]), r["channel"])
            for r in events.read_event_topic(spark, root).collect()}
     assert got == want
+
+
+def test_rekey_custom_partitioner_and_time_modes(spark):
+    from pyspark.sql import functions as F
+
+    from tarn.operators import events as ops
+
+    df = spark.createDataFrame([("e1", "s1", "u1"), ("e2", None, "u1"), ("e3", "", "u2")],
+                               "event_id string, session_id string, user_id string")
+    out = {r["event_id"]: (r["new_key"], r["new_partition"])
+           for r in ops.rekey(df, 4, partitioner=lambda k, n: F.pmod(F.length(k), F.lit(n))).collect()}
+    assert out == {"e1": ("s1", 2), "e2": ("u1", 2), "e3": ("u2", 2)}
+    ts = spark.createDataFrame([("2026-01-01 00:00:00",)], "t string").select(
+        F.to_timestamp("t").alias("event_time"), F.to_timestamp("t").alias("broker_ts"))
+    assert "ts" in ops.with_time(ts, "ingestion").columns
+    with pytest.raises(ValueError):
+        ops.with_time(ts, "wall")

@@ -118,3 +118,17 @@ def test_delivery_metrics_add_up(spark):
     mails = pq.read_metadata(f"{root}/tender_mails.parquet").num_rows
     assert sum(r["payloads"] for r in out) == mails
     assert all(r["delivered"] + r["failed"] == r["payloads"] for r in out)
+
+
+def test_injected_attachment_parser(spark):
+    from tarn.operators.documents import parse_mails
+
+    # made-up mail and attachments for the test
+    att = "array<struct<file_name:string,mime_type:string,content:binary>>"
+    df = spark.createDataFrame(
+        [(1, "Body", None, [("a.csv", "text/csv", b"x;1"), ("b.pdf", "application/pdf", b"%PDF"),
+                            ("c.bin", "application/octet-stream", b"\x00")])],
+        f"mail_id long, body_text string, body_html string, attachments {att}")
+    out = parse_mails(df, parsers={"application/pdf": lambda b: "PDF TEXT"}).collect()[0]
+    assert out["text"] == "Body\n\nx;1\n\nPDF TEXT"
+    assert out["unparsed_attachments"] == 1
