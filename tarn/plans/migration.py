@@ -291,3 +291,29 @@ FROM legacy_orders
 WHERE isodow(CAST(ordered_at AS DATE)) IN (6, 7)
   AND CAST(ordered_at AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2026-12-31'
 """
+
+
+def backfill_batches_report(spark: SparkSession, root: str, start=dt.date(2025, 7, 1),
+                            end=dt.date(2025, 9, 1)) -> DataFrame:
+    """Per monthly batch of the backfill range: target rows it replaces, source rows it loads, and the
+    net change in the target's row count."""
+    target = rc.lower_names(load(spark, root, "migrated_orders"))
+    source = load(spark, root, "legacy_orders")
+    lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    in_range = lambda d: (d["ordered_at"] >= lo) & (d["ordered_at"] < hi)
+    counts = rc.batch_counts(source.where(in_range(source)), target.where(in_range(target)),
+                             lambda d: _month(d["ordered_at"]))
+    return counts.select("batch", F.col("target_rows").alias("rows_replaced"),
+                         F.col("source_rows").alias("rows_loaded"),
+                         (F.col("source_rows") - F.col("target_rows")).alias("net_change"))
+
+
+BACKFILL_BATCHES_REPORT_SQL = """
+WITH s AS (SELECT strftime(ordered_at, '%Y-%m') AS batch, count(*) AS n FROM legacy_orders
+           WHERE ordered_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00' AND ordered_at < TIMESTAMPTZ '2025-09-01 00:00:00+00' GROUP BY 1),
+     t AS (SELECT strftime(ORDERED_AT, '%Y-%m') AS batch, count(*) AS n FROM migrated_orders
+           WHERE ORDERED_AT >= TIMESTAMPTZ '2025-07-01 00:00:00+00' AND ORDERED_AT < TIMESTAMPTZ '2025-09-01 00:00:00+00' GROUP BY 1)
+SELECT coalesce(s.batch, t.batch) AS batch, coalesce(t.n, 0) AS rows_replaced, coalesce(s.n, 0) AS rows_loaded,
+       coalesce(s.n, 0) - coalesce(t.n, 0) AS net_change
+FROM s FULL OUTER JOIN t ON s.batch = t.batch
+"""
