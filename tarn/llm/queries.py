@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.llm import mixing, phrases, secrets, tokens
+from tarn.llm import mixing, near_text, near_vectors, phrases, private, repeats, secrets, tokens, toxicity, warc
+from tarn.session import work_path
 from tarn.sources.tables import load
 
+SURROGATE_KEY = "corpus"
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
 
@@ -19,6 +21,23 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     return mixing.mix_sources(load(spark, root, "documents"))
 
 
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document by a classifier that saw none of the held-out labels."""
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, toxicity.fit(docs, load(spark, root, "labels")))
+    return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_surrogates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its personal data replaced."""
+    return private.pseudonymize(load(spark, root, "documents").select("doc_id", "text"), SURROGATE_KEY)
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Every web page as its archive record gives it back; equal payloads are stored once."""
+    return warc.archive_pages(load(spark, root, "pages"), work_path(spark, "warc"))
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Which documents hold passages of the benchmark, and how many words those cover."""
     return phrases.contamination(load(spark, root, "documents"), load(spark, root, "benchmark"), length=10, slop=12)
@@ -29,6 +48,23 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     return secrets.secrets_report(load(spark, root, "documents"))
 
 
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents of which at least 85 % of the word shingles are the same."""
+    return near_text.near_duplicates(load(spark, root, "documents"), percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document earlier documents already hold, and a digest of the rest."""
+    cut = repeats.remove_repeats(load(spark, root, "documents"), length=13)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings that are linked by a cosine of at least 0.95."""
+    return near_vectors.near_vectors(load(spark, root, "embeddings"), least=0.95)
+
+
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, and whether it exceeds the context of TOKEN_LIMIT."""
     counted = tokens.count_tokens(load(spark, root, "documents").select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))

@@ -95,6 +95,11 @@ def hash_words(data: np.ndarray, alphabet: Alphabet = PLAIN) -> tuple[np.ndarray
     return hash_pieces(data, starts, ends, values), starts, ends
 
 
+def word_values(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, alphabet: Alphabet) -> np.ndarray:
+    """Hash of given parts of words, such as their first letters."""
+    return hash_pieces(data, starts, ends, _tables(alphabet)[0])
+
+
 def hash_runs(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of the ``length`` words from each word on; the last ``length - 1`` words begin none."""
     n = len(words) - length + 1
