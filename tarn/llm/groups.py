@@ -13,6 +13,8 @@ from tarn.llm.store import checkpoint
 
 #: Members of a group that are compared in one place; larger groups are split.
 BLOCK = 256
+#: Links that one task ties.
+TASK_LINKS = 100_000
 
 
 def split_groups(members: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
@@ -74,16 +76,15 @@ def components(links: DataFrame) -> DataFrame:
     that takes a number of turns that grows with the logarithm of the longest path.  Minima are
     aggregated before they are shuffled, so an id with very many links does no harm.
     """
-    def star(edges: DataFrame) -> DataFrame:
-        """(a, b) -> each a tied to the least b of its group, and so is each b."""
-        least = checkpoint(edges.groupBy("a").agg(F.min("b").alias("m")))
-        return edges.join(least, "a")
+    def star(edges: DataFrame, parts: int) -> DataFrame:
+        """``edges`` with the least b of each a as ``m``."""
+        return edges.join(checkpoint(edges.groupBy("a").agg(F.min("b").alias("m")).coalesce(parts)), "a")
 
-    def turn(edges: DataFrame) -> DataFrame:
+    def turn(edges: DataFrame, parts: int) -> DataFrame:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = star(both).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
-        tied = star(checkpoint(larger))
-        return checkpoint(tied.select("a", F.col("m").alias("b")).union(tied.where("b > m").select("b", "m")).distinct())
+        larger = star(both, parts).where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
+        tied = star(checkpoint(larger.coalesce(parts)), parts)
+        return checkpoint(tied.select("a", F.col("m").alias("b")).union(tied.where("b > m").select("b", "m")).distinct().coalesce(parts))
 
     def state(edges: DataFrame):
         return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -91,7 +92,9 @@ def components(links: DataFrame) -> DataFrame:
     edges = checkpoint(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     now = state(edges)
     while now[0]:
-        edges, before = turn(edges), now
+        # few links need few tasks, and each task of each turn leaves files
+        parts = -(-now[0] // TASK_LINKS)
+        edges, before = turn(edges.coalesce(parts), parts), now
         now = state(edges)
         if now == before:
             break
