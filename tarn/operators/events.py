@@ -60,14 +60,12 @@ DECODED_COLUMNS = ["topic", "topic_partition", "msg_offset", "msg_key", "broker_
                    "event_type", "user_id", "event_time", "session_id", "channel"]
 
 
-def decode_stream(stream: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
-    """Streaming form of ``decode``: copies share message id and arrival time, so the de-duplication
-    key includes ``broker_ts`` and a watermark on it bounds the state."""
+def decode_stream(stream: DataFrame) -> DataFrame:
+    """Streaming form of ``decode``; copies of a message are left for the sink to drop (``land_new``)."""
     p = with_parsed(stream)
     cols = ev.decoded_columns()
-    out = p.select("topic", "topic_partition", "msg_offset", F.col("msg_key").cast("string").alias("msg_key"),
-                   "broker_ts", *[cols[c] for c in DECODED_COLUMNS[5:]])
-    return out.withWatermark("broker_ts", dedupe_delay).dropDuplicates([*MESSAGE_ID, "broker_ts"])
+    return p.select("topic", "topic_partition", "msg_offset", F.col("msg_key").cast("string").alias("msg_key"),
+                    "broker_ts", *[cols[c] for c in DECODED_COLUMNS[5:]])
 
 
 def validate(messages: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.operators.common import as_date
-from tarn.sources.files import drop_partitions, overwrite_partitions, stage
+from tarn.sources.files import drop_partitions, in_partitions, overwrite_partitions, stage
 
 # Default retention by lower-cased schema name when a model sets none.
 SCHEMA_RETENTION = {"stage": "2y", "core": "3y", "report": "5y"}
@@ -230,7 +230,7 @@ def erase_from_table(spark: SparkSession, path: str, column: str, requests: Data
                  .select(partition_col, "__subject_key"), "erase_hits")
     touched = [r[0] for r in hits.select(partition_col).distinct().collect()]
     if touched:
-        scope = table.where(F.col(partition_col).isin(touched))
+        scope = table.where(in_partitions(partition_col, touched))
         kept = stage(erase_subjects(scope, column, requests, request_col), "erase_kept")
         remaining = {r[0] for r in kept.select(partition_col).distinct().collect()}
         overwrite_partitions(kept, path, [partition_col])

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.operators.common import and_all, as_date, latest_per_key
-from tarn.sources.files import drop_partitions, list_data_files, overwrite_partitions, stage
+from tarn.sources.files import (drop_partitions, in_partitions, list_data_files, overwrite_partitions, path_exists,
+                                stage)
 
 log = logging.getLogger(__name__)
 
@@ -159,13 +160,13 @@ def replace_where_table(spark: SparkSession, path: str, source: DataFrame, predi
     target = spark.read.parquet(path)
     hit = target.where(F.coalesce(pred, F.lit(False)))
     touched = set(_partition_values(hit, partition_col)) | set(_partition_values(source, partition_col))
-    scope = target.where(F.col(partition_col).isin(list(touched)))
+    scope = target.where(in_partitions(partition_col, touched))
     new_rows = stage(replace_where(scope, source, pred), "replace_where")
     overwrite_partitions(new_rows, path, [partition_col])
     remaining = set(_partition_values(new_rows, partition_col))
-    emptied = sorted(touched - remaining)
+    emptied = sorted(touched - remaining, key=str)
     drop_partitions(spark, path, target, partition_col, emptied)
-    return {"touched": sorted(touched), "dropped": emptied}
+    return {"touched": sorted(touched, key=str), "dropped": emptied}
 
 
 def drop_expired_partitions(spark: SparkSession, path: str, cutoff, partition_col: str = "event_date") -> list:
@@ -181,7 +182,7 @@ def file_count(spark: SparkSession, path: str) -> int:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return bool(list_data_files(spark, path))
+    return path_exists(spark, path)
 
 
 def materialize(spark: SparkSession, spec: dict, source: DataFrame, run_date, path: str,

@@ -21,14 +21,29 @@ LIFECYCLE_RULES = [
 ]
 
 
+STRING_RANGES = 256
+SAMPLED_STRINGS = 20_000
+
+
+def _string_range(df: DataFrame, col: str) -> Column:
+    """Number of the range a string falls in; the ranges split a bounded sample of the values evenly.
+
+    Values that share a long prefix are still told apart.  The sample only decides where rows lie.
+    """
+    seen = df.select(col).where(F.col(col).isNotNull()).distinct().orderBy(F.xxhash64(col)).limit(SAMPLED_STRINGS)
+    values = sorted((r[0] for r in seen.collect()), key=lambda v: v.encode("utf-8"))
+    bounds = [values[i * len(values) // STRING_RANGES] for i in range(1, STRING_RANGES)] if values else [""] * (STRING_RANGES - 1)
+    steps = F.array(*(F.lit(STRING_RANGES >> k) for k in range(1, STRING_RANGES.bit_length())))
+    ranges = F.array(*map(F.lit, bounds))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.element_at(ranges, at + step) <= F.col(col), at + step).otherwise(at))
+
+
 def _scaled_bits(df: DataFrame, col: str, bits: int) -> Column:
-    """Map a column to an integer in [0, 2^bits) that preserves its order (strings by leading bytes)."""
+    """Map a column to an integer in [0, 2^bits) that preserves its order."""
     t = df.schema[col].dataType.typeName()
     top = (1 << bits) - 1
     if t == "string":
-        # first three UTF-8 bytes as a 24-bit number keep lexicographic locality
-        head = F.rpad(F.hex(F.encode(F.coalesce(F.col(col), F.lit("")), "UTF-8")), 6, "0").substr(1, 6)
-        return F.shiftright(F.conv(head, 16, 10).cast("long"), 24 - bits)
+        return F.shiftleft(_string_range(df, col).cast("long"), bits - (STRING_RANGES.bit_length() - 1))
     x = F.unix_micros(F.col(col)) if t in ("timestamp", "timestamp_ntz") else F.col(col).cast("double")
     lo_hi = df.agg(F.min(x), F.max(x)).first()
     lo, hi = lo_hi[0], lo_hi[1]

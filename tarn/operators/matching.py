@@ -58,17 +58,18 @@ def score_candidate(normalized_name: Column, unit: Column, candidate_name: Colum
     return F.least(score, F.lit(1.0))
 
 
-def best_candidate(items: DataFrame, scored: DataFrame, keys: Sequence[str] = ("mail_id", "line_no")) -> DataFrame:
-    """One decision per item: the highest score, ties to the first candidate (sku ascending).
+def best_candidate(items: DataFrame, scored: DataFrame, keys: Sequence[str] = ("mail_id", "line_no"),
+                   first: str = "sku") -> DataFrame:
+    """One decision per item: the highest score, ties to the first candidate in the order of ``first``.
 
     An item without candidates gets NULL sku and name and confidence 0.0.
-    The choice is a partial aggregate (``min_by`` on ``(-score, sku)``).
+    The choice is a partial aggregate (``min_by`` on ``(-score, first, sku)``).
     """
     keys = list(keys)
     pick = scored.groupBy(*keys).agg(
         F.min_by(F.struct(F.col("sku").alias("candidate_sku"), F.col("sku_name").alias("candidate_name"),
                           F.col("score").alias("confidence")),
-                 F.struct((-F.col("score")).alias("neg"), F.col("sku"))).alias("__d"))
+                 F.struct((-F.col("score")).alias("neg"), F.col(first).alias("first"), F.col("sku"))).alias("__d"))
     j = items.select(*keys).join(pick, keys, "left")
     return j.select(*keys, F.col("__d.candidate_sku").alias("candidate_sku"),
                     F.col("__d.candidate_name").alias("candidate_name"),

@@ -140,7 +140,7 @@ DELIVERY_SCHEMA = StructType([
     StructField("attempts", IntegerType()), StructField("status_code", IntegerType()),
     StructField("delivered", BooleanType()), StructField("error", StringType()),
 ])
-RETRY_STATUS = {429, 500, 502, 503, 504}
+TRANSPORT_ERROR = 599
 
 
 def validating_transport(payload: str, key: str) -> tuple[int, str]:
@@ -155,23 +155,23 @@ def validating_transport(payload: str, key: str) -> tuple[int, str]:
 def deliver(payloads: DataFrame, transport: Callable[[str, str], tuple[int, str]] | None = None,
             retries: int = 4, backoff_s: float = 0.5, sleep: Callable[[float], None] = time.sleep) -> DataFrame:
     """Send each payload through ``transport(payload, idempotency_key)``; retry 429 and 5xx with
-    exponential backoff; one status row per payload.  The idempotency key (SHA-256 of the payload)
-    lets the receiver drop a resend after a task retry."""
+    exponential backoff; one status row per payload.  An exception of the transport counts as status 599.
+    The idempotency key (SHA-256 of mail id and payload) lets the receiver drop a resend after a task retry."""
     send = transport or validating_transport
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for mail, payload in zip(pdf["mail_id"], pdf["payload"]):
-                key = hashlib.sha256((payload or "").encode("utf-8")).hexdigest()
+                key = hashlib.sha256(f"{mail}:{payload or ''}".encode()).hexdigest()
                 status, err, attempt = None, None, 0
                 while attempt <= retries:
                     attempt += 1
                     try:
                         status, err = send(payload, key)
                     except Exception as exc:
-                        status, err = 599, str(exc)
-                    if status not in RETRY_STATUS:
+                        status, err = TRANSPORT_ERROR, str(exc)
+                    if status != 429 and status < 500:
                         break
                     if attempt <= retries:
                         sleep(backoff_s * (2 ** (attempt - 1)))

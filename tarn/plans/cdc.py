@@ -11,7 +11,7 @@ from tarn.session import work_path
 from tarn.sources import cdc
 from tarn.sources.tables import load
 from tarn.sources.topics import read_topic_stream
-from tarn.streaming.sinks import run_available, upsert_batch
+from tarn.streaming.sinks import land_new, read_keyed, run_available, upsert_batch
 
 PREFIX = "shopdb"
 SCHEMAS = ["public", "billing"]
@@ -74,10 +74,8 @@ FROM m
 def cdc_current_state(spark: SparkSession, root: str) -> DataFrame:
     """Current customer table: the change log streamed and upserted per micro-batch, deletes applied.
 
-    Each micro-batch is folded into a hash-bucketed state table that keeps
-    the last change per id (deletes as tombstones, so an older change that
-    arrives later cannot bring a deleted row back); the file source and the
-    idempotent per-batch upsert make a restart from the checkpoint safe.
+    Each micro-batch adds its last change per id to the state table (deletes as tombstones, so an older change
+    that arrives later cannot bring a deleted row back); reading it picks the last change of all.
     """
     stream = read_topic_stream(spark, root, "change_log")
     changes = _customer_changes(stream.where(F.col("topic") == CUSTOMERS))
@@ -85,10 +83,10 @@ def cdc_current_state(spark: SparkSession, root: str) -> DataFrame:
     checkpoint = work_path(spark, "customers_checkpoint")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch.sparkSession, state, batch, "id", CHANGE_ORDER)
+        upsert_batch(state, batch, "id", CHANGE_ORDER)
 
     run_available(changes, checkpoint, sink=sink)
-    current = spark.read.parquet(state)
+    current = read_keyed(spark, state, "id", CHANGE_ORDER)
     return current.where(F.col("op") != F.lit("d")).select(*CUSTOMER_COLUMNS)
 
 
@@ -115,20 +113,18 @@ def land_by_record_time(stream: DataFrame, path: str, checkpoint: str, topic_pat
                         flush_size: int = 1000, interval: str | None = None):
     """Land change messages as JSON under year=/month=/day= of their UTC arrival day.
 
-    Twice-landed copies (same topic, partition, offset and arrival time) are
-    dropped with watermark-bounded state; files hold at most ``flush_size``
-    records; with ``interval`` a new micro-batch (and new files) starts at
-    least that often.  The file sink's log makes the landing exactly-once.
+    Copies of a message (same topic, partition and offset) share its arrival day, and only the first is landed,
+    however late a message comes.  Files hold at most ``flush_size`` records; with ``interval`` a new
+    micro-batch (and new files) starts at least that often.
     """
     kept = stream.where(F.col("topic").rlike(f"^(?:{topic_pattern})$"))
-    deduped = kept.withWatermark("broker_ts", "10 minutes").dropDuplicates(
-        ["topic", "topic_partition", "msg_offset", "broker_ts"])
-    out = deduped.select(
+    out = kept.select(
         "topic", "topic_partition", "msg_offset", F.col("msg_value").alias("value"),
         F.date_format("broker_ts", "yyyy").alias("year"), F.date_format("broker_ts", "MM").alias("month"),
         F.date_format("broker_ts", "dd").alias("day"))
-    return run_available(out, checkpoint, path=path, fmt="json", partition_by=["year", "month", "day"],
-                         options={"maxRecordsPerFile": str(flush_size)}, interval=interval)
+    sink = land_new(path, cdc.MESSAGE_ID, ["year", "month", "day"], LANDED_SCHEMA, "json",
+                    {"maxRecordsPerFile": str(flush_size)})
+    return run_available(out, checkpoint, sink=sink, interval=interval)
 
 
 def cdc_land_by_record_time(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from tarn.sources.files import stage
 from tarn.sources.tables import load
 from tarn.sources.topics import read_topic_stream
 from tarn.streaming.events import read_clean, run_clean_events
-from tarn.streaming.sinks import run_available
+from tarn.streaming.sinks import land_new, run_available
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
@@ -44,14 +44,14 @@ def validate_event_contract(spark: SparkSession, root: str) -> DataFrame:
 def read_event_topic(spark: SparkSession, root: str) -> DataFrame:
     """Per distinct message: its typed event columns, consumed from the topic as a stream.
 
-    The topic is read with its declared schema; copies landed twice (same
-    message id and arrival time) are dropped with watermark-bounded state,
-    and the decoded events go to an exactly-once file sink.
+    The topic is read with its declared schema.  Decoded events land by arrival day, and a copy of a message
+    that has landed already is left out; late messages land like all others.
     """
     stream = read_topic_stream(spark, root, "event_messages")
-    decoded = ops.decode_stream(stream)
+    decoded = ops.decode_stream(stream).withColumn("arrival_date", F.to_date("broker_ts"))
     path = work_path(spark, "decoded_events")
-    run_available(decoded, work_path(spark, "decoded_events_checkpoint"), path=path)
+    sink = land_new(path, ops.MESSAGE_ID, ["arrival_date"], decoded.schema)
+    run_available(decoded, work_path(spark, "decoded_events_checkpoint"), sink=sink)
     return spark.read.parquet(path).select(*ops.DECODED_COLUMNS)
 
 

@@ -18,7 +18,7 @@ from tarn.operators import reconcile as rc
 from tarn.operators.analytics import calendar, enrich_lookup
 from tarn.operators.governance import model_spec
 from tarn.session import work_path
-from tarn.sources.files import drop_partitions, overwrite_partitions
+from tarn.sources.files import drop_partitions, overwrite_partitions, stage
 from tarn.sources.tables import load
 
 log = logging.getLogger(__name__)
@@ -200,9 +200,8 @@ def _month(c) -> F.Column:
 def backfill_range(spark: SparkSession, root: str, start=dt.date(2025, 7, 1), end=dt.date(2025, 9, 1)) -> DataFrame:
     """Reload [start, end) of the migrated orders from the legacy table, one calendar month per batch.
 
-    The target is held partitioned by month; each batch replaces exactly its
-    month's partition (a month with no source rows is emptied), so a rerun
-    gives the same table.  Each batch is audited after loading.
+    The target is held partitioned by month.  Each batch replaces its month's partition with the source rows of
+    the range and the target rows of the month outside it, so a rerun gives the same table.  Each batch is audited after loading.
     """
     target = rc.lower_names(load(spark, root, "migrated_orders"))
     source = _migrate(spark, root, load(spark, root, "legacy_orders"))
@@ -216,12 +215,14 @@ def backfill_range(spark: SparkSession, root: str, start=dt.date(2025, 7, 1), en
         batch = source.where((F.col("ordered_at") >= F.lit(lo).cast("timestamp"))
                              & (F.col("ordered_at") < F.lit(hi).cast("timestamp")))
         label = month.strftime("%Y-%m")
-        staged = batch.withColumn("batch", F.lit(label))
+        inside = (F.col("ordered_at") >= F.lit(lo).cast("timestamp")) & (F.col("ordered_at") < F.lit(hi).cast("timestamp"))
+        outside = spark.read.parquet(path).where((F.col("batch") == label) & ~inside)
+        staged = stage(batch.withColumn("batch", F.lit(label)).unionByName(outside), "backfill_month")
         if staged.limit(1).count():
             overwrite_partitions(staged, path, ["batch"])
         else:
             drop_partitions(spark, path, spark.read.parquet(path), "batch", [label])
-        loaded = spark.read.parquet(path).where(F.col("batch") == label)
+        loaded = spark.read.parquet(path).where((F.col("batch") == label) & inside)
         audit = rc.batch_counts(batch, loaded, lambda d: _month(d["ordered_at"])).collect()
         bad = [r for r in audit if not r["complete"]]
         if bad:

@@ -21,7 +21,7 @@ from tarn.session import work_path
 from tarn.sources.files import register_table
 from tarn.sources.files import overwrite_partitions
 from tarn.sources.tables import load
-from tarn.streaming.sinks import upsert_batch
+from tarn.streaming.sinks import merge_batch, read_merged
 
 MODEL = "user_events_daily"
 CUTOVER = dt.datetime(2026, 6, 15, tzinfo=dt.timezone.utc)
@@ -142,12 +142,10 @@ def user_events_merge_latest(spark: SparkSession, root: str) -> DataFrame:
     day = ev.where((F.col("ingested_at") >= ts_lit(CUTOVER))
                    & (F.col("ingested_at") < ts_lit(CUTOVER + dt.timedelta(days=1))))
     source = latest_per_key(day, ["user_id"], order)
-    # stored per-user table in hash buckets of the key: the merge rewrites only buckets it touches,
-    # and a source row replaces the target row of its key (source priority), else it is inserted
     path = work_path(spark, "user_latest")
-    upsert_batch(spark, path, target.withColumn("__priority", F.lit(0)), "user_id", ["__priority"])
-    upsert_batch(spark, path, source.withColumn("__priority", F.lit(1)), "user_id", ["__priority"])
-    merged = spark.read.parquet(path)
+    for rows in (target, source):
+        merge_batch(spark, path, rows, "user_id")
+    merged = read_merged(spark, path, "user_id")
     return merged.select("user_id", *[c for c in ev.columns if c != "user_id"])
 
 

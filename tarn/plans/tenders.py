@@ -154,7 +154,7 @@ def quote_value_by_account(spark: SparkSession, root: str, items: DataFrame) ->
 def deliver_payloads(spark: SparkSession, root: str, transport=None) -> DataFrame:
     """The end-to-end payloads sent through a transport (offline: a JSON-validating stand-in)."""
     quotes = tender_mails_to_quotes(spark, root)
-    return pl.deliver(quotes, transport, sleep=lambda s: None)
+    return pl.deliver(quotes, transport)
 
 
 def tender_mails_to_quotes(spark: SparkSession, root: str, provider: str = "generic") -> DataFrame:
@@ -166,7 +166,7 @@ def tender_mails_to_quotes(spark: SparkSession, root: str, provider: str = "gene
     pairs = (cands.withColumnRenamed("line_index", "line_no").join(F.broadcast(names), "sku")
              .join(items.select(*KEYS, "normalized_name", "unit"), KEYS))
     scored = pairs.withColumn("score", mt.score_candidate(F.col("normalized_name"), F.col("unit"), F.col("sku_name")))
-    decided = mt.best_candidate(items, scored, KEYS)
+    decided = mt.best_candidate(items, scored, KEYS, first="rank")
     mails = _mails(spark, root)
     out = pl.crm_payloads(mails, decided, items, customers(spark, root), provider)
     n_lines = decided.groupBy("mail_id").agg(F.count_if(F.col("candidate_sku").isNotNull()).alias("mapped_lines"))

@@ -109,6 +109,22 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
+def in_partitions(column: str, values: Iterable) -> Column:
+    """Whether a row lies in one of the partitions ``values``; None stands for the partition of null."""
+    values = list(values)
+    return F.coalesce(F.col(column).isin([v for v in values if v is not None]), F.lit(None in values))
+
+
 def list_data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     """(path, size) of the data files below ``path`` (hidden and marker files skipped)."""
     fs, jpath = _fs(spark, path)

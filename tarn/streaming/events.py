@@ -2,10 +2,9 @@
 
 Each micro-batch is validated against the event contract; rejected messages
 go to a quarantine table with their reasons, and valid events are upserted
-into the clean table keeping the first arrival of every event id.  The clean
-table is stored in hash buckets of the event id, so a merge rewrites only the
-buckets its batch touches.  Both writes are idempotent per batch (the
-quarantine folder is named by batch id and overwritten; the upsert keeps the
+into the clean table, which is partitioned by event date and read with the first
+arrival of every event id.  Both writes are idempotent per batch (the
+quarantine folder is named by batch id and overwritten; reading keeps the
 earliest arrival), so a restart from the checkpoint neither loses nor repeats
 rows.
 """
@@ -18,11 +17,10 @@ from pyspark.sql import functions as F
 from tarn.functions import events as ev
 from tarn.operators.events import ARRIVAL, MESSAGE_ID, with_parsed
 from tarn.sources.files import stage
-from tarn.streaming.sinks import run_available, upsert_batch
+from tarn.streaming.sinks import read_keyed, run_available, upsert_batch
 
 CLEAN_COLUMNS = ["event_id", "user_id", "event_type", "event_time", "event_date", "session_id", "channel",
                  "schema_id", "broker_ts"]
-CHECKPOINT_INTERVAL = "60 seconds"
 
 
 def _split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -39,11 +37,10 @@ def clean_events_sink(clean_path: str, quarantine_path: str):
     """``foreachBatch`` body writing the clean and quarantine tables."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         valid, rejected = _split(batch)
         rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         keep = valid.select(*CLEAN_COLUMNS, "topic", "topic_partition", "msg_offset")
-        upsert_batch(spark, clean_path, keep, "event_id", ARRIVAL, earliest=True)
+        upsert_batch(clean_path, keep, "event_id", ARRIVAL, earliest=True, partition_by=["event_date"])
 
     return sink
 
@@ -55,4 +52,4 @@ def run_clean_events(stream: DataFrame, clean_path: str, quarantine_path: str, c
 
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
-    return spark.read.parquet(clean_path).select(*CLEAN_COLUMNS)
+    return read_keyed(spark, clean_path, "event_id", ARRIVAL, earliest=True).select(*CLEAN_COLUMNS)

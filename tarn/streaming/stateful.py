@@ -22,13 +22,12 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from tarn.sources.files import list_data_files, stage
-from tarn.streaming.sinks import upsert_batch
+from tarn.sources.files import path_exists, stage
 
 RUNNING_SCHEMA = StructType([StructField("event_id", StringType()), StructField("user_id", StringType()),
                              StructField("broker_ts", TimestampType()), StructField("running_count", LongType())])
@@ -112,49 +111,36 @@ def keyed_totals_updates(events: DataFrame, key: str = "event_type") -> DataFram
 
 
 def keyed_totals_sink(state_dir: str, key: str = "event_type", user: str = "user_id"):
-    """``foreachBatch`` body keeping exact running totals per key in two tables.
-
-    * ``pairs``: distinct (key, user) pairs in hash buckets of the pair, so
-      a batch rewrites only the buckets it touches and a key with many users
-      is spread over all buckets;
-    * ``totals``: per key, events, distinct users, first and last event time.
-    A batch's totals are merged into the stored ones; replaying a batch is
-    detected by its id (kept with the totals) and changes nothing.
-    """
-    pairs_path, totals_path = f"{state_dir}/pairs", f"{state_dir}/totals"
+    """``foreachBatch`` body keeping exact running totals per key; ``read_totals`` adds them up.
 
+    Each batch writes its new distinct (key, user) ``pairs`` and its own share of the ``totals`` into folders
+    named by its id.  A replay writes the same folders again, and no other batch's files are touched.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if list_data_files(spark, totals_path):
-            done = spark.read.parquet(totals_path).agg(F.max("batch_id")).first()[0]
-            if done is not None and batch_id <= done:
-                return
-        pair_key = F.concat_ws("\u0001", F.col(key), F.col(user))
-        pairs = stage(batch.select(key, user).where(F.col(user).isNotNull()).distinct()
-                      .withColumn("__pair", pair_key).withColumn("first_batch", F.lit(batch_id).cast("long")),
-                      "batch_pairs")
-        # pairs remember the first batch that saw them, so a replayed batch counts the same new users
-        upsert_batch(spark, pairs_path, pairs, "__pair", ["first_batch"], earliest=True)
-        earlier = spark.read.parquet(pairs_path).where(F.col("first_batch") < batch_id).select("__pair")
-        new_users = pairs.join(earlier, "__pair", "left_anti").groupBy(key).agg(F.count(F.lit(1)).alias("users"))
+        pairs = batch.select(key, user).where(F.col(user).isNotNull()).distinct()
+        if path_exists(spark, f"{state_dir}/pairs"):
+            known = spark.read.parquet(f"{state_dir}/pairs").where(F.col("batch") < batch_id)
+            pairs = pairs.join(known.select(key, user), [key, user], "left_anti")
+        pairs = stage(pairs, "batch_pairs")
+        pairs.write.mode("overwrite").parquet(f"{state_dir}/pairs/batch={batch_id}")
         part = batch.groupBy(key).agg(F.count(F.lit(1)).alias("events"),
                                       F.min("event_time").alias("first_event_time"),
                                       F.max("event_time").alias("last_event_time"))
-        part = part.join(new_users, key, "left").na.fill(0, ["users"])
-        if list_data_files(spark, totals_path):
-            old_t = spark.read.parquet(totals_path).drop("batch_id")
-            merged = old_t.unionByName(part).groupBy(key).agg(
-                F.sum("events").alias("events"), F.sum("users").alias("users"),
-                F.min("first_event_time").alias("first_event_time"), F.max("last_event_time").alias("last_event_time"))
-        else:
-            merged = part
-        # staged first: the totals are rewritten from their own previous version
-        stage(merged.withColumn("batch_id", F.lit(batch_id).cast("long")), "totals").write.mode(
-            "overwrite").parquet(totals_path)
+        new_users = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("users"))
+        part.join(new_users, key, "left").na.fill(0, ["users"]).write.mode("overwrite").parquet(
+            f"{state_dir}/totals/batch={batch_id}")
 
     return sink
 
 
+def read_totals(spark: SparkSession, state_dir: str, key: str = "event_type") -> DataFrame:
+    """Per key: events, distinct users, first and last event time over all batches so far."""
+    return spark.read.parquet(f"{state_dir}/totals").groupBy(key).agg(
+        F.sum("events").alias("events"), F.sum("users").alias("users"),
+        F.min("first_event_time").alias("first_event_time"), F.max("last_event_time").alias("last_event_time"))
+
+
 COUNT_WINDOW_SCHEMA = StructType([
     StructField("user_id", StringType()), StructField("window_index", LongType()),
     StructField("first_event_time", TimestampType()), StructField("last_event_time", TimestampType()),

@@ -21,16 +21,16 @@ def test_matches_sql(spark, scale, job, sql):
 
 
 def test_upsert_replay_is_idempotent(spark, tmp_path):
-    from tarn.streaming.sinks import upsert_batch
+    from tarn.streaming.sinks import read_keyed, upsert_batch
 
     state = str(tmp_path / "state")
     b1 = spark.createDataFrame([(1, "a", 1, "c"), (2, "b", 1, "c"), (1, "a2", 2, "u")], "id long, v string, lsn long, op string")
     b2 = spark.createDataFrame([(2, None, 3, "d"), (1, "old", 0, "u")], "id long, v string, lsn long, op string")
-    upsert_batch(spark, state, b1, "id", ["lsn"])
-    upsert_batch(spark, state, b2, "id", ["lsn"])
-    once = sorted(tuple(r) for r in spark.read.parquet(state).select("id", "v", "lsn", "op").collect())
-    upsert_batch(spark, state, b2, "id", ["lsn"])
-    twice = sorted(tuple(r) for r in spark.read.parquet(state).select("id", "v", "lsn", "op").collect())
+    upsert_batch(state, b1, "id", ["lsn"])
+    upsert_batch(state, b2, "id", ["lsn"])
+    once = sorted(tuple(r) for r in read_keyed(spark, state, "id", ["lsn"]).select("id", "v", "lsn", "op").collect())
+    upsert_batch(state, b2, "id", ["lsn"])
+    twice = sorted(tuple(r) for r in read_keyed(spark, state, "id", ["lsn"]).select("id", "v", "lsn", "op").collect())
     assert once == twice == [(1, "a2", 2, "u"), (2, None, 3, "d")]
 
 
@@ -48,3 +48,22 @@ def test_landing_files_hold_at_most_flush_size(spark, small, tmp_path):
     first = spark.read.json(path).count()
     cdc.land_by_record_time(read_topic_stream(spark, small, "change_log"), path, ck, r"shopdb\..*", flush_size=50)
     assert spark.read.json(path).count() == first
+
+
+def test_folder_of_several_files_is_streamed_and_late_messages_land(spark, small, tmp_path):
+    log = spark.read.parquet(f"{small}/change_log.parquet")
+    root = str(tmp_path / "tables")
+    log.orderBy("broker_ts").repartition(4).write.parquet(f"{root}/change_log.parquet")
+    want = sorted(map(tuple, cdc.cdc_land_by_record_time(spark, small).collect()))
+    assert sorted(map(tuple, cdc.cdc_land_by_record_time(spark, root).collect())) == want and want
+    assert sorted(map(tuple, cdc.cdc_current_state(spark, root).collect())) == sorted(map(tuple, cdc.cdc_current_state(spark, small).collect()))
+    # a message that arrives days before those already landed comes in a later run of the same stream
+    from tarn.sources.topics import read_topic_stream
+
+    feed, out, ck = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ck")
+    rows = log.where("topic like 'shopdb.%'").orderBy("broker_ts").limit(40).collect()
+    for part in (rows[10:], rows[:20]):
+        spark.createDataFrame(part, log.schema).write.mode("append").parquet(f"{feed}/change_log.parquet")
+        cdc.land_by_record_time(read_topic_stream(spark, feed, "change_log", 1), out, ck, r"shopdb\..*")
+    landed = [(r["topic"], r["topic_partition"], r["msg_offset"]) for r in spark.read.json(out).collect()]
+    assert sorted(landed) == sorted({(r["topic"], r["topic_partition"], r["msg_offset"]) for r in rows})

@@ -157,3 +157,29 @@ def test_reconcile_heavy_keys_match_plain_join(spark):
     split = rc._joined(o, n, ["order_id"], ["customer_ref", "item_count"], heavy_share=0.05, salts=8)
     assert rc.heavy_keys(n, ["order_id"], 0.05).count() >= 1
     assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, split.collect()), key=repr)
+
+
+def test_rows_without_a_date_survive_erasure_and_replacement(spark, tmp_path):
+    import datetime as dt
+
+    from tarn.operators import governance as gov
+    from tarn.operators import incremental as inc
+
+    # made-up subjects for the test
+    df = spark.createDataFrame([(None, "a"), (None, "keep"), (None, "b"), (dt.date(2026, 1, 1), "c")], "event_date date, user_id string")
+    one, two = str(tmp_path / "one"), str(tmp_path / "two")
+    df.write.partitionBy("event_date").parquet(one)
+    df.write.partitionBy("event_date").parquet(two)
+    gov.erase_from_table(spark, one, "user_id", spark.createDataFrame([("a",)], "subject_id string"))
+    assert sorted(r["user_id"] for r in spark.read.schema(df.schema).parquet(one).collect()) == ["b", "c", "keep"]
+    inc.replace_where_table(spark, two, df.where("user_id = 'b'"), "user_id in ('a', 'b')")
+    assert sorted(r["user_id"] for r in spark.read.schema(df.schema).parquet(two).collect()) == ["b", "c", "keep"]
+
+
+def test_backfill_from_mid_month_keeps_the_rest(spark, small):
+    import datetime as dt
+
+    out = migration.backfill_range(spark, small, dt.date(2025, 8, 15), dt.date(2025, 9, 1))
+    target = spark.read.parquet(f"{small}/migrated_orders.parquet")
+    early = "ordered_at >= '2025-08-01' and ordered_at < '2025-08-15'"
+    assert out.where(early).count() == target.where(early).count() > 0

@@ -116,3 +116,22 @@ def test_zorder_keeps_rows(spark, small):
     out = layout.zorder_cluster(spark, small)
     assert out.count() == ev.count()
     assert "zorder_key" in out.columns
+
+
+def test_each_merge_replaces_the_row_of_the_one_before(spark, tmp_path):
+    from tarn.streaming.sinks import merge_batch, read_merged
+
+    path = str(tmp_path / "t")
+    for value in (5, 9, 3, 1):
+        merge_batch(spark, path, spark.createDataFrame([("k", value)], "k string, v int"), "k")
+    assert [tuple(r) for r in read_merged(spark, path, "k").collect()] == [("k", 1)]
+
+
+def test_zorder_separates_strings_with_a_common_prefix(spark):
+    from tarn.operators.layout import zorder_key
+
+    df = spark.createDataFrame([(f"usr_{i:010d}", 7) for i in range(1000)] + [(None, 7), (" USR_1", 7)], "u string, t int")
+    keys = dict(df.select("u", zorder_key(df, ["u", "t"])).collect())
+    assert len(set(keys.values())) > 200
+    named = [keys[k] for k in sorted(k for k in keys if k)]
+    assert named == sorted(named)

@@ -73,7 +73,7 @@ def test_keyed_totals_sink(spark, tmp_path):
     state = str(tmp_path / "state")
     run_available(stream, str(tmp_path / "ck"), sink=stateful.keyed_totals_sink(state))
     got = {r["event_type"]: (r["events"], r["users"], norm(r["first_event_time"]), norm(r["last_event_time"]))
-           for r in spark.read.parquet(f"{state}/totals").collect()}
+           for r in stateful.read_totals(spark, state).collect()}
     want = {r["event_type"]: (r["events"], r["users"], norm(r["first_event_time"]), norm(r["last_event_time"]))
             for r in events.keyed_running_totals(spark, root).collect()}
     assert got == want
@@ -90,7 +90,7 @@ def test_keyed_totals_sink_replay_is_idempotent(spark, tmp_path):
     sink(df, 0)
     sink(df.limit(1), 1)
     sink(df.limit(1), 1)
-    got = sorted((r["event_type"], r["events"], r["users"]) for r in spark.read.parquet(f"{state}/totals").collect())
+    got = sorted((r["event_type"], r["events"], r["users"]) for r in stateful.read_totals(spark, state).collect())
     assert got == [("a", 3, 2), ("b", 1, 1)]
 
 

@@ -132,3 +132,16 @@ def test_injected_attachment_parser(spark):
     out = parse_mails(df, parsers={"application/pdf": lambda b: "PDF TEXT"}).collect()[0]
     assert out["text"] == "Body\n\nx;1\n\nPDF TEXT"
     assert out["unparsed_attachments"] == 1
+
+
+def test_delivery_retries_errors_and_keeps_mails_apart(spark):
+    from tarn.operators.payloads import deliver
+
+    def broken(payload, key):
+        raise OSError("no route")
+
+    df = spark.createDataFrame([(1, "{}"), (2, "{}")], "mail_id long, payload string")
+    got = deliver(df, broken, retries=2, sleep=lambda s: None).collect()
+    assert [(r["attempts"], r["status_code"], r["delivered"]) for r in got] == [(3, 599, False)] * 2
+    assert len({r["idempotency_key"] for r in got}) == 2
+    assert [r["attempts"] for r in deliver(df, lambda p, k: (507, "full"), retries=1, sleep=lambda s: None).collect()] == [2, 2]
