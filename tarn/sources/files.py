@@ -122,7 +122,8 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def in_partitions(column: str, values: Iterable) -> Column:
     """Whether a row lies in one of the partitions ``values``; None stands for the partition of null."""
     values = list(values)
-    return F.coalesce(F.col(column).isin([v for v in values if v is not None]), F.lit(None in values))
+    dated = F.col(column).isin([v for v in values if v is not None])
+    return F.when(F.col(column).isNull(), F.lit(None in values)).otherwise(dated)
 
 
 def list_data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
