@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tarn.llm.store import checkpoint, prepare
 
 #: Documents that share one range of a source's random keys.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
+#: Tasks that a source's documents are dealt to when they meet its target.
+SALTS = 64
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -63,8 +65,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: fl
     sources = targets(rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")), weights, share, most)
     sources = checkpoint(sources.select(
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("name"), F.col("size").alias("source_size"), "target",
-        F.ceil(F.col("n") / RANGE_ROWS).alias("ranges")))
-    placed = (rows.withColumn("name", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).join(sources, "name")
+        F.ceil(F.col("n") / RANGE_ROWS).alias("ranges"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    placed = (rows.withColumn("name", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).withColumn("salt", F.pmod("key", F.lit(SALTS)).cast("int"))
+              .join(sources, ["name", "salt"]).drop("salt")
               # the key's upper 31 bits, scaled to the number of ranges
               .withColumn("range", F.shiftright(F.shiftrightunsigned("key", 33) * F.col("ranges"), 31)))
     ranges = placed.groupBy("name", "range").agg(F.sum("size").alias("words"))
