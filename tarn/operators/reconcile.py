@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tarn.sources.files import stage
+
 MATCH, ONLY_OLD, ONLY_NEW = "MATCH_IN_BOTH", "ONLY_IN_OLD", "ONLY_IN_NEW"
 
 
@@ -131,32 +133,32 @@ def reconcile(old: DataFrame, new: DataFrame, pk: Sequence[str], compare: Sequen
     ``existence_status``, then ``old_c``, ``new_c``, ``c_match_status`` per
     compared column, then ``any_data_mismatch``.
     """
-    j = _joined(old, new, pk, compare)
-    return j.where((F.col("existence_status") != F.lit(MATCH)) | F.col("any_data_mismatch"))
+    return _differing(_joined(old, new, pk, compare))
+
+
+def _differing(joined: DataFrame) -> DataFrame:
+    return joined.where((F.col("existence_status") != F.lit(MATCH)) | F.col("any_data_mismatch"))
 
 
-def reconcile_summary(old: DataFrame, new: DataFrame, pk: Sequence[str], compare: Sequence[str]) -> DataFrame:
-    """The six reconciliation counts in one row, from one join and one global aggregate.
+def reconcile_with_summary(old: DataFrame, new: DataFrame, pk: Sequence[str],
+                           compare: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The keyed diff of ``reconcile`` and, in one row, six counts; both come from one join.
 
-    Input totals count every row (NULL keys and repeats included); the other
-    four counts are over the joined rows.  The three parts are unioned and
-    summed, so no join between aggregates is needed.
+    The joined rows are counted on their way to the stored diff.  The two
+    totals count every input row, NULL keys and repeats included.
     """
-    j = _joined(old, new, pk, compare)
-    zero = F.lit(0).cast("long")
-    one = F.lit(1).cast("long")
-    names = ["total_rows_old_table", "total_rows_new_table", "rows_in_both_by_pk", "rows_only_in_old_table",
-             "rows_only_in_new_table", "rows_in_both_with_data_mismatches"]
-    a = old.select(one.alias(names[0]), *[zero.alias(n) for n in names[1:]])
-    b = new.select(zero.alias(names[0]), one.alias(names[1]), *[zero.alias(n) for n in names[2:]])
-    st = F.col("existence_status")
-    c = j.select(zero.alias(names[0]), zero.alias(names[1]),
-                 (st == MATCH).cast("long").alias(names[2]),
-                 (st == ONLY_OLD).cast("long").alias(names[3]),
-                 (st == ONLY_NEW).cast("long").alias(names[4]),
-                 ((st == MATCH) & F.col("any_data_mismatch")).cast("long").alias(names[5]))
-    u = a.unionByName(b).unionByName(c)
-    return u.agg(*[F.coalesce(F.sum(n), zero).alias(n) for n in names])
+    status, counted = F.col("existence_status"), Observation()
+    counts = {
+        "rows_in_both_by_pk": status == MATCH,
+        "rows_only_in_old_table": status == ONLY_OLD,
+        "rows_only_in_new_table": status == ONLY_NEW,
+        "rows_in_both_with_data_mismatches": (status == MATCH) & F.col("any_data_mismatch"),
+    }
+    joined = _joined(old, new, pk, compare).observe(
+        counted, *[F.count(F.when(c, F.lit(1))).alias(name) for name, c in counts.items()])
+    diff = stage(_differing(joined), "reconcile_diff")
+    row = {"total_rows_old_table": old.count(), "total_rows_new_table": new.count()} | counted.get
+    return diff, old.sparkSession.createDataFrame([tuple(row.values())], ", ".join(f"{name} long" for name in row))
 
 
 def hash_sample(buckets: int, pick: int = 0) -> Callable[[Column], Column]:

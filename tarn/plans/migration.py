@@ -42,8 +42,7 @@ def _sides(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def orders_migration_diff(spark: SparkSession, root: str) -> DataFrame:
     """Keyed reconciliation: one-sided and mismatched orders with old/new values and match flags."""
-    old, new = _sides(spark, root)
-    return rc.reconcile(old, new, KEY, COMPARED)
+    return rc.reconcile_with_summary(*_sides(spark, root), KEY, COMPARED)[0]
 
 
 _JOINED_SQL = """
@@ -78,8 +77,7 @@ SELECT * FROM d WHERE existence_status <> 'MATCH_IN_BOTH' OR any_data_mismatch
 
 def orders_migration_summary(spark: SparkSession, root: str) -> DataFrame:
     """Six reconciliation counts for the order migration, from one join."""
-    old, new = _sides(spark, root)
-    return rc.reconcile_summary(old, new, KEY, COMPARED)
+    return rc.reconcile_with_summary(*_sides(spark, root), KEY, COMPARED)[1]
 
 
 ORDERS_MIGRATION_SUMMARY_SQL = _JOINED_SQL + """

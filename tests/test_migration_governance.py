@@ -183,3 +183,17 @@ def test_backfill_from_mid_month_keeps_the_rest(spark, small):
     target = spark.read.parquet(f"{small}/migrated_orders.parquet")
     early = "ordered_at >= '2025-08-01' and ordered_at < '2025-08-15'"
     assert out.where(early).count() == target.where(early).count() > 0
+
+
+def test_diff_and_summary_of_one_join(spark):
+    from tarn.operators.reconcile import reconcile_with_summary
+
+    schema = "id long, v string"
+    old = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, None), (None, "x")], schema)
+    new = spark.createDataFrame([(1, "a"), (2, "b"), (4, "d"), (None, "x")], schema)
+    diff, summary = reconcile_with_summary(old, new, ["id"], ["v"])
+    assert sorted((r["id"], r["existence_status"], r["any_data_mismatch"]) for r in diff.collect()) == [
+        (2, "MATCH_IN_BOTH", True), (3, "ONLY_IN_OLD", False), (4, "ONLY_IN_NEW", False)]
+    assert [tuple(r) for r in summary.collect()] == [(5, 4, 3, 1, 1, 1)]
+    diff, summary = reconcile_with_summary(old.where("false"), new.where("false"), ["id"], ["v"])
+    assert diff.count() == 0 and [tuple(r) for r in summary.collect()] == [(0,) * 6]
