@@ -8,9 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is broadcast; larger ones are shuffle-joined.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def count_by(df: DataFrame, keys: Sequence[str], where: Column | None = None, name: str = "count") -> DataFrame:
     """Filtered group count."""
@@ -25,16 +22,9 @@ def avg_by(df: DataFrame, keys: Sequence[str], value: str, where: Column | None
     return d.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name), F.avg(value).alias(avg_name))
 
 
-def enrich_lookup(df: DataFrame, lookup: DataFrame, on: Column, max_rows: int = BROADCAST_MAX_ROWS,
-                  lookup_rows: int | None = None) -> DataFrame:
-    """Left join of reference data; rows of ``df`` are never dropped.
-
-    The lookup is broadcast only when its row count is known to be small
-    (``lookup_rows``, or counted here); otherwise Spark shuffles both sides.
-    """
-    n = lookup_rows if lookup_rows is not None else lookup.count()
-    side = F.broadcast(lookup) if n <= max_rows else lookup
-    return df.join(side, on, "left")
+def enrich_lookup(df: DataFrame, lookup: DataFrame, on: Column) -> DataFrame:
+    """Left join of reference data; rows of ``df`` are never dropped."""
+    return df.join(lookup, on, "left")
 
 
 def calendar(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:

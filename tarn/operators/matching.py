@@ -1,9 +1,9 @@
 """Catalog matching for tender lines: synonyms, candidate generation, scoring, one decision per line,
 eligibility, review routing, customer matching and quality metrics.
 
-The catalog and the CRM account list are reference tables of bounded size
-(a product catalog, a customer list); they are broadcast after a size check.
-Items grow with the mail volume and are never collected.
+The catalog's search index and alias table are broadcast after a size check;
+Spark picks the plan of every join.  Items grow with the mail volume and are
+never collected.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.window import Window
 
 from tarn.functions.text import vectorize
 
@@ -36,12 +37,10 @@ def _bounded(df: DataFrame, what: str, max_rows: int = MAX_BROADCAST_ROWS) -> li
 
 
 def category_candidates(items: DataFrame, catalog: DataFrame, category_col: str = "category") -> DataFrame:
-    """Candidate pairs: every active catalog SKU of the item's category (broadcast catalog side)."""
+    """Candidate pairs: every active catalog SKU of the item's category."""
     cat = catalog.where(F.col("active")).select(F.col("category").alias("__cat"), "sku", "sku_name",
                                                 F.col("unit").alias("sku_unit"), "list_price")
-    if catalog.count() > MAX_BROADCAST_ROWS:
-        raise ValueError("catalog too large to broadcast")
-    return items.join(F.broadcast(cat), F.col(category_col) == F.col("__cat")).drop("__cat")
+    return items.join(cat, F.col(category_col) == F.col("__cat")).drop("__cat")
 
 
 def score_candidate(normalized_name: Column, unit: Column, candidate_name: Column) -> Column:
@@ -88,9 +87,9 @@ def review_queue(decisions: DataFrame, scored: DataFrame, corrections: DataFrame
     """Decisions below ``threshold`` with their top candidates and the reviewer's correction."""
     keys = list(keys)
     low = decisions.where(F.col("confidence") < threshold)
-    tops = scored.groupBy(*keys).agg(
-        F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("neg"), F.col("sku")))), 1, top)
-        .alias("__t"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), "sku"))
+    tops = scored.select(*keys, "sku", place.alias("__place")).where(F.col("__place") <= top).groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct("__place", "sku"))).alias("__t"))
     j = low.join(tops, keys, "left").join(corrections.select(*keys, F.col("sku").alias("corrected_sku")), keys, "left")
     cands = F.coalesce(F.transform("__t", lambda t: t["sku"]), F.array().cast("array<string>"))
     return j.select(*keys, F.col("candidate_sku").alias("proposed_sku"), "confidence", cands.alias("candidates"),
@@ -105,8 +104,6 @@ def sender_domain(sender: Column) -> Column:
 
 def match_accounts(mails: DataFrame, accounts: DataFrame) -> DataFrame:
     """The CRM account of each mail: by quoted customer number, else by a unique active sender domain."""
-    if accounts.count() > MAX_BROADCAST_ROWS:
-        raise ValueError("account list too large to broadcast")
     by_ext = accounts.select(F.col("external_id").alias("__ext"), F.col("account_id").alias("__a1"))
     domains = (accounts.where(F.col("active") & F.col("email_domain").isNotNull())
                .groupBy(F.lower("email_domain").alias("__dom"))
@@ -114,8 +111,8 @@ def match_accounts(mails: DataFrame, accounts: DataFrame) -> DataFrame:
                     F.min("external_id").alias("__e2"))
                .where(F.col("__n") == 1))
     m = mails.select("mail_id", F.trim("account_ref").alias("__ref"), sender_domain(F.col("sender")).alias("__d"))
-    j = (m.join(F.broadcast(by_ext), F.col("__ref") == F.col("__ext"), "left")
-         .join(F.broadcast(domains), F.col("__d") == F.col("__dom"), "left"))
+    j = (m.join(by_ext, F.col("__ref") == F.col("__ext"), "left")
+         .join(domains, F.col("__d") == F.col("__dom"), "left"))
     ext_hit = F.col("__a1").isNotNull()
     dom_hit = F.col("__a2").isNotNull()
     return j.select(

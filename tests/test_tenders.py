@@ -145,3 +145,16 @@ def test_delivery_retries_errors_and_keeps_mails_apart(spark):
     assert [(r["attempts"], r["status_code"], r["delivered"]) for r in got] == [(3, 599, False)] * 2
     assert len({r["idempotency_key"] for r in got}) == 2
     assert [r["attempts"] for r in deliver(df, lambda p, k: (507, "full"), retries=1, sleep=lambda s: None).collect()] == [2, 2]
+
+
+def test_review_queue_keeps_the_three_best(spark):
+    from tarn.operators.matching import review_queue
+
+    decisions = spark.createDataFrame([(1, 1, "b", 0.4), (1, 2, "a", 0.9), (2, 1, None, 0.0)],
+                                      "mail_id long, line_no int, candidate_sku string, confidence double")
+    scored = spark.createDataFrame([(1, 1, "d", 0.2), (1, 1, "c", 0.4), (1, 1, "b", 0.4), (1, 1, "a", 0.2), (1, 2, "a", 0.9)],
+                                   "mail_id long, line_no int, sku string, score double")
+    corrections = spark.createDataFrame([(1, 1, "b")], "mail_id long, line_no int, sku string")
+    rows = review_queue(decisions, scored, corrections).collect()
+    assert sorted((r["mail_id"], r["line_no"], r["candidates"], r["accepted"]) for r in rows) == [
+        (1, 1, ["b", "c", "a"], True), (2, 1, [], False)]
