@@ -224,8 +224,8 @@ def event_time_order(events: DataFrame, key: str = "user_id") -> DataFrame:
                          F.col("__prev_event_time").alias("prev_event_time"))
 
 
-def rekey(events: DataFrame, partitions: int = 24, partitioner=None) -> DataFrame:
-    """New message key (session id when present, else user id) and its partition.
+def rekey(events: DataFrame, partitions: int = 24, partitioner=None, keep: Sequence[str] = ()) -> DataFrame:
+    """New message key (session id when present, else user id), its partition, and the columns in ``keep``.
 
     The default partitioner is ``pmod(hash(key), n)``; ``partitioner(key, n)``
     may return any Column that depends on the key only, so one key always
@@ -233,7 +233,7 @@ def rekey(events: DataFrame, partitions: int = 24, partitioner=None) -> DataFram
     """
     new_key = F.when(F.length("session_id") > 0, F.col("session_id")).otherwise(F.col("user_id"))
     part = partitioner or (lambda k, n: F.pmod(F.hash(k), F.lit(n)))
-    return events.select("event_id", new_key.alias("new_key")).withColumn(
+    return events.select("event_id", new_key.alias("new_key"), *keep).withColumn(
         "new_partition", part(F.col("new_key"), partitions).cast("int"))
 
 

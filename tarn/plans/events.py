@@ -119,15 +119,14 @@ def rekey_topic(spark: SparkSession, root: str, partitions: int = 24) -> DataFra
     The re-keyed messages are published as key and JSON value bytes to the
     output topic (files partitioned by the new partition number).
     """
-    events = clean(spark, root)
-    keyed = stage(ops.rekey(events, partitions), "rekeyed")
-    value = F.to_json(F.struct("event_id", "user_id", "event_type", "event_time", "session_id", "channel"))
-    out = events.join(keyed, "event_id").select(
-        F.encode("new_key", "UTF-8").alias("key"), F.encode(value, "UTF-8").alias("value"),
-        F.col("new_partition").alias("partition"))
+    fields = ["user_id", "event_type", "event_time", "session_id", "channel"]
+    keyed = stage(ops.rekey(clean(spark, root), partitions, keep=fields), "rekeyed")
+    out = keyed.select(F.encode("new_key", "UTF-8").alias("key"),
+                       F.encode(F.to_json(F.struct("event_id", *fields)), "UTF-8").alias("value"),
+                       F.col("new_partition").alias("partition"))
     out.repartition(partitions, "partition").write.mode("overwrite").partitionBy("partition").parquet(
         work_path(spark, "rekeyed_topic"))
-    return keyed
+    return keyed.select("event_id", "new_key", "new_partition")
 
 
 def hourly_active_users(spark: SparkSession, root: str) -> DataFrame:
