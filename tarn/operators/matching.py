@@ -1,24 +1,27 @@
 """Catalog matching for tender lines: synonyms, candidate generation, scoring, one decision per line,
 eligibility, review routing, customer matching and quality metrics.
 
-The catalog's search index and alias table are broadcast after a size check;
-Spark picks the plan of every join.  Items grow with the mail volume and are
-never collected.
+The catalog is searched in blocks of bounded size, and the alias table is broadcast
+after a size check; Spark picks the plan of every join.  Items grow with the
+mail volume and are never collected.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from tarn.functions.text import vectorize
+from tarn.operators.common import spread
+from tarn.session import work_path
+from tarn.sources.files import stage
 
 RATIONALE = "toy matcher: lexical + hints"
 # Catalog-name hints that earn the standards bonus (matched anywhere, lower-cased).
@@ -171,81 +174,66 @@ def apply_synonyms(lines: DataFrame, catalog: DataFrame, text_col: str = "origin
 
 # ---- candidate generation -----------------------------------------------------------------------
 
-CANDIDATE_SCHEMA = StructType([
-    StructField("mail_id", LongType()), StructField("line_index", IntegerType()), StructField("rank", IntegerType()),
-    StructField("sku", StringType()), StructField("lexical_rank", IntegerType()),
-    StructField("vector_rank", IntegerType()), StructField("rrf_score", DoubleType()),
-])
-
-
-def _catalog_index(rows: list, k1: float = 1.2, b: float = 0.75):
-    import regex
-
-    skus = [r["sku"] for r in rows]
-    texts = [" ".join([r["sku_name"] or ""] + list(r["aliases"] or [])) for r in rows]
-    toks = [[t.lower() for t in regex.findall(r"[\p{L}\p{Nd}]+", x)] for x in texts]
-    lengths = np.array([len(t) for t in toks], dtype=np.float64)
-    avg = lengths.mean() if len(lengths) else 1.0
-    postings: dict[str, list[tuple[int, int]]] = {}
-    for i, ts in enumerate(toks):
-        counts: dict[str, int] = {}
-        for t in ts:
-            counts[t] = counts.get(t, 0) + 1
-        for t, c in counts.items():
-            postings.setdefault(t, []).append((i, c))
-    n = len(rows)
-    weights = {}
-    for t, plist in postings.items():
-        idf = math.log(1 + (n - len(plist) + 0.5) / (len(plist) + 0.5))
-        idx = np.array([i for i, _ in plist], dtype=np.int64)
-        tf = np.array([c for _, c in plist], dtype=np.float64)
-        norm = tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[idx] / avg))
-        weights[t] = (idx, idf * norm)
-    vecs = np.stack(list(vectorize(pd.Series(texts)))) if rows else np.zeros((0, 256), dtype=np.float32)
-    return {"skus": skus, "weights": weights, "vecs": vecs.astype(np.float64)}
-
-
-def _ranks(scores: np.ndarray, sku_order: np.ndarray, k: int, positive_only: bool) -> list[int]:
-    """Indices of the ``k`` best scores (ties by SKU), vectorized: preselect, then sort the few."""
-    cand = np.nonzero(scores > 0)[0] if positive_only else np.arange(len(scores))
-    if len(cand) > k:
-        kth = np.partition(scores[cand], len(cand) - k)[len(cand) - k]
-        cand = cand[scores[cand] >= kth]
-    order = np.lexsort((sku_order[cand], -scores[cand]))
-    return [int(i) for i in cand[order][:k]]
-
-
-def _generate(bc, k: int, depth: int, rrf_k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import regex
+#: Catalog entries that are scored at once, and queries in one score matrix.
+BLOCK_SKUS, TILE_QUERIES = 20_000, 512
+RECALL_SCHEMA = "query string, recall string, sku string, score double"
+
+
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
+
+
+def term_weights(catalog: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """(sku, text, weights): name and aliases of each entry and the BM25 weight of each of their terms."""
+    entries = catalog.select("sku", F.concat_ws(" ", "sku_name", "aliases").alias("text")).distinct()
+    entries = entries.withColumn("terms", _terms(F.col("text"))).withColumn("length", F.size("terms"))
+    n, mean = entries.agg(F.count("*"), F.avg("length")).first()
+    counted = entries.select("sku", "text", "length", F.explode_outer("terms").alias("term")).groupBy(
+        "sku", "text", "length", "term").agg(F.count("*").alias("tf"))
+    documents = counted.where("term is not null").groupBy("term").agg(F.count("*").alias("df"))
+    idf = F.log(1 + (F.lit(n) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    norm = F.col("tf") * (k1 + 1) / (F.col("tf") + k1 * (1 - b + b * F.col("length") / F.lit(mean or 1.0)))
+    weight = F.when(F.col("df").isNotNull(), F.struct("term", (idf * norm).alias("weight")))
+    return counted.join(documents, "term", "left").groupBy("sku", "text").agg(F.collect_list(weight).alias("weights"))
 
-        idx = bc.value
-        skus = idx["skus"]
-        n = len(skus)
-        sku_order = np.argsort(np.argsort(np.array(skus, dtype=object), kind="stable"), kind="stable")
+
+def _catalog_blocks(entries: Iterator) -> Iterator[tuple]:
+    """(skus, places and weights of each term, vectors) of up to BLOCK_SKUS ``entries`` at a time."""
+    while block := sorted(islice(entries, BLOCK_SKUS), key=lambda entry: entry["sku"] or ""):
+        places: dict[str, list] = {}
+        for i, entry in enumerate(block):
+            for term, weight in entry["weights"]:
+                places.setdefault(term, []).append((i, weight))
+        weights = {t: (np.array([i for i, _ in x]), np.array([w for _, w in x])) for t, x in places.items()}
+        vectors = np.stack(list(vectorize(pd.Series([entry["text"] for entry in block]))))
+        yield np.array([entry["sku"] for entry in block], object), weights, vectors.astype(np.float64)
+
+
+def _best(scores: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` greatest positive scores, the first of equal ones."""
+    found = np.flatnonzero(scores > 0)
+    if len(found) > k:
+        found = found[scores[found] >= np.partition(scores[found], -k)[-k]]
+    return found[np.argsort(-scores[found], kind="stable")][:k]
+
+
+def _recall(bc, depth: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        skus, weights, vectors = bc.value
         for pdf in batches:
-            out = []
-            queries = pdf["__query"].fillna("")
-            qv = np.stack(list(vectorize(queries))).astype(np.float64) if len(pdf) else np.zeros((0, 256))
-            vscores = qv @ idx["vecs"].T if n else np.zeros((len(pdf), 0))
-            for row, (mail, line, q) in enumerate(zip(pdf["mail_id"], pdf["line_index"], queries)):
-                lex = np.zeros(n)
-                for t in {t.lower() for t in regex.findall(r"[\p{L}\p{Nd}]+", q)}:
-                    hit = idx["weights"].get(t)
-                    if hit is not None:
-                        lex[hit[0]] += hit[1]
-                lex_top = _ranks(lex, sku_order, depth, positive_only=True)
-                vec_top = _ranks(vscores[row], sku_order, depth, positive_only=True)
-                fused: dict[int, list] = {}
-                for r, i in enumerate(lex_top, 1):
-                    fused.setdefault(i, [None, None])[0] = r
-                for r, i in enumerate(vec_top, 1):
-                    fused.setdefault(i, [None, None])[1] = r
-                scored = [(sum(1.0 / (rrf_k + x) for x in rr if x is not None), i, rr) for i, rr in fused.items()]
-                scored.sort(key=lambda s: (-s[0], skus[s[1]]))
-                for rank, (sc, i, rr) in enumerate(scored[:k], 1):
-                    out.append((mail, line, rank, skus[i], rr[0], rr[1], sc))
-            yield pd.DataFrame(out, columns=[f.name for f in CANDIDATE_SCHEMA.fields])
+            for first in range(0, len(pdf), TILE_QUERIES):
+                part = pdf.iloc[first:first + TILE_QUERIES]
+                lexical = np.zeros((len(part), len(skus)))
+                for row, terms in enumerate(part["terms"]):
+                    for places, weight in (weights[t] for t in terms if t in weights):
+                        lexical[row, places] += weight
+                # rounded, so that equal vectors tie wherever they stand in the matrix
+                cosine = np.round(np.stack(list(vectorize(part["query"]))).astype(np.float64) @ vectors.T, 9)
+                for name, scores in (("lexical", lexical), ("vector", cosine)):
+                    best = [_best(row, depth) for row in scores]
+                    row, place = np.repeat(np.arange(len(best)), [len(x) for x in best]), np.concatenate(best)
+                    yield pd.DataFrame({"query": part["query"].to_numpy()[row], "recall": name, "sku": skus[place],
+                                        "score": scores[row, place]})
 
     return run
 
@@ -254,17 +242,32 @@ def generate_candidates(items: DataFrame, catalog: DataFrame, k: int = 10, depth
                         rrf_k: int = 60) -> DataFrame:
     """Top-``k`` active catalog entries per item, fusing BM25 and hashed-vector recall by reciprocal rank.
 
-    The query is ``normalized_name``, or ``raw_mention`` when that is empty.
-    The catalog (bounded: checked against ``MAX_BROADCAST_ROWS``) is indexed
-    once on the driver — token postings for BM25 and a vector matrix — and
-    broadcast; each item partition scores its items against it in numpy, so
-    no item x SKU pairs are formed as rows.
+    The query is ``normalized_name``, or ``raw_mention`` when that is empty;
+    each distinct query is searched once.  The catalog may have any size: it
+    passes through the driver in blocks of ``BLOCK_SKUS`` entries, each block
+    is broadcast and leaves at most ``depth`` entries per query and recall
+    method, and the final ranks are taken over all blocks.
     """
-    rows = _bounded(catalog.where(F.col("active")).select("sku", "sku_name", "aliases"), "catalog")
-    bc = items.sparkSession.sparkContext.broadcast(_catalog_index(rows))
-    q = F.when(F.length(F.trim("normalized_name")) > 0, F.col("normalized_name")).otherwise(F.col("raw_mention"))
-    src = items.select(F.col("mail_id").cast("long"), F.col("line_index").cast("int"), q.alias("__query"))
-    return src.mapInPandas(_generate(bc, k, depth, rrf_k), CANDIDATE_SCHEMA)
+    spark = items.sparkSession
+    query = F.when(F.length(F.trim("normalized_name")) > 0, F.col("normalized_name")).otherwise(F.col("raw_mention"))
+    lines = stage(items.select(F.col("mail_id").cast("long"), F.col("line_index").cast("int"), query.alias("query")), "lines")
+    queries = stage(lines.select("query").where("query is not null").distinct().withColumn(
+        "terms", F.array_sort(F.array_distinct(_terms(F.col("query"))))), "queries")
+    path = work_path(spark, "recall")
+    spark.createDataFrame([], RECALL_SCHEMA).write.parquet(path)
+    for block in _catalog_blocks(term_weights(catalog.where("active")).toLocalIterator()):
+        bc = spark.sparkContext.broadcast(block)
+        spread(queries).mapInPandas(_recall(bc, depth), RECALL_SCHEMA).write.mode("append").parquet(path)
+        bc.unpersist()
+    place = F.row_number().over(Window.partitionBy("query", "recall").orderBy(F.desc("score"), "sku"))
+    found = spark.read.schema(RECALL_SCHEMA).parquet(path).withColumn("place", place).where(F.col("place") <= depth)
+    fused = found.groupBy("query", "sku").agg(
+        F.min(F.when(F.col("recall") == "lexical", F.col("place"))).alias("lexical_rank"),
+        F.min(F.when(F.col("recall") == "vector", F.col("place"))).alias("vector_rank"),
+        F.sum(1 / (rrf_k + F.col("place"))).alias("rrf_score"))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("rrf_score"), "sku"))
+    best = fused.withColumn("rank", rank).where(F.col("rank") <= k)
+    return lines.join(best, "query").select("mail_id", "line_index", "rank", "sku", "lexical_rank", "vector_rank", "rrf_score")
 
 
 # ---- metrics -------------------------------------------------------------------------------------

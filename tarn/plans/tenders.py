@@ -15,6 +15,7 @@ from tarn.operators import documents as docs
 from tarn.operators import matching as mt
 from tarn.operators import payloads as pl
 from tarn.operators.governance import redact_pii
+from tarn.sources.files import stage
 from tarn.sources.tables import load
 
 KEYS = ["mail_id", "line_no"]
@@ -160,7 +161,7 @@ def deliver_payloads(spark: SparkSession, root: str, transport=None) -> DataFram
 def tender_mails_to_quotes(spark: SparkSession, root: str, provider: str = "generic") -> DataFrame:
     """End to end: parse, extract, generate and score candidates, decide, match the account, build payloads."""
     cat = load(spark, root, "catalog_skus")
-    items = extract_tender_items(spark, root).withColumnRenamed("line_index", "line_no")
+    items = stage(extract_tender_items(spark, root), "tender_items").withColumnRenamed("line_index", "line_no")
     cands = mt.generate_candidates(items.withColumnRenamed("line_no", "line_index"), cat, 10)
     names = cat.select("sku", "sku_name", F.col("unit").alias("sku_unit"), "list_price")
     pairs = (cands.withColumnRenamed("line_index", "line_no").join(F.broadcast(names), "sku")

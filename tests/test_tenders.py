@@ -158,3 +158,35 @@ def test_review_queue_keeps_the_three_best(spark):
     rows = review_queue(decisions, scored, corrections).collect()
     assert sorted((r["mail_id"], r["line_no"], r["candidates"], r["accepted"]) for r in rows) == [
         (1, 1, ["b", "c", "a"], True), (2, 1, [], False)]
+
+
+def test_candidates_do_not_depend_on_the_block_size(spark, monkeypatch):
+    from tarn.operators import matching
+
+    # made-up catalog and lines for the test
+    catalog = spark.createDataFrame(
+        [("s1", "steel beam", ["girder"], True), ("s2", "steel pipe", None, True), ("s3", "copper pipe", ["tube"], True),
+         ("s4", "steel beam", ["girder"], True), ("s5", "steel girder", [], False), ("s6", None, None, True)],
+        "sku string, sku_name string, aliases array<string>, active boolean")
+    items = spark.createDataFrame([(1, 0, "Steel girder", ""), (1, 1, "", "copper TUBE"), (2, 0, "Steel girder", None), (3, 0, None, None), (4, 0, "?", "")],
+                                  "mail_id long, line_index int, normalized_name string, raw_mention string")
+    whole = sorted(map(tuple, matching.generate_candidates(items, catalog).collect()))
+    first = {(r[0], r[1]): r[3] for r in whole if r[2] == 1}
+    assert first == {(1, 0): "s1", (1, 1): "s3", (2, 0): "s1"}
+    assert [r[3] for r in whole if r[:2] == (1, 0)] == ["s1", "s4", "s2"]
+    monkeypatch.setattr(matching, "BLOCK_SKUS", 2)
+    assert sorted(map(tuple, matching.generate_candidates(items, catalog).collect())) == whole
+
+
+def test_quotes_hold_the_labeled_products(spark):
+    """The catalog lists many products under several SKUs, so a quote is right with any SKU of the product."""
+    from pyspark.sql import functions as F
+
+    root = data_root("sf0.01")
+    names = spark.read.parquet(f"{root}/catalog_skus.parquet").select("sku", "sku_name")
+    labels = spark.read.parquet(f"{root}/tender_mails.parquet").select("mail_id", F.explode("labeled_lines").alias("l")).select(
+        "mail_id", "l.sku").join(names, "sku").select("mail_id", "sku_name").distinct()
+    quoted = tenders.tender_mails_to_quotes(spark, root).select(
+        "mail_id", F.explode(F.regexp_extract_all("payload", F.lit("SKU-[0-9]+"), F.lit(0))).alias("sku"))
+    right = labels.join(quoted.join(names, "sku").select("mail_id", "sku_name").distinct(), ["mail_id", "sku_name"]).count()
+    assert right >= 0.8 * labels.count(), (right, labels.count())
