@@ -80,36 +80,45 @@ def ignored_privacy_tags(models: DataFrame) -> DataFrame:
             .select("model_name", F.col("f.name").alias("column_name")))
 
 
+def retention_tags(models: DataFrame) -> DataFrame:
+    """The retention of each model as a tag of its table."""
+    return retention_policy(models).select("model_name", F.lit(None).cast("string").alias("column_name"),
+                                           F.lit("retention").alias("tag"), F.col("retention").alias("tag_value"))
+
+
 def model_tags(models: DataFrame) -> DataFrame:
     """Every tag a model carries after tagging: retention for all, privacy tags that are set."""
-    ret = retention_policy(models).select("model_name", F.lit(None).cast("string").alias("column_name"),
-                                          F.lit("retention").alias("tag"), F.col("retention").alias("tag_value"))
-    priv = privacy_tags(models).where(F.col("tag_value").isNotNull())
-    return ret.unionByName(priv)
+    return retention_tags(models).unionByName(privacy_tags(models).where(F.col("tag_value").isNotNull()))
 
 
 def apply_tags(spark: SparkSession, table: str, tags: list[dict]) -> None:
-    """Set tags on a catalog table: table tags as properties, column tags as column comments/metadata.
+    """Set tags on a catalog table as properties: ``tag`` for the table, ``tag.column`` for a column.
 
     ``tags`` holds dicts with ``column_name`` (None for the table), ``tag``,
     ``tag_value`` (None unsets).  Setting a property to the value it already
     has changes nothing, so the hook is idempotent.
     """
-    props = {t["tag"]: t["tag_value"] for t in tags if t["column_name"] is None and t["tag_value"] is not None}
-    unset = [t["tag"] for t in tags if t["column_name"] is None and t["tag_value"] is None]
-    if props:
-        kv = ", ".join(f"'{k}' = '{_q(v)}'" for k, v in sorted(props.items()))
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({kv})")
+    values = {t["tag"] if t["column_name"] is None else f"{t['tag']}.{t['column_name']}": t["tag_value"] for t in tags}
+    kept = ", ".join(f"'{_q(k)}' = '{_q(v)}'" for k, v in sorted(values.items()) if v is not None)
+    unset = ", ".join(f"'{_q(k)}'" for k, v in sorted(values.items()) if v is None)
+    if kept:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({kept})")
     if unset:
-        spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ({', '.join(repr(u) for u in unset)})")
-    for t in tags:
-        if t["column_name"] is None:
-            continue
-        key = f"{t['tag']}.{t['column_name']}"
-        if t["tag_value"] is None:
-            spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ('{key}')")
-        else:
-            spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{key}' = '{_q(t['tag_value'])}')")
+        spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ({unset})")
+
+
+def tag_tables(spark: SparkSession, tags: DataFrame, database: str) -> None:
+    """Apply ``tags`` (model_name, column_name, tag, tag_value) to the models' tables in ``database``.
+
+    Models without a table there are passed over.  Tags are metadata of the
+    catalog's tables, so they are few enough for the driver.
+    """
+    present = {r["tableName"] for r in spark.sql(f"SHOW TABLES IN `{database}`").collect() if not r["isTemporary"]}
+    by_table: dict[str, list[dict]] = {}
+    for r in tags.where(F.lower("model_name").isin(list(present))).collect():
+        by_table.setdefault(r["model_name"].lower(), []).append(r.asDict())
+    for name, own in by_table.items():
+        apply_tags(spark, f"`{database}`.`{name}`", own)
 
 
 def with_column_tags(df: DataFrame, tags: list[dict]) -> DataFrame:
