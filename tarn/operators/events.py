@@ -126,11 +126,15 @@ def order_amount(value: Column) -> Column:
     return F.try_variant_get(value, "$.properties.amount", "string").try_cast("decimal(18,2)")
 
 
+def placed_amount() -> Column:
+    """Amount of an OrderPlaced event that carries its ``value``; NULL for other events."""
+    return F.when(F.col("event_type") == "OrderPlaced", order_amount(F.col("value")))
+
+
 def tumbling_counts(events: DataFrame, size: str = "10 seconds") -> DataFrame:
-    """Per user and fixed window: events and summed OrderPlaced amounts (events carry ``value``)."""
-    amt = F.when(F.col("event_type") == "OrderPlaced", order_amount(F.col("value")))
+    """Per user and fixed window: events and summed amounts (events carry ``amount``)."""
     g = events.groupBy("user_id", F.window("event_time", size).alias("w")).agg(
-        F.count(F.lit(1)).alias("events"), F.sum(amt).cast("decimal(18,2)").alias("order_amount"))
+        F.count(F.lit(1)).alias("events"), F.sum("amount").cast("decimal(18,2)").alias("order_amount"))
     return g.select("user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "events", "order_amount")
 

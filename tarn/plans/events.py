@@ -17,6 +17,7 @@ from tarn.sources.tables import load
 from tarn.sources.topics import read_topic_stream
 from tarn.streaming.events import read_clean, run_clean_events
 from tarn.streaming.sinks import land_new, run_available
+from tarn.streaming.stateful import keyed_totals_sink, read_totals, read_windows, window_totals_sink
 
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
@@ -61,9 +62,23 @@ def dedupe_retry_events(spark: SparkSession, root: str) -> DataFrame:
                                      "event_type", "event_time", "broker_ts")
 
 
+def _run_stream(spark: SparkSession, events: DataFrame, sink) -> None:
+    """Land clean events as a table, and stream that through ``sink`` until its end."""
+    path = work_path(spark, "landed_events")
+    events.write.parquet(path)
+    stream = spark.readStream.schema(events.schema).parquet(path)
+    run_available(stream, work_path(spark, "landed_events_checkpoint"), sink=sink)
+
+
 def tumbling_window_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per user and 10-second event-time window: events and order amount."""
-    return ops.tumbling_counts(clean(spark, root, keep_value=True), "10 seconds")
+    """Per user and 10-second event-time window: events and order amount.
+
+    The clean events are streamed; each micro-batch adds to its windows, late events too.
+    """
+    events = clean(spark, root, keep_value=True).select("user_id", "event_time", ops.placed_amount().alias("amount"))
+    state = work_path(spark, "window_totals")
+    _run_stream(spark, events, window_totals_sink(state, "10 seconds"))
+    return read_windows(spark, state, delay=None)
 
 
 def sliding_window_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -98,8 +113,10 @@ def flatten_event_properties(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keyed_running_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Per event type: events, distinct users, first and last event time."""
-    return ops.keyed_totals(clean(spark, root), "event_type")
+    """Per event type: events, distinct users, first and last event time, updated by every micro-batch."""
+    state = work_path(spark, "keyed_totals")
+    _run_stream(spark, clean(spark, root).select("event_type", "user_id", "event_time"), keyed_totals_sink(state))
+    return read_totals(spark, state)
 
 
 def running_count_per_event(spark: SparkSession, root: str) -> DataFrame:

@@ -9,8 +9,10 @@
   out-of-orderness watermark, emitted once closed (append mode).
 * ``keyed_totals_updates``: unwindowed totals per key in update mode.
 * ``count_windows_stream``: per-user blocks of n events in event-time order.
-* ``keyed_totals_sink``: exact running totals with distinct users, kept in
-  bucketed state tables and merged per micro-batch.
+* ``keyed_totals_sink``: exact running totals with distinct users, added to by
+  every micro-batch.
+* ``window_totals_sink``: tumbling windows with order amounts that late events
+  still reach.
 
 Each takes a streaming DataFrame of decoded events and returns a streaming
 DataFrame; ``tarn.streaming.sinks.run_available`` writes it exactly once.
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from tarn.operators.events import tumbling_counts
 from tarn.sources.files import path_exists, stage
 
 RUNNING_SCHEMA = StructType([StructField("event_id", StringType()), StructField("user_id", StringType()),
@@ -141,6 +144,32 @@ def read_totals(spark: SparkSession, state_dir: str, key: str = "event_type") ->
         F.min("first_event_time").alias("first_event_time"), F.max("last_event_time").alias("last_event_time"))
 
 
+def window_totals_sink(state_dir: str, size: str = "10 seconds"):
+    """``foreachBatch`` body that adds each batch's share of the tumbling windows; ``read_windows`` adds them up.
+
+    An event behind the watermark still counts in its window.  A replayed batch writes its own folders again.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        tumbling_counts(batch, size).write.mode("overwrite").parquet(f"{state_dir}/windows/batch={batch_id}")
+        batch.agg(F.max("event_time").alias("latest")).write.mode("overwrite").parquet(f"{state_dir}/clock/batch={batch_id}")
+
+    return sink
+
+
+def read_windows(spark: SparkSession, state_dir: str, delay: str | None = "5 seconds") -> DataFrame:
+    """Per user and window: events and order amount, for windows that ended ``delay`` before the latest event.
+
+    Without ``delay`` the input has ended, and every window is returned.
+    """
+    parts = spark.read.parquet(f"{state_dir}/windows")
+    if delay is not None:
+        clock = spark.read.parquet(f"{state_dir}/clock")
+        mark = clock.agg(F.unix_micros(F.max("latest") - F.expr(f"INTERVAL {delay}"))).first()[0]
+        parts = parts.where(F.col("window_end") <= F.timestamp_micros(F.lit(mark).cast("long")))
+    return parts.groupBy("user_id", "window_start", "window_end").agg(
+        F.sum("events").alias("events"), F.sum("order_amount").cast("decimal(18,2)").alias("order_amount"))
+
+
 COUNT_WINDOW_SCHEMA = StructType([
     StructField("user_id", StringType()), StructField("window_index", LongType()),
     StructField("first_event_time", TimestampType()), StructField("last_event_time", TimestampType()),

@@ -2,7 +2,9 @@
 import pytest
 from conftest import data_root
 
+from tarn.operators.reconcile import reconcile
 from tarn.plans import accounts, cdc, checks, events, lake, migration, models, sales, tenders
+from tarn.sources.tables import load
 
 
 def _plan(df) -> str:
@@ -36,6 +38,10 @@ def test_literal_filters_reach_the_scan(spark):
     assert "GreaterThanOrEqual(o_orderdate," in year and "LessThan(o_orderdate," in year
 
 
-def test_count_scans_read_no_columns(spark):
-    plan = _plan(migration.orders_migration_summary(spark, data_root("sf0.001")))
-    assert "ReadSchema: struct<>" in plan
+def test_reconciliation_reads_only_compared_columns(spark):
+    root = data_root("sf0.001")
+    old, new = load(spark, root, "legacy_orders"), load(spark, root, "migrated_orders")
+    plan = _plan(reconcile(old, new, ["order_id"], ["region"]))
+    assert "ReadSchema: struct<order_id:bigint,region:string>" in plan
+    assert "ReadSchema: struct<ORDER_ID:bigint,REGION:string>" in plan
+    assert "ReadSchema: struct<>" in _plan(old.groupBy().count())

@@ -75,10 +75,32 @@ def test_keyed_totals_sink(spark, tmp_path):
     got = {r["event_type"]: (r["events"], r["users"], norm(r["first_event_time"]), norm(r["last_event_time"]))
            for r in stateful.read_totals(spark, state).collect()}
     want = {r["event_type"]: (r["events"], r["users"], norm(r["first_event_time"]), norm(r["last_event_time"]))
-            for r in events.keyed_running_totals(spark, root).collect()}
+            for r in ops.keyed_totals(clean).collect()}
     assert got == want
 
 
+def test_late_events_reach_their_window(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    # made-up events: the second batch brings one for a window that the watermark has closed
+    batches = [[("u", 1, "1.50"), ("u", 12, None), ("u", 16, "2.00")], [("u", 2, "0.25"), ("u", 31, None)]]
+    sink, state = stateful.window_totals_sink(str(tmp_path)), str(tmp_path)
+
+    def windows(delay):
+        rows = stateful.read_windows(spark, state, delay).select(F.unix_seconds("window_start"), "events", "order_amount").collect()
+        return sorted((a, n, None if x is None else float(x)) for a, n, x in rows)
+
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "user_id string, s long, a string").select(
+            "user_id", F.timestamp_seconds("s").alias("event_time"), F.col("a").cast("decimal(18,2)").alias("amount"))
+        sink(df, i)
+        if i == 0:
+            assert windows("5 seconds") == [(0, 1, 1.5)]
+    sink(df, 1)
+    assert windows("5 seconds") == [(0, 2, 1.75), (10, 2, 2.0)]
+    assert windows(None) == [(0, 2, 1.75), (10, 2, 2.0), (30, 1, None)]
+
+
 def test_keyed_totals_sink_replay_is_idempotent(spark, tmp_path):
     from pyspark.sql import functions as F
 
