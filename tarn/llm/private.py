@@ -12,33 +12,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarn.llm.names import find_names, listed, name_case, others
 from tarn.llm.store import prepare
 from tarn.llm.words import slices
 
 EMAIL = re.compile(r"(?<![\w.+-])[\w+-][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: Runs that may be a number of one of the kinds below.
-DIGITS = re.compile(r"(?<![\w.])[+(]?[0-9][0-9 ().-]{5,}[0-9](?!\w)", re.ASCII)
+DIGITS = re.compile(r"(?<![\w.])[+(]?[0-9][0-9 ()/.-]{5,}[0-9](?!\w)", re.ASCII)
 NUMBERS = (
     ("ip", re.compile(r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)", re.ASCII)),
     ("ssn", re.compile(r"\d{3}-\d{2}-\d{4}(?![\d-])", re.ASCII)),
     ("card", re.compile(r"(?:\d{4}[ -]?){3}\d{1,7}(?!\d)", re.ASCII)),
     ("phone", re.compile(r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d)[\d .-]{5,14}\d|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)", re.ASCII)),
+    # national numbers: pairs after 0x, an area code with a leading 0, Spanish groups, and Russian ones after 8
+    ("phone", re.compile(
+        r"(?:0[1-9]([ .-]?)\d\d(?:\1\d\d){3}|01[5-7]\d{8,9}|\(?0[1-9]\d{1,4}\)?(?: ?[/-] ?| )(?:\d{5,9}|\d{3,4}[ -]\d{3,5}|\d{2,4}(?:[ -]\d{2,4}){2,3})"
+        r"|[6-9]\d\d([ .-])\d\d\2\d\d\2\d\d|9\d([ .-])\d{3}\3\d\d\3\d\d|8[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]\d\d[ -]\d\d)(?!\d)", re.ASCII)),
 )
+#: What announces a phone number, and a number of any layout after it.
+PHONE_CUE = re.compile(r"\b(?:tel|phone|telephone|telefon|téléphone|teléfono|fax|mobile?|móvil|portable|cell|handy|whatsapp|call(?: me| us)?(?: at| on)?|тел|телефон)\b[.:]{0,2} ?(?:(?:number|nr|no|is|ist|est|es)\b[.:]? ?)?$", re.IGNORECASE)
+CALLED = re.compile(r"\(?\d(?:[ ()/.-]{0,3}\d){6,12}(?!\d)", re.ASCII)
 #: A number that is of no kind, with what opens it.
 SKIP = re.compile(r"[+(]*[0-9]*", re.ASCII)
 IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b", re.ASCII)
-#: Given names by script and gender; a name is replaced by another of its list.
-GIVEN_NAMES = {
-    "latin female": "Anna Maria Julia Laura Sophie Emma Claire Elena Lucia Carmen Ingrid Sabine Helen Alice Margaret Susan Camille Isabel Katharina Charlotte".split(),
-    "latin male": "Peter Thomas Michael Daniel David James Robert William Hans Stefan Pierre Antoine Carlos Miguel Javier Andreas Richard George Matthias Laurent".split(),
-    "cyrillic female": "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана Екатерина Юлия".split(),
-    "cyrillic male": "Иван Алексей Дмитрий Сергей Андрей Михаил Николай Павел Владимир Александр".split(),
-}
-_LIST_OF = {name: names for names in GIVEN_NAMES.values() for name in names}
-TITLES = "Mr Mrs Ms Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
-NAME = re.compile(rf"\b(?:(?:{'|'.join(TITLES)})\.? (?:(?P<given>{'|'.join(_LIST_OF)}) )?|(?P<first>{'|'.join(_LIST_OF)}) )(?P<family>[A-ZÀ-ÖØ-ÞА-Я][a-zß-öø-ÿа-я]+)\b")
 #: Endings of family names that tell the gender.
-ENDINGS = re.compile(r"(?:ова|ева|ина|ская|ов|ев|ин|ский)$")
+ENDINGS = re.compile(r"(?:овна|евна|ович|евич|ова|ева|ина|ская|ов|ев|ин|ский)$")
 
 #: Characters that stand in for each other, so that a surrogate can be read and spoken like the original.
 CLASSES = ("0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ", "àáâäèéêëìíîïòóôöùúûü", "ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ")
@@ -84,8 +82,13 @@ def _respell(text: str, key: bytes) -> str:
 
 
 def _given(name: str, key: bytes) -> str:
-    names = _LIST_OF[name]
-    return names[derange(names.index(name), len(names), key)]
+    if listed(name):
+        lists = [(part, others(part)) for part in name.split("-")]
+        return "-".join(names[derange(names.index(part), len(names), key)] for part, names in lists)
+    new = _respell(name, key)
+    while listed(new):
+        new = _respell(new, key)
+    return new
 
 
 def _family(name: str, key: bytes) -> str:
@@ -105,7 +108,8 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         x = derange(int.from_bytes(bytes(map(int, value.split("."))), "big"), 1 << 32, own)
         return ".".join(map(str, x.to_bytes(4, "big")))
     if kind in ("given", "family"):
-        return (_given if kind == "given" else _family)(value, own)
+        new = (_given if kind == "given" else _family)(name_case(value), own)
+        return new.upper() if value.isupper() else new
     head = value[:2] if kind == "iban" else ""
     plain = [c for c in value[len(head):] if c.isalnum()]
     new = iter(_respell("".join(plain), own))
@@ -119,14 +123,15 @@ def find_private(text: str) -> list[tuple[int, int, str]]:
         at = run.start()
         while at < run.end():
             hit = next(((m.end(), kind) for kind, pattern in NUMBERS if (m := pattern.match(text, at, run.end()))), None)
+            if not hit and at == run.start() and PHONE_CUE.search(text, max(0, at - 30), at) and (m := CALLED.match(text, at, run.end())):
+                hit = m.end(), "phone"
             if hit:
                 found.append((at, *hit))
             at = hit[0] if hit else SKIP.match(text, at).end()
-            while at < run.end() and text[at] in " .-)":
+            while at < run.end() and text[at] in " .-)/":
                 at += 1
     found += [(m.start(), m.end(), "iban") for m in IBAN.finditer(text)]
-    for m in NAME.finditer(text):
-        found += [(*m.span(g), "given") for g in ("given", "first") if m[g]] + [(*m.span("family"), "family")]
+    found += find_names(text)
     out: list[tuple[int, int, str]] = []
     for start, end, kind in sorted(found, key=lambda x: (x[0], -x[1])):
         if not out or start >= out[-1][1]:

@@ -51,3 +51,28 @@ def test_numbers_are_deranged():
         assert all(derange(x, size, b"k" * 32) != x for x in range(size))
     assert surrogate("ip", "1.2.3.4", b"a" * 32) != surrogate("ip", "1.2.3.4", b"b" * 32)
     assert find_private("a 1.2.3.4. b") == [(2, 9, "ip")]
+
+
+def test_names_are_found_by_form_and_context():
+    # made-up persons
+    for text, names in {
+        "John Smith left.": "John Smith", "Mr John Smith is here.": "John Smith", "My friend Kofi Boateng waits.": "Kofi Boateng", "Then Ngugi Thiong said no.": "Ngugi Thiong",
+        "Jean-Pierre DUPONT est là.": "Jean-Pierre DUPONT", "Вчера Анна Сергеевна Иванова ушла.": "Анна Сергеевна Иванова", "We met John F. Kennedy.": "John Kennedy",
+        "Gestern rief Anna Müller an. Später ging Müller mit Anna und Müllers Hund.": "Anna Müller Müller Anna Müller", "Smith came. Later Will Smith left.": "Smith Will Smith",
+        "The General Public License of New York. Der Hund und Die Katze. Peter Street. The The The.": "", "Tom Brown saw it. Brown bears are brown.": "Tom Brown",
+    }.items():
+        assert [text[a:b] for a, b, kind in find_private(text) if kind in ("given", "family")] == names.split(), text
+
+
+def test_names_keep_their_surrogates_apart():
+    names = [a + b + c for a in "BDKLMNPRST" for b in "aeiou" for c in ("na", "ra", "le", "n", "x")] + ["Anna", "Maria", "John", "Lena", "Nina"]
+    assert len({surrogate("given", n, b"k" * 32) for n in names}) == len(set(names))
+    assert surrogate("family", "DUPONT", b"k" * 32) == surrogate("family", "Dupont", b"k" * 32).upper()
+
+
+def test_national_phone_numbers():
+    # made-up numbers
+    for number in ("06 12 34 56 78", "06.12.34.56.78", "030 1234567", "(030) 123 45 67", "0171/1234567", "612 34 56 78", "91 123 45 67", "020 7946 0958", "8 (912) 345-67-89"):
+        assert find_private(f"a {number}, b") == [(2, 2 + len(number), "phone")], number
+    assert find_private("Tel. 612 345 678") == [(5, 16, "phone")]
+    assert find_private("612 345 678 people on 01.02.2024 15:30, 12/05/2024 or 2024-01-02") == []
