@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.llm.store import pack, partitions, prepare, unpack
+from tarn.llm.store import checkpoint, pack, partitions, prepare, unpack
 from tarn.llm.words import hash_runs, hashed
 
 #: Suffixes that one task holds, and text bytes that one task cuts.
@@ -97,13 +97,27 @@ def _later(paths: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return order[ids[order] > least]
 
 
-def _bucket(ids, count: int):
+def _bucket(rows, count: int):
     """The same for a numpy array and a Spark column."""
-    return (ids ^ (ids >> 17)) % count if isinstance(ids, np.ndarray) else F.pmod(ids.bitwiseXOR(F.shiftright(ids, 17)), F.lit(count))
+    return (rows ^ (rows >> 17)) % count if isinstance(rows, np.ndarray) else F.pmod(rows.bitwiseXOR(F.shiftright(rows, 17)), F.lit(count))
+
+
+def numbered(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """id, row, text: the id orders the documents, and ``row`` is a number that no two rows share.
+
+    Unique ids serve as row numbers themselves; otherwise the numbers are stored with the texts, so that
+    every later pass sees the same ones.
+    """
+    ids = F.col(doc_id).cast("long")
+    n, distinct = docs.select(ids.alias("id")).agg(F.count(F.lit(1)), F.count_distinct("id")).first()
+    ids = F.coalesce(ids, F.lit(NO_ID)).alias("id")
+    if n == distinct:
+        return prepare(docs.select(ids, ids.alias("row"), F.col(text).alias("text")))
+    return checkpoint(prepare(docs.select(ids, F.col(text).alias("text"))).select("id", F.monotonically_increasing_id().alias("row"), "text"))
 
 
 def repeated_places(texts: DataFrame, length: int, groups: Groups, buckets: int) -> DataFrame:
-    """Where in which document (id) a passage of ``length`` words starts that also starts in one with a smaller id.
+    """Where in which document (row) a passage of ``length`` words starts that also starts in one with a smaller id.
 
     A slice of documents first decides among its own suffixes and sends on only the first of equal ones,
     so that a passage in very many documents reaches its group once per slice.
@@ -114,7 +128,7 @@ def repeated_places(texts: DataFrame, length: int, groups: Groups, buckets: int)
             if not len(at):
                 continue
             text = np.searchsorted(part.bounds, at, "right") - 1
-            ids, places = part.rows["id"].to_numpy()[text], (at - part.bounds[text]).astype(np.uint32)
+            ids, rows, places = part.rows["id"].to_numpy()[text], part.rows["row"].to_numpy()[text], (at - part.bounds[text]).astype(np.uint32)
             decided = np.zeros(len(at), bool)
             decided[_later(paths, ids)] = True
             group = groups.of(part.words, at, paths).astype(np.uint16 if groups.count < 1 << 16 else np.int64)
@@ -124,34 +138,36 @@ def repeated_places(texts: DataFrame, length: int, groups: Groups, buckets: int)
                 cuts = np.flatnonzero(np.diff(group[chosen].astype(np.int64), prepend=-1))
                 for i, some in zip(group[chosen[cuts]].tolist(), np.split(chosen, cuts[1:])):
                     if len(some):
-                        row = [i, None if done else pack(paths[some]), pack(ids[some]), pack(places[some])]
-                        yield pa.RecordBatch.from_arrays([pa.array([row[0]], pa.int32()), *(pa.array([x], pa.binary()) for x in row[1:])], names=["group", "paths", "ids", "places"])
+                        # as a distance from the id a row number takes no room where ids are unique
+                        row = [i, None if done else pack(paths[some]), pack(ids[some]), pack(rows[some] - ids[some]), pack(places[some])]
+                        yield pa.RecordBatch.from_arrays([pa.array([row[0]], pa.int32()), *(pa.array([x], pa.binary()) for x in row[1:])], names=["group", "paths", "ids", "rows", "places"])
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple[bytes, bytes, bytes]]] = {}
+        held: dict[int, list[tuple[bytes, bytes, bytes, bytes]]] = {}
         for batch in batches:
-            for group, paths, ids, places in zip(*(c.to_pylist() for c in batch.columns)):
+            for group, paths, ids, rows, places in zip(*(c.to_pylist() for c in batch.columns)):
                 if paths is None:
-                    yield from deal(unpack(ids, np.int64), unpack(places, np.uint32))
+                    yield from deal(unpack(ids, np.int64) + unpack(rows, np.int64), unpack(places, np.uint32))
                 else:
-                    held.setdefault(group, []).append((paths, ids, places))
+                    held.setdefault(group, []).append((paths, ids, rows, places))
         while held:
             parts = held.popitem()[1]
             ids = np.concatenate([unpack(x[1], np.int64) for x in parts])
             later = np.sort(_later(np.concatenate([unpack(x[0], np.uint64) for x in parts]), ids))
-            yield from deal(ids[later], np.concatenate([unpack(x[2], np.uint32) for x in parts])[later])
+            rows = ids[later] + np.concatenate([unpack(x[2], np.int64) for x in parts])[later]
+            yield from deal(rows, np.concatenate([unpack(x[3], np.uint32) for x in parts])[later])
 
-    def deal(ids: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
-        bucket = _bucket(ids, buckets)
+    def deal(rows: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
+        bucket = _bucket(rows, buckets)
         order = np.argsort(bucket, kind="stable")
         cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
         if len(cuts):
             some = np.split(order, cuts[1:])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[order[cuts]].astype(np.int64)), pa.array([pack(ids[x]) for x in some], pa.binary()), pa.array([pack(places[x]) for x in some], pa.binary())], names=["bucket", "ids", "places"])
+                [pa.array(bucket[order[cuts]].astype(np.int64)), pa.array([pack(rows[x]) for x in some], pa.binary()), pa.array([pack(places[x]) for x in some], pa.binary())], names=["bucket", "rows", "places"])
 
-    sent = texts.mapInArrow(suffixes, "group int, paths binary, ids binary, places binary")
-    return sent.repartition(groups.count, "group").mapInArrow(decide, "bucket long, ids binary, places binary")
+    sent = texts.mapInArrow(suffixes, "group int, paths binary, ids binary, rows binary, places binary")
+    return sent.repartition(groups.count, "group").mapInArrow(decide, "bucket long, rows binary, places binary")
 
 
 def remove_repeats(docs: DataFrame, length: int = 13, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -162,22 +178,20 @@ def remove_repeats(docs: DataFrame, length: int = 13, doc_id: str = "doc_id", te
     removed words as (start, end), and ``text`` the other words, joined by single spaces.
 
     Null and empty texts have no words and an empty text.  A row without a doc_id comes after all others.
-    Rows that repeat a doc_id don't remove each other's passages; what is removed from one is removed at
-    the same place of the other.
+    Rows that repeat a doc_id, or have none, don't remove each other's passages, and each is cut at its own places.
     """
-    ids = F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))
-    texts = prepare(docs.select(ids.alias("id"), F.col(text).alias("text")))
+    texts = numbered(docs, doc_id, text)
     groups, size = plan_groups(texts)
     buckets = partitions(docs.sparkSession, size, GROUP_BYTES) | 1
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = [np.zeros(0, np.int64)] + [unpack(x, np.int64) for x in right["ids"].to_pylist()]
+        found = [np.zeros(0, np.int64)] + [unpack(x, np.int64) for x in right["rows"].to_pylist()]
         starts = [np.zeros(0, np.uint32)] + [unpack(x, np.uint32) for x in right["places"].to_pylist()]
         found, starts = np.concatenate(found), np.concatenate(starts).astype(np.int64)
         order = np.argsort(found, kind="stable")
         found, starts = found[order], starts[order]
-        ids = left["id"].to_numpy()
-        first, last = np.searchsorted(found, ids), np.searchsorted(found, ids, "right")
+        rows = left["row"].to_numpy()
+        first, last = np.searchsorted(found, rows), np.searchsorted(found, rows, "right")
         counts, spans, kept = [], [], []
         for a, b, value in zip(first.tolist(), last.tolist(), left["text"].cast(pa.binary()).to_pylist()):
             words = (value or b"").split()
@@ -197,6 +211,6 @@ def remove_repeats(docs: DataFrame, length: int = 13, doc_id: str = "doc_id", te
         return pa.table([left["id"], pa.array(counts, pa.int64()), pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), pa.array(kept, pa.binary()).cast(pa.string())], names=["id", "n_words", "removed", "text"])
 
     places = repeated_places(texts, length, groups, buckets)
-    bucketed = texts.withColumn("bucket", _bucket(F.col("id"), buckets))
+    bucketed = texts.withColumn("bucket", _bucket(F.col("row"), buckets))
     done = bucketed.groupBy("bucket").cogroup(places.groupBy("bucket")).applyInArrow(cut, "id long, n_words long, removed array<struct<start: int, end: int>>, text string")
     return done.select(F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "n_words", "removed", "text")

@@ -40,3 +40,11 @@ def test_odd_rows(spark):
     line = "one two three four five six seven eight nine ten eleven twelve thirteen"
     got = remove_repeats(spark.createDataFrame([(4, line, "x"), (4, line, None), (None, line, "y")], schema)).collect()
     assert sorted((str(r["doc_id"]), r["text"]) for r in got) == [("4", line), ("4", line), ("None", "")]
+
+
+def test_rows_that_share_an_id_are_cut_at_their_own_places(spark):
+    passage = " ".join(f"p{i}" for i in range(13))
+    clean = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcd"]
+    docs = [(1, passage), (None, f"x y {passage} z"), (None, clean[0]), (None, clean[1]), (7, f"{passage} end"), (7, clean[2]), (7, clean[3])]
+    got = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in got) == sorted([("1", passage), ("None", "x y z"), ("None", clean[0]), ("None", clean[1]), ("7", "end"), ("7", clean[2]), ("7", clean[3])])
