@@ -24,6 +24,7 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     Words are runs of digits, ASCII letters (in lower case) and characters beyond ASCII.  Each slice is
     complete in itself, so a search needs no shuffle, and a term in every document stays spread out.
+    ``slice`` numbers the rows; store the index before searching it more than once, so that the numbers stay.
     """
     docs = prepare(docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")))
 
@@ -38,7 +39,7 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             row = [[part.rows["id"].to_pylist()], [pack(part.bounds.astype(np.uint32))], [pack(terms)], [pack(ends)], [pack(places)]]
             yield pa.RecordBatch.from_arrays([pa.array(row[0], pa.list_(pa.int64())), *(pa.array(x, pa.binary()) for x in row[1:])], names=["ids", "bounds", "terms", "ends", "places"])
 
-    return docs.mapInArrow(index, INDEX)
+    return docs.mapInArrow(index, INDEX).withColumn("slice", F.monotonically_increasing_id())
 
 
 @dataclass(frozen=True)
@@ -131,7 +132,7 @@ class Postings:
 
 
 def find_phrases(index: DataFrame, items: list[tuple[str, bytes]], length: int = 10, slop: int | None = None) -> DataFrame:
-    """Per indexed document: id, n_words, the words that passages of ``items`` cover, and the items found.
+    """Per indexed document: its slice and place there, id, n_words, the words that passages of ``items`` cover, and the items found.
 
     ``items``: (name, text) of one block of the benchmark.  A passage is ``length`` words in a row, or a
     whole shorter item.  With ``slop``, ``near`` lists the items of which some passage has all its words
@@ -142,7 +143,7 @@ def find_phrases(index: DataFrame, items: list[tuple[str, bytes]], length: int =
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids, *packed in zip(*(batch[c].to_pylist() for c in ("ids", "bounds", "terms", "ends", "places"))):
+            for number, ids, *packed in zip(*(batch[c].to_pylist() for c in ("slice", "ids", "bounds", "terms", "ends", "places"))):
                 postings = Postings(*packed)
                 edge = np.zeros(postings.bounds[-1] + 1, np.int64)
                 items_of: list[set[int]] = [set() for _ in ids]
@@ -161,12 +162,12 @@ def find_phrases(index: DataFrame, items: list[tuple[str, bytes]], length: int =
                 covered = np.flatnonzero(np.cumsum(edge)[:-1] > 0)
                 cut = np.searchsorted(covered, postings.bounds)
                 words = [(covered[a:b] - first).tolist() for a, b, first in zip(cut[:-1], cut[1:], postings.bounds)]
-                named = [[[names[i] for i in sorted(x)] for x in found] for found in (items_of, near_of)]
+                named = [[sorted({names[i] for i in x}) for x in found] for found in (items_of, near_of)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(np.diff(postings.bounds), pa.int64()), pa.array(words, pa.list_(pa.int32())), *(pa.array(x, pa.list_(pa.string())) for x in named)],
-                    names=["id", "n_words", "hit", "items", "near"])
+                    [pa.array([number] * len(ids), pa.int64()), pa.array(range(len(ids)), pa.int32()), pa.array(ids, pa.int64()), pa.array(np.diff(postings.bounds), pa.int64()), pa.array(words, pa.list_(pa.int32())), *(pa.array(x, pa.list_(pa.string())) for x in named)],
+                    names=["slice", "place", "id", "n_words", "hit", "items", "near"])
 
-    return index.mapInArrow(search, "id long, n_words long, hit array<int>, items array<string>, near array<string>")
+    return index.mapInArrow(search, "slice long, place int, id long, n_words long, hit array<int>, items array<string>, near array<string>")
 
 
 def blocks(items: DataFrame, item_id: str = "item_id", text: str = "text", size: int = BLOCK_WORDS) -> Iterator[list[tuple[str, bytes]]]:
@@ -186,8 +187,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10, slop:
     """One row per row of ``docs``: doc_id, n_words, n_hit, n_items, items_sha256, contaminated, n_near.
 
     A word is hit when an occurrence of a benchmark passage covers it.  Null and empty texts have no words;
-    null and empty items match nothing; a null item id counts as the empty name.  Rows that repeat a
-    doc_id are judged one by one, unless the benchmark takes several blocks: then they are merged.
+    null and empty items match nothing; a null item id counts as the empty name, and items of one name
+    count once.  Rows that repeat a doc_id, or have none, are judged one by one.
     """
     def names_digest(names):
         return F.sha2(F.array_join(F.array_sort(names), ","), 256)
@@ -199,7 +200,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, length: int = 10, slop:
         for more in found[1:]:
             result = result.unionByName(more)
         merged = {c: F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("hit", "items", "near")}
-        result = result.groupBy("id").agg(F.max("n_words").alias("n_words"), *merged.values())
+        result = result.groupBy("slice", "place").agg(F.max("id").alias("id"), F.max("n_words").alias("n_words"), *merged.values())
     n_hit = F.size("hit").cast("long")
     return result.select(
         F.col("id").alias("doc_id"), "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),

@@ -92,6 +92,18 @@ def test_benchmark_in_blocks_gives_the_same(spark, small, monkeypatch):
     assert contamination(docs, items.where("false")).where("contaminated").collect() == []
 
 
+def test_rows_and_items_that_share_an_id(spark, monkeypatch):
+    import tarn.llm.phrases as phrases
+
+    docs = spark.createDataFrame([(None, "red fox"), (None, "a blue cat"), (None, "nothing"), (3, "red fox blue cat"), (3, "x"), (3, "x")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "red fox"), (1, "blue cat"), (2, "cat")], "item_id long, text string")
+    real = phrases.blocks
+    for size in (1, 1000):
+        monkeypatch.setattr(phrases, "blocks", lambda b: real(b, size=size))
+        got = [(str(r["doc_id"]), r["n_words"], r["n_hit"], r["n_items"]) for r in contamination(docs, items).collect()]
+        assert sorted(got) == [("3", 1, 0, 0), ("3", 1, 0, 0), ("3", 4, 4, 2), ("None", 1, 0, 0), ("None", 2, 2, 1), ("None", 3, 2, 2)], size
+
+
 def test_near_matches_allow_other_words_between(spark):
     docs = spark.createDataFrame([(1, "red fox and then a quick jump"), (2, "red fox"), (3, "jump " + "filler " * 30 + "red fox quick")], "doc_id long, text string")
     found = find_phrases(build_index(docs), [("a", b"quick red fox jump")], slop=8)
