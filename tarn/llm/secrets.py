@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +17,17 @@ from tarn.llm.words import slices
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: What a secret may look like without a known form: one unbroken run that holds a digit.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+#: What a secret may look like without a known form: one unbroken run that holds a letter or a digit.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[+/_=-]*[A-Za-z0-9])[A-Za-z0-9+/_=-]{16,}")
+DIGIT = re.compile(r"[0-9]")
 KINDS = ("assign", "access", "hex", "random")
 #: Texts that ordinary identifiers are learned from, at most.
 SAMPLE_TEXTS = 2_000
 SAMPLE_STRINGS = 20_000
 #: Mean log-likelihood ratio per character from which a string counts as random.
 LEAST_RATIO = 0.5
+#: Share of ordinary strings without a digit that may pass for random.
+FALSE_ALARMS = 0.001
 
 _CLASSES = "".join(map(chr, range(33, 127)))
 _CODE = np.full(256, len(_CLASSES), np.int64)
@@ -40,6 +43,8 @@ class CharacterModel:
     """Log probability of a character after another, for random strings less that for ordinary ones."""
 
     ratio: np.ndarray
+    #: From which mean ratio a string without a digit counts as random.
+    least_letters: float = LEAST_RATIO
 
     @staticmethod
     def _log_chain(samples: Iterable[str]) -> np.ndarray:
@@ -55,6 +60,11 @@ class CharacterModel:
         samples = list(samples)
         return cls(cls._log_chain(s for s, y in samples if y) - cls._log_chain(s for s, y in samples if not y))
 
+    def held_against(self, ordinary: Iterable[str]) -> CharacterModel:
+        """The model with the bound for strings without a digit that few of these ordinary ones pass."""
+        scores = [self.score(s) for s in ordinary if not DIGIT.search(s)]
+        return replace(self, least_letters=max(LEAST_RATIO, float(np.quantile(scores, 1 - FALSE_ALARMS)))) if scores else self
+
     def score(self, text: str) -> float:
         """Mean log-likelihood ratio per character; above 0: likelier random."""
         codes = _codes(text)
@@ -90,12 +100,15 @@ def identifiers(texts: Iterable[str], n: int) -> list[str]:
 def fit_on(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> CharacterModel:
     """A model from generated random strings and identifiers of at most SAMPLE_TEXTS documents.
 
-    The documents with the least hashed ids serve, so reruns learn the same.
+    The documents with the least hashed ids serve, so reruns learn the same.  Every fifth text is held out
+    to set the bound for strings without a digit.
     """
     least = docs.select(F.col(doc_id).alias("id"), F.xxhash64(doc_id).alias("h")).where(F.col("id").isNotNull()).orderBy("h", "id").limit(SAMPLE_TEXTS)
     sample = docs.join(F.broadcast(least.select("id").distinct()), F.col(doc_id) == F.col("id")).select(F.substring(text, 1, 2000))
     texts = sorted(r[0] for r in sample.limit(SAMPLE_TEXTS).collect() if r[0])
-    return CharacterModel.fit([*((s, 1) for s in random_strings(SAMPLE_STRINGS)), *((s, 0) for s in identifiers(texts, SAMPLE_STRINGS))])
+    held, learned = texts[::5], [t for i, t in enumerate(texts) if i % 5]
+    model = CharacterModel.fit([*((s, 1) for s in random_strings(SAMPLE_STRINGS)), *((s, 0) for s in identifiers(learned, SAMPLE_STRINGS))])
+    return model.held_against([s for s in identifiers(held, SAMPLE_STRINGS // 4) if len(s) >= 16] + [s for t in held for s in CANDIDATE.findall(t)])
 
 
 def find_secrets(text: str, model: CharacterModel, least: float = LEAST_RATIO) -> list[tuple[int, int, int]]:
@@ -110,7 +123,9 @@ def find_secrets(text: str, model: CharacterModel, least: float = LEAST_RATIO) -
     found += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
     known = list(found)
     for m in CANDIDATE.finditer(text):
-        if all(m.end() <= a or m.start() >= b for a, b, _ in known) and model.score(m[0]) >= least:
+        # rules drawn with dashes or slashes say nothing about the letters beside them
+        what, bound = (m[0], least) if DIGIT.search(m[0]) else (m[0].strip("+/_=-"), max(least, model.least_letters))
+        if all(m.end() <= a or m.start() >= b for a, b, _ in known) and model.score(what) >= bound:
             found.append((m.start(), m.end(), 3))
     return sorted(found, key=lambda x: (x[0], x[2]))
 
