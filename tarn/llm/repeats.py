@@ -1,4 +1,4 @@
-"""Passages that an earlier document already holds, found with suffix trees that are split by prefix."""
+"""Passages that an earlier document already holds, found by hashes of word runs that are grouped by prefix."""
 
 from __future__ import annotations
 
