@@ -7,13 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.llm import mixing, near_text, near_vectors, phrases, private, repeats, secrets, tokens, toxicity, warc
+from tarn.llm import mixing, near_text, near_vectors, phrases, pieces, private, ranking, repeats, secrets, tokens, toxicity, warc
 from tarn.session import work_path
 from tarn.sources.tables import load
 
 SURROGATE_KEY = "corpus"
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+PIECES = "piece_bpe_32k.model"
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -69,3 +70,17 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, and whether it exceeds the context of TOKEN_LIMIT."""
     counted = tokens.count_tokens(load(spark, root, "documents").select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranking.rank_documents(load(spark, root, "documents"), load(spark, root, "benchmark"), top=50)
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Piece ids of every document and the text that they decode to, as digests."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECES)
+    encoded = pieces.encode_pieces(load(spark, root, "documents").select("doc_id", "text"), model)
+    ids = F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)
+    encoded = encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), ids.alias("ids_sha256"))
+    return pieces.decode_pieces(encoded, model).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
