@@ -64,12 +64,12 @@ AFTER = re.compile(
 
 _UPPER = "".join(c for c in map(chr, range(0x530)) if c.isupper())
 _LOWER = "".join(c for c in map(chr, range(0x530)) if c.islower())
-_WORD = rf"(?:[ODLd]['’]|Ma?c)?[{_UPPER}](?:[{_LOWER}]+(?:-[{_UPPER}][{_LOWER}]+)*|[{_UPPER}]+(?:-[{_UPPER}]+)*)(?!\w)"
+_WORD = rf"(?:[ODLd]['’]|Ma?c)?[{_UPPER}](?:[{_LOWER}]+(?:-[{_UPPER}][{_LOWER}]+){{0,5}}|[{_UPPER}]+(?:-[{_UPPER}]+){{0,5}})(?!\w)"
 WORD = re.compile(rf"(?<!\w){_WORD}")
 SMALL = re.compile(rf"(?<!\w)[{_LOWER}]+(?!\w)")
 _TITLE = "|".join(sorted(TITLES, key=len, reverse=True))
 #: Capitalized words in a row, with initials and particles between them.
-RUN = re.compile(rf"(?<!\w)(?:(?:{_TITLE})\.?[ \xa0]|(?:[{_UPPER}]\.[ \xa0]?)+(?={_WORD})|{_WORD}[ \xa0](?=[{_UPPER}dvlzt]))(?:(?:(?:{_TITLE})\.|[{_UPPER}]\.|von|van|der|den|de|del|della|di|da|dos|la|le|du|zu|ter|{_WORD})(?:[ \xa0]|(?<=\.)|(?!\w)))+")
+RUN = re.compile(rf"(?<!\w)(?:(?:{_TITLE})\.?[ \xa0]|(?:[{_UPPER}]\.[ \xa0]?){{1,5}}(?={_WORD})|{_WORD}[ \xa0](?=[{_UPPER}dvlzt]))(?:(?:(?:{_TITLE})\.|[{_UPPER}]\.|von|van|der|den|de|del|della|di|da|dos|la|le|du|zu|ter|{_WORD})(?:[ \xa0]|(?<=\.)|(?!\w)))+")
 _PART = re.compile(rf"(?<!\w)(?:(?P<title>(?:{_TITLE})(?!\w))|(?P<word>{_WORD})|(?P<initial>[{_UPPER}]\.))")
 
 

@@ -22,9 +22,14 @@ SPACE = "▁"
 END = "\n▁\n"
 #: A private character, which no piece holds.
 ALONE = "\ue000"
-#: Ids kept for words seen before, and the longest word kept; a full cache is emptied.
-CACHED_WORDS = 1_000_000
-CACHED_LENGTH = 64
+#: Words whose ids are kept; a full cache is emptied.
+CACHED_WORDS = 200_000
+#: The longest word that is kept, and merged together with others.
+SHORT = 64
+#: Numbers of symbols: code points, then longer pieces; and the place of what is no pair.
+LETTERS = 0x110000
+NUMBERS = 1 << 30
+NONE = 1 << 30
 
 
 def _words(pieces: Iterable[str]) -> re.Pattern:
@@ -58,7 +63,17 @@ class Merger:
         self.order = {piece: order[model.get_score(i)] << 32 for piece, i in self.ids.items()}
         self.bytes = [i for i in every if model.is_byte(i)]
         self.lead = model.encode(ALONE)
+        # symbols as numbers: a character is its code point, a longer piece comes after all of them
+        number = {piece: ord(piece) if len(piece) == 1 else LETTERS + i for piece, i in self.ids.items()}
+        self.id_of = np.full(LETTERS + len(every), -1, np.int32)
+        self.id_of[list(number.values())] = list(self.ids.values())
+        pairs = sorted((number.get(left, ord(left[0])) * NUMBERS + number.get(right, ord(right[0])), self.order[piece] >> 32, number[piece])
+                       for piece in self.ids for k in range(1, len(piece)) if (left := piece[:k]) and (right := piece[k:])
+                       if (k == 1 or left in number) and (k == len(piece) - 1 or right in number))
+        #: Both symbols of a pair, its place in the order of scores, and the symbol that it makes; last what is no pair.
+        self.pairs, self.places, self.made = np.array([*pairs, (NUMBERS * NUMBERS, NONE, 0)], np.int64).T.copy()
         self.words = _words(self.ids)
+        self.letters = {piece for piece in self.ids if len(piece) == 1}
         self.known: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[int]:
@@ -94,6 +109,40 @@ class Merger:
                 out.append(self.model.unk_id())
         return out
 
+    def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Index of each pair of symbols, the last one where they form no piece."""
+        both = left * NUMBERS + right
+        at = np.searchsorted(self.pairs, both)
+        return np.where(self.pairs[at] == both, at, len(self.pairs) - 1)
+
+    def merge_words(self, words: list[str]) -> list[bytes]:
+        """Ids of many short words at once: one agenda holds the pairs of all, and each turn takes the best one of every word."""
+        symbols = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
+        inside = np.append(word[1:] == word[:-1], False)
+        pair = np.where(inside, self._pair(symbols, np.append(symbols[1:], 0)), len(self.pairs) - 1)
+        done = []
+        while len(symbols):
+            starts = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+            best = np.minimum.reduceat(self.places[pair] * len(pair) + np.arange(len(pair)), starts)
+            open_ = best < NONE * len(pair)
+            on = np.repeat(open_, np.diff(starts, append=len(pair)))
+            done.append((word[~on], symbols[~on]))
+            left = best[open_] % len(pair)
+            symbols[left] = self.made[pair[left]]
+            on[left + 1] = False
+            left = (np.cumsum(on) - 1)[left]
+            symbols, word, pair = symbols[on], word[on], pair[on]
+            # the new symbols form pairs with both neighbours
+            for at in (left, left[left > 0] - 1):
+                after = np.minimum(at + 1, len(symbols) - 1)
+                pair[at] = np.where((word[after] == word[at]) & (after > at), self._pair(symbols[at], symbols[after]), len(self.pairs) - 1)
+        word, symbols = (np.concatenate(x) for x in zip(*done))
+        ids = self.id_of[symbols[np.argsort(word, kind="stable")]]
+        ends = 4 * np.cumsum(np.bincount(word, minlength=len(words)))
+        flat = ids.tobytes()
+        return [flat[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as 32-bit integers.  Words that are new to this process are merged, then compared with the library's own ids."""
         known = self.known
@@ -101,14 +150,16 @@ class Merger:
             known.clear()
         split = [self.words.findall(x) for x in self.model.normalize(texts)]
         new = [word for word in set(chain.from_iterable(split)) if word not in known]
+        # characters that are no piece become bytes
+        short = [word for word in new if len(word) <= SHORT and self.letters.issuperset(word)]
+        known.update(zip(short, self.merge_words(short) if short else ()))
+        known.update((word, array("i", self.merge(word)).tobytes()) for word in new if word not in known)
         for word, expected in zip(new, self.model.encode([ALONE + word for word in new], num_threads=1)):
-            found = self.merge(word)
-            if self.lead + found != expected:
-                raise ValueError(f"{word[:50]!r} has the ids {expected[:20]}, not {found[:20]} after {len(self.lead)} others: the vocabulary isn't of the merge type, or has pieces of its own kind")
-            known[word] = array("i", found).tobytes()
+            if known[word] != array("i", expected[len(self.lead):]).tobytes():
+                raise ValueError(f"{word[:50]!r} has other ids than {expected[len(self.lead):][:20]}: the vocabulary isn't of the merge type, or has pieces of its own kind")
         out = [b"".join(map(known.__getitem__, words)) for words in split]
         for word in new:
-            if len(word) > CACHED_LENGTH:
+            if len(word) > SHORT:
                 del known[word]
         return out
 

@@ -6,7 +6,6 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,12 +14,13 @@ from pyspark.sql import functions as F
 from tarn.llm.names import find_names, listed, name_case, others
 from tarn.llm.store import prepare
 from tarn.llm.words import slices
+from tarn.session import work_path
 
 EMAIL = re.compile(r"(?<![\w.+-])[\w+-][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 #: Runs that may be a number of one of the kinds below.
 DIGITS = re.compile(r"(?<![\w.])[+(]?[0-9][0-9 ()/.-]{5,}[0-9](?!\w)", re.ASCII)
 NUMBERS = (
-    ("ip", re.compile(r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)", re.ASCII)),
+    ("ip", re.compile(r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.{0,3}\d)", re.ASCII)),
     ("ssn", re.compile(r"\d{3}-\d{2}-\d{4}(?![\d-])", re.ASCII)),
     ("card", re.compile(r"(?:\d{4}[ -]?){3}\d{1,7}(?!\d)", re.ASCII)),
     ("phone", re.compile(r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d)[\d .-]{5,14}\d|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)", re.ASCII)),
@@ -91,10 +91,26 @@ def _given(name: str, key: bytes) -> str:
     return new
 
 
-def _family(name: str, key: bytes) -> str:
+def _stem(name: str) -> int:
+    """Length of a family name without the ending that tells the gender."""
     ending = ENDINGS.search(name)
-    cut = ending.start() if ending and ending.start() > 1 else len(name)
-    return _respell(name[:cut], key) + name[cut:]
+    return ending.start() if ending and ending.start() > 1 else len(name)
+
+
+def _family(name: str, key: bytes) -> str:
+    cut = _stem(name)
+    new = _respell(name[:cut], key) + name[cut:]
+    # a name without an ending gets none, or it could meet one that has it
+    while _stem(new) != cut:
+        new = _respell(new[:cut], key) + name[cut:]
+    return new
+
+
+def same_value(kind: str, value: str) -> str:
+    """One form for all ways to write ``value``: numbers without separators, addresses without leading zeros."""
+    if kind == "ip":
+        return ".".join(str(int(x)) for x in value.split("."))
+    return value if kind in ("email", "given", "family") else "".join(filter(str.isalnum, value))
 
 
 @lru_cache(100_000)
@@ -161,8 +177,7 @@ def replace_private(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
                 for start, end, what in find_private(value):
                     original = value[start:end]
                     other = surrogate(what, original, secret)
-                    plain = original if what in ("email", "ip", "given", "family") else "".join(filter(str.isalnum, original))
-                    mark = hashlib.blake2b(plain.encode(), key=secret, digest_size=12).hexdigest()
+                    mark = hashlib.blake2b(same_value(what, original).encode(), key=secret, digest_size=12).hexdigest()
                     found.append({"kind": what, "start": start, "end": end, "value": mark, "surrogate": other})
                     parts += [value[at:start], other]
                     at = end
@@ -183,8 +198,14 @@ def collisions(replaced: DataFrame) -> DataFrame:
 
 
 def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """``replace_private`` with the first key, numbered on from ``key``, whose surrogates are distinct over all of ``docs``."""
-    for attempt in count():
-        replaced = replace_private(docs, f"{key}/{attempt}", text)
-        if collisions(replaced).isEmpty():
-            return replaced
+    """``replace_private``, written to a table and checked there: an error tells if two values share a surrogate.
+
+    Null and empty texts, repeated rows and empty tables stay as they are.
+    """
+    path = work_path(docs.sparkSession, "surrogates")
+    replace_private(docs, key, text).write.parquet(path)
+    replaced = docs.sparkSession.read.parquet(path)
+    shared = collisions(replaced).first()
+    if shared:
+        raise ValueError(f"the surrogate {shared['surrogate']!r} of kind {shared['kind']} stands for several values")
+    return replaced

@@ -1,8 +1,9 @@
 """Surrogates for personal data: distinct, the same for each mention, and of the same form."""
 
 import re
+import time
 
-from tarn.llm.private import collisions, derange, find_private, pseudonymize, replace_private, surrogate
+from tarn.llm.private import _family, collisions, derange, find_private, pseudonymize, replace_private, surrogate
 
 # made-up persons and numbers
 ROWS = [(1, "Write to Anna Müller, anna.m@mail.example.com or +1 (988) 555-2485."), (2, "Mrs Müller (anna.m@mail.example.com) called +1 988 555 2485 from 10.20.30.40."),
@@ -76,3 +77,25 @@ def test_national_phone_numbers():
         assert find_private(f"a {number}, b") == [(2, 2 + len(number), "phone")], number
     assert find_private("Tel. 612 345 678") == [(5, 16, "phone")]
     assert find_private("612 345 678 people on 01.02.2024 15:30, 12/05/2024 or 2024-01-02") == []
+
+
+def test_equal_addresses_share_a_surrogate(spark):
+    # made-up addresses
+    rows = spark.createDataFrame([(1, "from 10.0.0.1 on"), (2, "from 10.0.0.01 on"), (3, "from 10.0.0.2 on")], "doc_id int, text string")
+    got = {r["doc_id"]: r["text"] for r in pseudonymize(rows, "k").collect()}
+    assert got[1] == got[2] != got[3]
+
+
+def test_family_names_with_and_without_an_ending_never_meet():
+    # made-up names
+    stems = [a + b + c + d for a in "БВГДЖЗКЛМНПРСТ" for b in "аеиоу" for c in "бвгджзклмнпрст" for d in ("", "ан", "ов", "ин", "ел", "ар", "им", "ус")]
+    names = {stem + ending for stem in stems for ending in ("", "ов", "ова", "ин", "ский", "ская", "ко")}
+    assert len(names) > 50_000
+    assert len({_family(name, b"k" * 32) for name in names}) == len(names)
+
+
+def test_long_texts_of_initials_and_versions_take_seconds():
+    for part in ("A. ", "1.2.", "A-", "Aa-", "1 2 "):
+        start = time.monotonic()
+        find_private(part * (1_000_000 // len(part)))
+        assert time.monotonic() - start < 60, part
