@@ -13,38 +13,46 @@ from tarn.sources.tables import load
 SURROGATE_KEY = "corpus"
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``rejected``; rows without an id stay."""
-    return docs.join(checkpoint(rejected.select("doc_id").distinct()), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row as ``doc_id`` and the id as ``__id``, so that rows that share an id are judged one by one."""
+    return docs.withColumn("__id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id())
+
+
+def _own_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.withColumn("doc_id", F.col("__id")).select(columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier finds likelier toxic than not are left out."""
+    """Documents that the classifier finds likelier toxic than not are left out; null and empty texts are scored like any other."""
     model = toxicity.fit(docs, load(spark, sf_dir, "labels"))
     return toxicity.score_toxicity(docs, model).where("score < 0.5").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id stays, and of rows with one id, one."""
-    once = _without(docs, near_text.near_duplicates(docs).where("not kept"))
-    row = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return once.withColumn("__row", row).dropDuplicates(["doc_id", "__row"]).select(docs.columns)
+    """Of each group of near duplicates, the document with the smallest id stays.  Null and empty texts are no duplicates."""
+    rows = _numbered(docs)
+    groups = near_text.near_duplicates(rows).select("doc_id", "component_id").join(rows.select("doc_id", "__id"), "doc_id")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("__id").isNull(), "__id", "doc_id")).alias("first"))
+    return _own_ids(rows.join(checkpoint(first.select("first.doc_id")), "doc_id", "left_semi"), docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold a passage of the benchmark are left out."""
-    return _without(docs, phrases.contamination(docs, load(spark, sf_dir, "benchmark")).where("contaminated"))
+    """Documents that hold a passage of the benchmark are left out.  Null and empty texts hold none."""
+    rows = _numbered(docs)
+    leaked = phrases.contamination(rows, load(spark, sf_dir, "benchmark")).where("contaminated")
+    return _own_ids(rows.join(checkpoint(leaked.select("doc_id")), "doc_id", "left_anti"), docs.columns)
 
 
 def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Personal data is replaced by surrogates; ``n_chars`` follows the text."""
+    """Personal data is replaced by surrogates; ``n_chars`` follows the text, and null stays null."""
     replaced = private.pseudonymize(docs, SURROGATE_KEY)
     return replaced.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), F.char_length("text")).cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How many words the training mix takes from each document."""
-    return mixing.mix_sources(docs)
+    """The documents with the words that the training mix takes from each; null and empty texts give none."""
+    rows = _numbered(docs)
+    return _own_ids(rows.join(mixing.mix_sources(rows), "doc_id"), [*docs.columns, "size", "source_size", "target", "taken"])
 
 
 STAGES = [
