@@ -166,6 +166,22 @@ def sessions(events: DataFrame, gap: str = "30 minutes", key: str = "user_id") -
                     "events", "event_types")
 
 
+def session_funnel(events: DataFrame, gap: str = "30 minutes", key: str = "user_id") -> DataFrame:
+    """Per date: sessions, those that search, fill a cart and order, and what their orders amount to.
+
+    A session belongs to the date of its first event, and the steps are counted independently.  ``events`` carry
+    ``amount``; one without it adds nothing.
+    """
+    tagged = ordering.sessionize(events.select(key, "event_time", "event_type", "amount"), key, "event_time", _interval_seconds(gap))
+    steps = {"searched": "SearchPerformed", "carted": "ItemAddedToCart", "ordered": "OrderPlaced"}
+    each = tagged.groupBy(key, "__session_start").agg(
+        *[F.max((F.col("event_type") == kind).cast("int")).alias(step) for step, kind in steps.items()],
+        F.sum("amount").alias("revenue"))
+    return each.groupBy(F.to_date("__session_start").alias("session_date")).agg(
+        F.count(F.lit(1)).alias("sessions"), *[F.sum(step).alias(step) for step in steps],
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(18,2)").alias("revenue"))
+
+
 def _interval_seconds(text: str) -> int:
     """Seconds of a duration such as ``30 minutes`` or ``10 seconds``."""
     units = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}

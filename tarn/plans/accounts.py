@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.operators import quality, snapshots
+from tarn.operators.common import ts_lit
 from tarn.session import work_path
 from tarn.sources.files import overwrite_partitions, stage
 from tarn.sources.tables import load
@@ -203,3 +204,35 @@ SELECT record_id, event_date AS valid_from, lead(event_date) OVER (PARTITION BY
        account_status, plan_code, seats, mrr, updated_at
 FROM v
 """
+
+
+def nightly_run(spark: SparkSession, loads: DataFrame, path: str, run_date: dt.date, lookback: int = 3) -> None:
+    """One nightly run: rebuild the last ``lookback`` snapshots in the stored table at ``path``; other dates stay.
+
+    The run sees what has landed by the end of the day after ``run_date``.  It reads loads only, never the
+    table, so a stopped or repeated run writes the same partitions again.
+    """
+    landed = loads.where(F.col("loaded_at") < ts_lit(run_date + dt.timedelta(days=2)))
+    overwrite_partitions(snapshots.replay_lookback(landed, run_date, lookback), path, ["event_date"])
+
+
+def nightly_snapshot_runs(spark: SparkSession, root: str, first=dt.date(2026, 6, 18), last=dt.date(2026, 6, 24)) -> DataFrame:
+    """The stored snapshots after a week of nightly runs on one table.
+
+    A load that comes after the last rebuild of its day is missing there, but reaches the days still rebuilt.
+    """
+    loads, path = _loads(spark, root), work_path(spark, "nightly_snapshots")
+    for i in range((last - first).days + 1):
+        nightly_run(spark, loads, path, first + dt.timedelta(days=i))
+    columns = [c for c in loads.columns if c not in ("event_date", "record_id")]
+    return spark.read.parquet(path).select("event_date", "record_id", *columns)
+
+
+NIGHTLY_SNAPSHOT_RUNS_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS day, least(CAST(d AS DATE) + 2, DATE '2026-06-24') AS last_run
+              FROM generate_series(DATE '2026-06-16', DATE '2026-06-24', INTERVAL 1 DAY) t(d))
+SELECT day AS event_date, record_id, account_status, plan_code, seats, mrr, updated_at, loaded_at
+FROM (SELECT days.day, r.*, row_number() OVER (PARTITION BY day, record_id ORDER BY event_date DESC, updated_at DESC, loaded_at DESC) AS rn
+      FROM days JOIN daily_records r ON r.event_date <= days.day AND r.loaded_at < CAST(last_run + 2 AS TIMESTAMP)) t
+WHERE rn = 1
+"""

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from tarn.operators.cdc import CHANGE_ORDER, apply_cdc
+from tarn.operators.cdc import CHANGE_ORDER, apply_cdc, row_violations, schema_history
 from tarn.session import work_path
 from tarn.sources import cdc
+from tarn.sources.files import stage
 from tarn.sources.tables import load
 from tarn.sources.topics import read_topic_stream
 from tarn.streaming.sinks import land_new, read_keyed, run_available, upsert_batch
@@ -18,6 +19,7 @@ SCHEMAS = ["public", "billing"]
 TABLES = ["public.customers", "public.orders", "billing.invoices"]
 CUSTOMERS = cdc.topic_name(PREFIX, "public", "customers")
 ORDERS = cdc.topic_name(PREFIX, "public", "orders")
+INVOICES = cdc.topic_name(PREFIX, "billing", "invoices")
 CUSTOMER_COLUMNS = list(cdc.CUSTOMER_CASTS)
 
 
@@ -187,3 +189,68 @@ l AS (SELECT topic, date_trunc('hour', broker_ts) AS hour,
 SELECT topic, hour, count(*) AS messages, avg(lag) AS mean_lag_s, max(lag) AS max_lag_s FROM l
 WHERE lag IS NOT NULL GROUP BY 1, 2
 """
+
+
+def validate_change_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per change message of the included tables: whether its row fits the columns it declares, and why not.
+
+    Invalid messages go to a quarantine table with their values and reasons.
+    """
+    topics = [cdc.topic_name(PREFIX, *t.split(".")) for t in TABLES]
+    log = _log(spark, root).where(F.col("topic").isin(topics)).dropDuplicates(cdc.MESSAGE_ID)
+    checked = stage(row_violations(log).withColumn("is_valid", F.size("reasons") == 0), "change_rows")
+    checked.where("NOT is_valid").write.parquet(work_path(spark, "quarantine_change_rows"))
+    return checked.select(*cdc.MESSAGE_ID, "is_valid", "reasons")
+
+
+def source_schema_history(spark: SparkSession, root: str) -> DataFrame:
+    """How the columns of each replicated table changed over time."""
+    return schema_history(_log(spark, root).dropDuplicates(cdc.MESSAGE_ID))
+
+
+def _current(log: DataFrame, topic: str, row: StructType, casts: dict, values: list[str]) -> DataFrame:
+    """Current rows of one replicated table."""
+    d = cdc.decode_cdc(log.where(F.col("topic") == topic), row)
+    return apply_cdc(d.select("msg_offset", "op", "lsn", "source_ts", *cdc.row_image(d, casts)), values)
+
+
+def customer_revenue_from_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: orders and invoices with their amounts, from the three replicated tables, written as a table.
+
+    Invoices are summed per order first, so an order with several of them counts once.  Orders without a customer
+    share one row.
+    """
+    log = _log(spark, root)
+    customers = _current(log, CUSTOMERS, cdc.CUSTOMER_ROW, cdc.CUSTOMER_CASTS, ["id", "email", "country"])
+    orders = _current(log, ORDERS, cdc.ORDER_ROW, cdc.ORDER_CASTS, ["id", "customer_id", "amount"])
+    invoices = _current(log, INVOICES, cdc.INVOICE_ROW, cdc.INVOICE_CASTS, ["order_id", "total"])
+    billed = invoices.groupBy(F.col("order_id").alias("id")).agg(F.count(F.lit(1)).alias("invoices"), F.sum("total").alias("total"))
+    ordered = orders.join(billed, "id", "left").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("order_amount"), F.sum("invoices").alias("invoices"), F.sum("total").alias("invoiced_amount"))
+    joined = customers.withColumnRenamed("id", "customer_id").join(ordered, "customer_id", "full_outer")
+    count, amount = (lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)), (lambda c: F.coalesce(c, F.lit(0)).cast("decimal(18,2)").alias(c))
+    return stage(joined.select("customer_id", "email", "country", count("orders"), amount("order_amount"), count("invoices"), amount("invoiced_amount")), "customer_revenue")
+
+
+def _current_sql(table: str, columns: str) -> str:
+    return f"""
+SELECT id, {columns} FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY lsn DESC, ts DESC, msg_offset DESC) AS rn
+  FROM (SELECT msg_value, msg_offset, CAST({_image('id')} AS BIGINT) AS id, {_json('op')} AS op,
+               CAST({_json('source.lsn')} AS BIGINT) AS lsn, CAST({_json('source.ts_ms')} AS BIGINT) AS ts
+        FROM change_log WHERE topic = 'shopdb.{table}') m) t
+WHERE rn = 1 AND op <> 'd'"""
+
+
+CUSTOMER_REVENUE_FROM_CHANGES_SQL = f"""
+WITH c AS ({_current_sql('public.customers', f"{_image('email')} AS email, {_image('country')} AS country")}),
+o AS ({_current_sql('public.orders', f"CAST({_image('customer_id')} AS BIGINT) AS customer_id, TRY_CAST({_image('amount')} AS DECIMAL(18,2)) AS amount")}),
+i AS ({_current_sql('billing.invoices', f"CAST({_image('order_id')} AS BIGINT) AS order_id, TRY_CAST({_image('total')} AS DECIMAL(18,2)) AS total")}),
+b AS (SELECT order_id, count(*) AS n, sum(total) AS total FROM i GROUP BY order_id),
+r AS (SELECT customer_id, count(*) AS orders, sum(amount) AS order_amount, sum(n) AS invoices, sum(total) AS invoiced_amount
+      FROM o LEFT JOIN b ON b.order_id = o.id GROUP BY customer_id)
+SELECT coalesce(c.id, r.customer_id) AS customer_id, email, country, CAST(coalesce(orders, 0) AS BIGINT) AS orders,
+       CAST(coalesce(order_amount, 0) AS DECIMAL(18,2)) AS order_amount, CAST(coalesce(invoices, 0) AS BIGINT) AS invoices,
+       CAST(coalesce(invoiced_amount, 0) AS DECIMAL(18,2)) AS invoiced_amount
+FROM c FULL JOIN r ON r.customer_id = c.id
+"""

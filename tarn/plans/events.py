@@ -15,7 +15,7 @@ from tarn.session import work_path
 from tarn.sources.files import stage
 from tarn.sources.tables import load
 from tarn.sources.topics import read_topic_stream
-from tarn.streaming.events import read_clean, run_clean_events
+from tarn.streaming.events import read_clean, read_visits, run_clean_events, visits_sink
 from tarn.streaming.sinks import land_new, run_available
 from tarn.streaming.stateful import keyed_totals_sink, read_totals, read_windows, window_totals_sink
 
@@ -91,6 +91,16 @@ def session_windows(spark: SparkSession, root: str) -> DataFrame:
     return ops.sessions(clean(spark, root), "30 minutes")
 
 
+def session_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: how many sessions search, fill a cart and order, and what they spend.
+
+    The topic is read as a stream, and a late event still joins or bridges its sessions.
+    """
+    path = work_path(spark, "visits")
+    run_available(read_topic_stream(spark, root, "event_messages"), work_path(spark, "visits_checkpoint"), sink=visits_sink(path))
+    return ops.session_funnel(read_visits(spark, path), "30 minutes")
+
+
 def count_windows(spark: SparkSession, root: str) -> DataFrame:
     """Per user: one row per complete block of 100 events in event-time order."""
     return ops.count_windows(clean(spark, root).select("user_id", "event_id", "event_time", "event_type"), 100)

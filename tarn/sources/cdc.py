@@ -97,3 +97,9 @@ ORDER_ROW = StructType([
 ])
 ORDER_CASTS = {"id": None, "customer_id": None, "status": None, "amount": "decimal(18,2)",
                "created_at": "micros", "updated_at": "micros"}
+
+INVOICE_ROW = StructType([
+    StructField("id", LongType()), StructField("order_id", LongType()), StructField("total", StringType()),
+    StructField("issued_at", LongType()),
+])
+INVOICE_CASTS = {"id": None, "order_id": None, "total": "decimal(18,2)", "issued_at": "micros"}

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions import events as ev
-from tarn.operators.events import ARRIVAL, MESSAGE_ID, with_parsed
+from tarn.operators.events import ARRIVAL, MESSAGE_ID, placed_amount, valid_events, with_parsed
 from tarn.sources.files import stage
 from tarn.streaming.sinks import read_keyed, run_available, upsert_batch
 
@@ -53,3 +53,20 @@ def run_clean_events(stream: DataFrame, clean_path: str, quarantine_path: str, c
 
 def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
     return read_keyed(spark, clean_path, "event_id", ARRIVAL, earliest=True).select(*CLEAN_COLUMNS)
+
+
+def visits_sink(path: str):
+    """``foreachBatch`` body that adds the valid events of each batch, with order amounts, to the table at ``path``.
+
+    ``read_visits`` picks the first arrival of every event id, in whatever order messages come.  So an event that is
+    late, or one that a stopped run has written already, changes no result but its own.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        events = valid_events(batch).select("event_id", *ARRIVAL, "user_id", "event_type", "event_time", placed_amount().alias("amount"))
+        upsert_batch(path, events, "event_id", ARRIVAL, earliest=True)
+
+    return sink
+
+
+def read_visits(spark: SparkSession, path: str) -> DataFrame:
+    return read_keyed(spark, path, "event_id", ARRIVAL, earliest=True)
