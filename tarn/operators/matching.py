@@ -319,3 +319,16 @@ def intake_metrics(mails: DataFrame, decisions: DataFrame) -> DataFrame:
     hist = F.array(*[F.coalesce(F.col(f"__b{i}"), F.lit(0)).cast("long") for i in range(len(HISTOGRAM_EDGES) + 1)])
     return j.select("week_start", "mails", "labeled_mails", F.coalesce(F.col("decisions"), F.lit(0)).alias("decisions"),
                     hist.alias("histogram"), "mean_confidence")
+
+
+def intake_turnaround(mails: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per ISO week of receipt: mails, model tokens and cost, and the turnaround that half and 95 % of the mails keep.
+
+    ``runs`` is the log of the intake: mail_id, tokens, seconds and cost of each mail.  Both percentiles are
+    turnarounds that occur.
+    """
+    week = F.to_date(F.date_trunc("week", "received_at"))
+    share = lambda p: F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY seconds)").cast("long")
+    return mails.select("mail_id", week.alias("week_start")).join(runs, "mail_id", "left").groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("mails"), F.sum("tokens").cast("long").alias("tokens"), F.sum("cost").cast("decimal(18,6)").alias("cost"),
+        share(0.5).alias("median_seconds"), share(0.95).alias("p95_seconds"))

@@ -184,3 +184,8 @@ def delivery_metrics(spark: SparkSession, root: str, transport=None) -> DataFram
         F.count(F.lit(1)).alias("payloads"), F.count_if("delivered").alias("delivered"),
         F.count_if(~F.col("delivered")).alias("failed"), F.count_if(F.col("attempts") > 1).alias("retried"),
         F.avg("attempts").alias("mean_attempts"))
+
+
+def intake_turnaround_and_cost(spark: SparkSession, root: str, runs: DataFrame) -> DataFrame:
+    """Weekly turnaround and model cost of the tender intake, from the log of its runs."""
+    return mt.intake_turnaround(load(spark, root, "tender_mails"), runs)

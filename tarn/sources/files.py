@@ -222,13 +222,14 @@ def compact(spark: SparkSession, path: str, partition_col: str, values: Sequence
     table = spark.read.parquet(path)
     part_type = table.schema[partition_col].dataType.simpleString()
     picked = table.where(F.col(partition_col).cast("string").isin(list(by_part)))
-    # one output file count per partition: ceil(bytes / target), never more than the input count
-    counts = {v: max(1, min(len(s), math.ceil(sum(s) / target_bytes))) for v, s in by_part.items()}
-    salt_n = F.lit(1)
+    # a task for each output file; a tenth is left free, as files of equal row counts differ in size
+    counts = {v: max(1, min(len(s), math.ceil(sum(s) / (0.9 * target_bytes)))) for v, s in by_part.items()}
+    task, first = F.lit(0), 0
     for v, n in counts.items():
-        salt_n = F.when(F.col(partition_col).cast("string") == F.lit(v), F.lit(n)).otherwise(salt_n)
-    staged = stage(picked.withColumn("__bucket", F.pmod(F.xxhash64(*picked.columns), salt_n)), "compact")
-    out = staged.repartition(sum(counts.values()), partition_col, "__bucket").drop("__bucket")
+        task = F.when(F.col(partition_col).cast("string") == F.lit(v), first + F.pmod(F.monotonically_increasing_id(), F.lit(n))).otherwise(task)
+        first += n
+    staged = stage(picked.withColumn("__task", task.cast("int")), "compact")
+    out = staged.repartitionById(first, F.col("__task")).drop("__task")
     out = out.withColumn(partition_col, F.col(partition_col).cast(part_type))
     overwrite_partitions(out, path, [partition_col])
     after = list_data_files(spark, path)

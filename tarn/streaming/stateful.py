@@ -116,6 +116,8 @@ def keyed_totals_updates(events: DataFrame, key: str = "event_type") -> DataFram
 def keyed_totals_sink(state_dir: str, key: str = "event_type", user: str = "user_id"):
     """``foreachBatch`` body keeping exact running totals per key; ``read_totals`` adds them up.
 
+    Each batch also emits the new totals of the keys that it changes, into its folder of ``updates``.
+
     Each batch writes its new distinct (key, user) ``pairs`` and its own share of the ``totals`` into folders
     named by its id.  A replay writes the same folders again, and no other batch's files are touched.
     """
@@ -133,13 +135,17 @@ def keyed_totals_sink(state_dir: str, key: str = "event_type", user: str = "user
         new_users = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("users"))
         part.join(new_users, key, "left").na.fill(0, ["users"]).write.mode("overwrite").parquet(
             f"{state_dir}/totals/batch={batch_id}")
+        changed = spark.read.parquet(f"{state_dir}/totals/batch={batch_id}").select(key)
+        read_totals(spark, state_dir, key, batch_id).join(changed, key, "left_semi").write.mode("overwrite").parquet(
+            f"{state_dir}/updates/batch={batch_id}")
 
     return sink
 
 
-def read_totals(spark: SparkSession, state_dir: str, key: str = "event_type") -> DataFrame:
-    """Per key: events, distinct users, first and last event time over all batches so far."""
-    return spark.read.parquet(f"{state_dir}/totals").groupBy(key).agg(
+def read_totals(spark: SparkSession, state_dir: str, key: str = "event_type", last: int | None = None) -> DataFrame:
+    """Per key: events, distinct users, first and last event time over all batches so far, or up to the batch ``last``."""
+    parts = spark.read.parquet(f"{state_dir}/totals")
+    return (parts if last is None else parts.where(F.col("batch") <= last)).groupBy(key).agg(
         F.sum("events").alias("events"), F.sum("users").alias("users"),
         F.min("first_event_time").alias("first_event_time"), F.max("last_event_time").alias("last_event_time"))
 

@@ -135,3 +135,50 @@ def test_zorder_separates_strings_with_a_common_prefix(spark):
     assert len(set(keys.values())) > 200
     named = [keys[k] for k in sorted(k for k in keys if k)]
     assert named == sorted(named)
+
+
+def test_a_stored_merge_rejects_repeated_keys(spark, tmp_path):
+    from tarn.streaming.sinks import merge_batch, read_merged
+
+    rows, path = spark.createDataFrame([("k", 1), ("k", 3), ("k", 2)], "k string, v int"), str(tmp_path / "merged")
+    with pytest.raises(ValueError, match="repeated keys"):
+        merge_batch(spark, path, rows, "k")
+    merge_batch(spark, path, rows, "k", ["v"])
+    assert [tuple(r) for r in read_merged(spark, path, "k").collect()] == [("k", 3)]
+
+
+def test_no_compacted_file_exceeds_the_target(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tarn.sources.files import compact, list_data_files
+
+    path, target = str(tmp_path / "events"), 600_000
+    df = spark.range(60_000).select(F.sha2(F.col("id").cast("string"), 256).alias("v"), (F.col("id") % 3).cast("int").alias("day"))
+    df.repartition(40).write.partitionBy("day").parquet(path)
+    before = dict(list_data_files(spark, path))
+    report = compact(spark, path, "day", [0, 1], target)
+    after = dict(list_data_files(spark, path))
+    assert all(new < old for old, new in report.values()) and max(size for file, size in after.items() if "/day=2/" not in file) <= target
+    assert {f for f in before if "/day=2/" in f} == {f for f in after if "/day=2/" in f}
+    assert spark.read.parquet(path).exceptAll(df).isEmpty() and spark.read.parquet(path).count() == 60_000
+
+
+def test_compaction_survives_replays_and_later_batches(spark, tmp_path):
+    from tarn.sources.files import list_data_files
+    from tarn.streaming.sinks import compact_keyed, read_keyed, upsert_batch
+
+    path = str(tmp_path / "state")
+    batches = [spark.createDataFrame([(k, n, k % 2) for k in range(n % 3, 6)], "k int, n int, part int") for n in range(6)]
+    read = lambda: sorted(tuple(r) for r in read_keyed(spark, path, "k", ["n"]).select("k", "n", "part").collect())
+    for i, batch in enumerate(batches):
+        upsert_batch(path, batch, "k", ["n"], partition_by=["part"])
+        if i in (2, 4):
+            before, files = read(), set(list_data_files(spark, path))
+            assert compact_keyed(spark, path, "k", ["n"]) == len(files)
+            assert read() == before and set(list_data_files(spark, path)) == files
+            upsert_batch(path, batch, "k", ["n"], partition_by=["part"])
+            assert read() == before
+    assert read() == [(0, 3, 0), (1, 4, 1), (2, 5, 0), (3, 5, 1), (4, 5, 0), (5, 5, 1)]
+    # one that stopped before its list of files was written counts for nothing
+    spark.range(1).write.parquet(f"{path}.compacted/rows-9")
+    assert len(read()) == 6

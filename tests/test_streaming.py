@@ -114,6 +114,8 @@ def test_keyed_totals_sink_replay_is_idempotent(spark, tmp_path):
     sink(df.limit(1), 1)
     got = sorted((r["event_type"], r["events"], r["users"]) for r in stateful.read_totals(spark, state).collect())
     assert got == [("a", 3, 2), ("b", 1, 1)]
+    emitted = spark.read.parquet(f"{state}/updates").select("batch", "event_type", "events", "users").collect()
+    assert sorted(map(tuple, emitted)) == [(0, "a", 2, 2), (0, "b", 1, 1), (1, "a", 3, 2)]
 
 
 def test_count_windows_stream(spark, tmp_path):
