@@ -24,6 +24,9 @@ END = "\n▁\n"
 ALONE = "\ue000"
 #: Words whose ids are kept; a full cache is emptied.
 CACHED_WORDS = 200_000
+#: Text handled at once, and rows decoded at once: the words of a text take many times its size.
+SLICE_BYTES = 1 << 20
+SLICE_ROWS = 500
 #: The longest word that is kept, and merged together with others.
 SHORT = 64
 #: Numbers of symbols: code points, then longer pieces; and the place of what is no pair.
@@ -193,7 +196,7 @@ def encode_pieces(docs: DataFrame, model: str, text: str = "text", ids: str = "i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = merger(content.value)
-        for rows, texts in slices(batches, "__source"):
+        for rows, texts in slices(batches, "__source", SLICE_BYTES):
             found = own.encode([x.decode("utf-8", "replace") for x in texts])
             ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
@@ -212,7 +215,7 @@ def decode_pieces(docs: DataFrame, model: str, ids: str = "ids", text: str = "te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = merger(content.value).model.decode
-        for rows in batches:
+        for rows in (batch.slice(i, SLICE_ROWS) for batch in batches for i in range(0, batch.num_rows, SLICE_ROWS)):
             lists = rows["__source"].fill_null([])
             flat, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
             texts = [decode(flat[a:b].tolist()) if b > a else "" for a, b in zip(ends[:-1], ends[1:])]
