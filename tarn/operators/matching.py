@@ -8,8 +8,8 @@ mail volume and are never collected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
+import pickle
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,8 +19,6 @@ from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from tarn.functions.text import vectorize
-from tarn.operators.common import spread
-from tarn.session import work_path
 from tarn.sources.files import stage
 
 RATIONALE = "toy matcher: lexical + hints"
@@ -174,8 +172,8 @@ def apply_synonyms(lines: DataFrame, catalog: DataFrame, text_col: str = "origin
 
 # ---- candidate generation -----------------------------------------------------------------------
 
-#: Catalog entries that are scored at once, and queries in one score matrix.
-BLOCK_SKUS, TILE_QUERIES = 20_000, 512
+#: Catalog entries that are scored at once, queries that one task scores against them, and queries in one score matrix.
+BLOCK_SKUS, PART_QUERIES, TILE_QUERIES = 20_000, 50_000, 512
 RECALL_SCHEMA = "query string, recall string, sku string, score double"
 
 
@@ -197,16 +195,16 @@ def term_weights(catalog: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFr
     return counted.join(documents, "term", "left").groupBy("sku", "text").agg(F.collect_list(weight).alias("weights"))
 
 
-def _catalog_blocks(entries: Iterator) -> Iterator[tuple]:
-    """(skus, places and weights of each term, vectors) of up to BLOCK_SKUS ``entries`` at a time."""
-    while block := sorted(islice(entries, BLOCK_SKUS), key=lambda entry: entry["sku"] or ""):
-        places: dict[str, list] = {}
-        for i, entry in enumerate(block):
-            for term, weight in entry["weights"]:
-                places.setdefault(term, []).append((i, weight))
-        weights = {t: (np.array([i for i, _ in x]), np.array([w for _, w in x])) for t, x in places.items()}
-        vectors = np.stack(list(vectorize(pd.Series([entry["text"] for entry in block]))))
-        yield np.array([entry["sku"] for entry in block], object), weights, vectors.astype(np.float64)
+def _pack_block(entries: pd.DataFrame) -> pd.DataFrame:
+    """One block of the catalog, ready to be searched: skus, places and weights of each term, vectors."""
+    entries = entries.sort_values("sku", na_position="first", kind="stable")
+    places: dict[str, list] = {}
+    for i, terms in enumerate(entries["weights"]):
+        for term in terms:
+            places.setdefault(term["term"], []).append((i, term["weight"]))
+    weights = {t: (np.array([i for i, _ in x]), np.array([w for _, w in x])) for t, x in places.items()}
+    packed = pickle.dumps((entries["sku"].to_numpy(), weights, np.stack(list(vectorize(entries["text"])))))
+    return pd.DataFrame({"block": entries["block"].iloc[:1], "packed": [packed]})
 
 
 def _best(scores: np.ndarray, k: int) -> np.ndarray:
@@ -217,23 +215,27 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
     return found[np.argsort(-scores[found], kind="stable")][:k]
 
 
-def _recall(bc, depth: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        skus, weights, vectors = bc.value
-        for pdf in batches:
-            for first in range(0, len(pdf), TILE_QUERIES):
-                part = pdf.iloc[first:first + TILE_QUERIES]
-                lexical = np.zeros((len(part), len(skus)))
-                for row, terms in enumerate(part["terms"]):
-                    for places, weight in (weights[t] for t in terms if t in weights):
-                        lexical[row, places] += weight
-                # rounded, so that equal vectors tie wherever they stand in the matrix
-                cosine = np.round(np.stack(list(vectorize(part["query"]))).astype(np.float64) @ vectors.T, 9)
-                for name, scores in (("lexical", lexical), ("vector", cosine)):
-                    best = [_best(row, depth) for row in scores]
-                    row, place = np.repeat(np.arange(len(best)), [len(x) for x in best]), np.concatenate(best)
-                    yield pd.DataFrame({"query": part["query"].to_numpy()[row], "recall": name, "sku": skus[place],
-                                        "score": scores[row, place]})
+def _recall(depth: int):
+    """Cogroup body: the ``depth`` best entries of one catalog block for each query, by terms and by vectors."""
+    def run(queries: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"query": [], "recall": [], "sku": [], "score": []}, dtype=object)]
+        if not len(queries) or not len(blocks):
+            return found[0]
+        skus, weights, vectors = pickle.loads(blocks["packed"].iloc[0])
+        vectors = vectors.astype(np.float64)
+        for first in range(0, len(queries), TILE_QUERIES):
+            part = queries.iloc[first:first + TILE_QUERIES]
+            lexical = np.zeros((len(part), len(skus)))
+            for row, terms in enumerate(part["terms"]):
+                for places, weight in (weights[t] for t in terms if t in weights):
+                    lexical[row, places] += weight
+            # rounded, so that equal vectors tie wherever they stand in the matrix
+            cosine = np.round(np.stack(list(vectorize(part["query"]))).astype(np.float64) @ vectors.T, 9)
+            for name, scores in (("lexical", lexical), ("vector", cosine)):
+                best = [_best(row, depth) for row in scores]
+                row, place = np.repeat(np.arange(len(best)), [len(x) for x in best]), np.concatenate(best)
+                found.append(pd.DataFrame({"query": part["query"].to_numpy()[row], "recall": name, "sku": skus[place], "score": scores[row, place]}))
+        return pd.concat(found[1:])
 
     return run
 
@@ -243,24 +245,28 @@ def generate_candidates(items: DataFrame, catalog: DataFrame, k: int = 10, depth
     """Top-``k`` active catalog entries per item, fusing BM25 and hashed-vector recall by reciprocal rank.
 
     The query is ``normalized_name``, or ``raw_mention`` when that is empty;
-    each distinct query is searched once.  The catalog may have any size: it
-    passes through the driver in blocks of ``BLOCK_SKUS`` entries, each block
-    is broadcast and leaves at most ``depth`` entries per query and recall
-    method, and the final ranks are taken over all blocks.
+    each distinct query is searched once.  The catalog may have any size: tasks
+    pack it into blocks of about ``BLOCK_SKUS`` entries, and each block meets each
+    part of the queries in a task of its own.  There it leaves at most ``depth``
+    entries per query and recall method; the final ranks are taken over all blocks.
     """
     spark = items.sparkSession
     query = F.when(F.length(F.trim("normalized_name")) > 0, F.col("normalized_name")).otherwise(F.col("raw_mention"))
     lines = stage(items.select(F.col("mail_id").cast("long"), F.col("line_index").cast("int"), query.alias("query")), "lines")
     queries = stage(lines.select("query").where("query is not null").distinct().withColumn(
         "terms", F.array_sort(F.array_distinct(_terms(F.col("query"))))), "queries")
-    path = work_path(spark, "recall")
-    spark.createDataFrame([], RECALL_SCHEMA).write.parquet(path)
-    for block in _catalog_blocks(term_weights(catalog.where("active")).toLocalIterator()):
-        bc = spark.sparkContext.broadcast(block)
-        spread(queries).mapInPandas(_recall(bc, depth), RECALL_SCHEMA).write.mode("append").parquet(path)
-        bc.unpersist()
+    entries = stage(term_weights(catalog.where("active")), "catalog_terms")
+    blocks = max(1, -(-entries.count() // BLOCK_SKUS))
+    parts = max(spark.sparkContext.defaultParallelism // blocks, -(-queries.count() // PART_QUERIES), 1)
+    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    packed = stage(entries.withColumn("block", F.pmod(F.xxhash64("sku"), F.lit(blocks)).cast("int")).groupBy("block").applyInPandas(_pack_block, "block int, packed binary"), "catalog_blocks")
+    asked = queries.withColumn("part", F.pmod(F.xxhash64("query"), F.lit(parts)).cast("int")).withColumn("block", numbers(blocks))
+    # a given number of tasks, as small ones would otherwise be joined into one
+    deal = lambda df: df.repartition(2 * blocks * parts, "block", "part").groupBy("block", "part")
+    searched = deal(asked).cogroup(deal(packed.withColumn("part", numbers(parts))))
+    recalled = stage(searched.applyInPandas(_recall(depth), RECALL_SCHEMA), "recall")
     place = F.row_number().over(Window.partitionBy("query", "recall").orderBy(F.desc("score"), "sku"))
-    found = spark.read.schema(RECALL_SCHEMA).parquet(path).withColumn("place", place).where(F.col("place") <= depth)
+    found = recalled.withColumn("place", place).where(F.col("place") <= depth)
     fused = found.groupBy("query", "sku").agg(
         F.min(F.when(F.col("recall") == "lexical", F.col("place"))).alias("lexical_rank"),
         F.min(F.when(F.col("recall") == "vector", F.col("place"))).alias("vector_rank"),

@@ -91,7 +91,7 @@ def customers(spark: SparkSession, root: str) -> DataFrame:
     accounts = load(spark, root, "crm_accounts")
     m = mt.match_accounts(_mails(spark, root), accounts)
     cur = accounts.select(F.col("account_id").alias("__acc"), F.col("currency").alias("currency"))
-    j = m.join(F.broadcast(cur), F.col("account_id") == F.col("__acc"), "left")
+    j = m.join(cur, F.col("account_id") == F.col("__acc"), "left")
     return j.select("mail_id", F.col("external_id").alias("customer_id"), "currency")
 
 
@@ -143,7 +143,7 @@ def quote_value_by_account(spark: SparkSession, root: str, items: DataFrame) ->
     prices = cat.select(F.col("sku").alias("candidate_sku"), "list_price")
     qty = items.select(*KEYS, "qty")
     j = (d.join(qty, KEYS, "left").join(m, "mail_id", "left").join(months, "mail_id")
-         .join(F.broadcast(prices), "candidate_sku", "left"))
+         .join(prices, "candidate_sku", "left"))
     priced = F.col("list_price").isNotNull()
     # exact decimal products, so the sum does not depend on the order rows arrive in
     value = F.sum(F.when(priced, F.col("qty").cast("decimal(18,3)") * F.col("list_price")))
@@ -164,7 +164,7 @@ def tender_mails_to_quotes(spark: SparkSession, root: str, provider: str = "gene
     items = stage(extract_tender_items(spark, root), "tender_items").withColumnRenamed("line_index", "line_no")
     cands = mt.generate_candidates(items.withColumnRenamed("line_no", "line_index"), cat, 10)
     names = cat.select("sku", "sku_name", F.col("unit").alias("sku_unit"), "list_price")
-    pairs = (cands.withColumnRenamed("line_index", "line_no").join(F.broadcast(names), "sku")
+    pairs = (cands.withColumnRenamed("line_index", "line_no").join(names, "sku")
              .join(items.select(*KEYS, "normalized_name", "unit"), KEYS))
     scored = pairs.withColumn("score", mt.score_candidate(F.col("normalized_name"), F.col("unit"), F.col("sku_name")))
     decided = mt.best_candidate(items, scored, KEYS, first="rank")
