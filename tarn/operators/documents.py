@@ -87,7 +87,7 @@ def render_prompts(docs: DataFrame, template: str = PROMPT_TEMPLATE, max_tokens:
 
 # Line-item layouts of tender mails, tried in order; groups are qty, unit and name.
 NUMBER = r"([0-9]+(?:[.,][0-9]+)?)"
-UNIT = r"([A-Za-zÀ-ÿ]+)"
+UNIT = r"([A-Za-zÀ-ÿ]+)\.?"
 LAYOUTS = [
     ("table", rf"^\s*[0-9]+\s*\|\s*{NUMBER}\s*\|\s*{UNIT}\s*\|\s*(.+?)\s*$", (1, 2, 3)),
     ("csv", rf"^\s*[0-9]+;{NUMBER};{UNIT};(.+?)\s*$", (1, 2, 3)),
@@ -96,6 +96,7 @@ LAYOUTS = [
     ("position", rf"^\s*Pos\.?\s*[0-9]+:\s*(.+?)\s+-\s+{NUMBER}\s*{UNIT}\s*$", (2, 3, 1)),
     ("qty", rf"^\s*(.+?)\s+qty\s+{NUMBER}\s*{UNIT}\s*$", (2, 3, 1)),
 ]
+ROW_NUMBER = r"^\s*[0-9]+\s+"
 STANDARD = r"(?i)\b((?:EN|ISO|DIN)\s?[0-9]{2,5})\b"
 
 
@@ -118,7 +119,10 @@ def extract_items(docs: DataFrame, text_col: str = "text",
                   "unit string, packaging string, standards array<string>, price double, context_span string")
         return docs.select("mail_id", text_col).mapInPandas(lambda it: (model(p) for p in it), schema)
     lines = spread(docs.select("mail_id", F.posexplode(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"))
-                               .alias("line_index", "line")))
+                               .alias("line_index", "raw")))
+    # rows of a table in the mail's HTML may begin with their number
+    rest = F.regexp_replace("raw", ROW_NUMBER, "")
+    lines = lines.withColumn("line", F.when(rest.rlike("|".join(f"(?:{pattern})" for _, pattern, _ in LAYOUTS)), rest).otherwise(F.col("raw")))
     qty = name = unit = layout = None
     for lname, pattern, (gq, gu, gn) in reversed(LAYOUTS):
         hit = F.col("line").rlike(pattern)
@@ -129,7 +133,7 @@ def extract_items(docs: DataFrame, text_col: str = "text",
         unit = F.when(hit, u).otherwise(unit) if unit is not None else F.when(hit, u)
         name = F.when(hit, n).otherwise(name) if name is not None else F.when(hit, n)
         layout = F.when(hit, F.lit(lname)).otherwise(layout) if layout is not None else F.when(hit, F.lit(lname))
-    items = lines.select("mail_id", F.col("line_index").cast("int"), F.trim("line").alias("raw_mention"),
+    items = lines.select("mail_id", F.col("line_index").cast("int"), F.trim("raw").alias("raw_mention"),
                          name.alias("__name"), qty.alias("__qty"), unit.alias("__unit"), layout.alias("layout"))
     items = items.where(F.col("layout").isNotNull())
     return items.select(
