@@ -1,4 +1,10 @@
-"""Passages that an earlier document already holds, found by hashes of word runs that are grouped by prefix."""
+"""Passages that an earlier document already holds, found in suffix trees over words.
+
+Each task builds the subtrees of one group of suffixes.  Passages that are alike have the same anchor: the
+pair of words with the least hash among theirs.  So suffixes are grouped by the text from their anchor on, by as
+many words of it as make the groups fit in memory, and neighbouring suffixes, which mostly share an anchor,
+travel as one piece of text.  The internal nodes at the depth of interest hold the repeats.
+"""
 
 from __future__ import annotations
 
@@ -12,25 +18,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.store import checkpoint, pack, partitions, prepare, unpack
-from tarn.llm.words import hash_runs, hashed
+from tarn.llm.words import Texts, hash_runs, hash_words, hashed, mix
 
 #: Suffixes that one task holds, and text bytes that one task cuts.
-GROUP_SUFFIXES = 4_000_000
+GROUP_SUFFIXES = 2_000_000
 GROUP_BYTES = 48 << 20
+#: Pieces of text in one row of a shuffle, at most.
+ROW_PIECES = 1 << 16
 #: Bits that tell prefixes of one word and of two words apart.
 PREFIX_BITS = (12, 16)
 NO_ID = (1 << 63) - 1
 
 
-def _prefixes(words: np.ndarray) -> list[np.ndarray]:
-    """For each suffix: the number of its first word, and of its first two (the last suffix has just one)."""
-    pairs = np.append(hash_runs(words, 2), words[-1:])
-    return [(x >> np.uint64(64 - bits)).astype(np.int64) for x, bits in zip((words, pairs), PREFIX_BITS)]
+@dataclass
+class Suffixes:
+    """The suffixes of some texts that are at least ``length`` words long.
+
+    ``at``: the first word; ``paths``: hash of the first ``length`` words; ``anchors``: where the least pair of
+    them begins; ``prefixes``: numbers of one word and of two words from the anchor on.
+    """
+
+    at: np.ndarray
+    paths: np.ndarray
+    anchors: np.ndarray
+    prefixes: list[np.ndarray]
+
+    @classmethod
+    def of(cls, part: Texts, length: int) -> Suffixes:
+        at, paths = part.runs(length)
+        width = min(2, length)
+        pairs = hash_runs(part.words, width)
+        least, anchors = pairs[at], at.copy()
+        for k in range(1, length - width + 1):
+            here = pairs[at + k]
+            less = here < least
+            least[less], anchors[less] = here[less], at[less] + k
+        prefixes = [(mix(x) >> np.uint64(64 - bits)).astype(np.int64) for x, bits in zip((part.words[anchors], least), PREFIX_BITS)]
+        return cls(at, paths, anchors, prefixes)
 
 
 @dataclass(frozen=True)
 class Groups:
-    """Where the suffixes with each prefix go.
+    """Where the suffixes with each prefix, read from their anchor on, go.
 
     A prefix of one word is enough where few suffixes have it; a more common one is extended by the next
     word, and one that is still too common by the whole path down to the depth of interest.
@@ -53,21 +82,20 @@ class Groups:
         wide = np.cumsum(np.where(small, 0, parts)) - parts + offset
         return cls(offset + int(parts[~small].sum()), first, np.where(small, packed, wide), parts)
 
-    def of(self, words: np.ndarray, at: np.ndarray, paths: np.ndarray) -> np.ndarray:
-        one, two = (x[at] for x in _prefixes(words))
-        extended = self.two[two] + (paths % self.parts[two].astype(np.uint64)).astype(np.int64)
+    def of(self, suffixes: Suffixes) -> np.ndarray:
+        one, two = suffixes.prefixes
+        extended = self.two[two] + (suffixes.paths % self.parts[two].astype(np.uint64)).astype(np.int64)
         return np.where(self.one[one] >= 0, self.one[one], extended)
 
 
-def plan_groups(texts: DataFrame) -> tuple[Groups, int]:
+def plan_groups(texts: DataFrame, length: int) -> tuple[Groups, int]:
     """Groups of bounded size from the prefix counts of all suffixes, and the bytes of all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, size = [np.zeros(1 << bits, np.int64) for bits in PREFIX_BITS], 0
         for part in hashed(batches):
             size += len(part.data)
-            if len(part.words):
-                for total, prefix in zip(totals, _prefixes(part.words)):
-                    total += np.bincount(prefix, minlength=len(total))
+            for total, prefix in zip(totals, Suffixes.of(part, length).prefixes):
+                total += np.bincount(prefix, minlength=len(total))
         place = np.concatenate([np.flatnonzero(t) + (i << 32) for i, t in enumerate(totals)] + [np.array([2 << 32])])
         yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(np.concatenate([*(t[t > 0] for t in totals), [size]]))], names=["place", "n"])
 
@@ -79,22 +107,35 @@ def plan_groups(texts: DataFrame) -> tuple[Groups, int]:
     return Groups.plan(totals[0], totals[1], max(each, 1)), int(totals[2][0])
 
 
-def _later(paths: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Which suffixes share their path with one of a smaller id.
+def deep_leaves(words: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the suffixes that begin ``at`` share their first ``length`` words with another, and their node.
 
-    Sorted paths are the leaves of the subtree in order; equal neighbours hang below one internal node at
-    least as deep as the path is long.
+    The suffix tree is built from the root down: at each depth, the suffixes below a node are sorted by their
+    next word, which splits the node.  A suffix alone on its edge is a leaf that holds no repeat, and needs no
+    further look.  Those left at the end hang below internal nodes; leaves of one node are neighbours.
     """
-    order = np.argsort(paths)
-    ordered = paths[order]
-    same = ordered[1:] == ordered[:-1]
-    inner = np.append(same, False) | np.append(False, same)
-    order, ordered = order[inner], ordered[inner]
-    if not len(order):
-        return order
-    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    least = np.repeat(np.minimum.reduceat(ids[order], first), np.diff(np.append(first, len(order))))
-    return order[ids[order] > least]
+    numbers = np.unique(words, return_inverse=True)[1].astype(np.uint64)
+    leaves, nodes = np.arange(len(at)), np.zeros(len(at), np.uint64)
+    for depth in range(length):
+        if not len(leaves):
+            break
+        edges = nodes << np.uint64(32) | numbers[at[leaves] + depth]
+        order = np.argsort(edges)
+        edges = edges[order]
+        new = np.append(True, edges[1:] != edges[:-1])
+        shared = ~(new & np.append(new[1:], True))
+        leaves, nodes = leaves[order[shared]], np.cumsum(new[shared]).astype(np.uint64)
+    return leaves, nodes
+
+
+def _later(words: np.ndarray, at: np.ndarray, length: int, ids: np.ndarray) -> np.ndarray:
+    """Which suffixes share their first ``length`` words with one of a smaller id."""
+    leaves, nodes = deep_leaves(words, at, length)
+    if not len(leaves):
+        return leaves
+    first = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1]))
+    least = np.repeat(np.minimum.reduceat(ids[leaves], first), np.diff(np.append(first, len(leaves))))
+    return leaves[ids[leaves] > least]
 
 
 def _bucket(rows, count: int):
@@ -122,40 +163,54 @@ def repeated_places(texts: DataFrame, length: int, groups: Groups, buckets: int)
     A slice of documents first decides among its own suffixes and sends on only the first of equal ones,
     so that a passage in very many documents reaches its group once per slice.
     """
+    def send(groups: np.ndarray, **columns: np.ndarray) -> Iterator[tuple[np.ndarray, dict]]:
+        order = np.argsort(groups, kind="stable")
+        cuts = np.flatnonzero((np.diff(groups[order], prepend=-1) != 0) | (np.arange(len(order)) % ROW_PIECES == 0))
+        for some in np.split(order, cuts[1:]) if len(order) else ():
+            yield some, {"group": int(groups[some[0]])} | {name: pack(values[some]) for name, values in columns.items()}
+
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in hashed(batches):
-            at, paths = part.runs(length)
-            if not len(at):
-                continue
+            found = Suffixes.of(part, length)
+            at = found.at
             text = np.searchsorted(part.bounds, at, "right") - 1
-            ids, rows, places = part.rows["id"].to_numpy()[text], part.rows["row"].to_numpy()[text], (at - part.bounds[text]).astype(np.uint32)
+            ids, rows = (part.rows[c].to_numpy()[text] for c in ("id", "row"))
+            places, group = (at - part.bounds[text]).astype(np.uint32), groups.of(found)
             decided = np.zeros(len(at), bool)
-            decided[_later(paths, ids)] = True
-            group = groups.of(part.words, at, paths).astype(np.uint16 if groups.count < 1 << 16 else np.int64)
-            order = np.argsort(group, kind="stable")
-            for done in (False, True):
-                chosen = order[decided[order] == done]
-                cuts = np.flatnonzero(np.diff(group[chosen].astype(np.int64), prepend=-1))
-                for i, some in zip(group[chosen[cuts]].tolist(), np.split(chosen, cuts[1:])):
-                    if len(some):
-                        # as a distance from the id a row number takes no room where ids are unique
-                        row = [i, None if done else pack(paths[some]), pack(ids[some]), pack(rows[some] - ids[some]), pack(places[some])]
-                        yield pa.RecordBatch.from_arrays([pa.array([row[0]], pa.int32()), *(pa.array([x], pa.binary()) for x in row[1:])], names=["group", "paths", "ids", "rows", "places"])
+            decided[_later(part.words, at, length, ids)] = True
+            # as a distance from the id a row number takes no room where ids are unique
+            for _, row in send(group[decided], ids=ids[decided], rows=(rows - ids)[decided], places=places[decided]):
+                yield pa.RecordBatch.from_pylist([row], schema)
+            left = np.flatnonzero(~decided)
+            cuts = np.flatnonzero((np.diff(at[left], prepend=-2) != 1) | (np.diff(found.anchors[left], prepend=-1) != 0) | (np.diff(group[left], prepend=-1) != 0))
+            first, last = left[cuts], left[np.append(cuts[1:], len(left))[:len(cuts)] - 1]
+            begin, end = part.starts[at[first]], part.ends[at[last] + length - 1]
+            sizes = (at[last] - at[first] + length).astype(np.uint32)
+            for some, row in send(group[first], ids=ids[first], rows=(rows - ids)[first], places=places[first], sizes=sizes):
+                pieces = b"\n".join([part.data[a:b] for a, b in zip(begin[some].tolist(), end[some].tolist())])
+                yield pa.RecordBatch.from_pylist([row | {"pieces": pack(np.frombuffer(pieces, np.uint8))}], schema)
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[tuple[bytes, bytes, bytes, bytes]]] = {}
+        held: dict[int, list[dict]] = {}
         for batch in batches:
-            for group, paths, ids, rows, places in zip(*(c.to_pylist() for c in batch.columns)):
-                if paths is None:
-                    yield from deal(unpack(ids, np.int64) + unpack(rows, np.int64), unpack(places, np.uint32))
+            for row in batch.to_pylist():
+                if row["pieces"] is None:
+                    yield from deal(unpack(row["ids"], np.int64) + unpack(row["rows"], np.int64), unpack(row["places"], np.uint32))
                 else:
-                    held.setdefault(group, []).append((paths, ids, rows, places))
+                    held.setdefault(row["group"], []).append(row)
         while held:
             parts = held.popitem()[1]
-            ids = np.concatenate([unpack(x[1], np.int64) for x in parts])
-            later = np.sort(_later(np.concatenate([unpack(x[0], np.uint64) for x in parts]), ids))
-            rows = ids[later] + np.concatenate([unpack(x[2], np.int64) for x in parts])[later]
-            yield from deal(rows, np.concatenate([unpack(x[3], np.uint32) for x in parts])[later])
+            words = np.concatenate([hash_words(unpack(x.pop("pieces"), np.uint8))[0] for x in parts])
+            ids, rows, places, sizes = (np.concatenate([unpack(x[c], kind) for x in parts]) for c, kind in (("ids", np.int64), ("rows", np.int64), ("places", np.uint32), ("sizes", np.uint32)))
+            # a piece of n words holds the suffixes of its first n - length + 1
+            starts, count = np.cumsum(sizes, dtype=np.int64) - sizes, sizes.astype(np.int64) - length + 1
+            piece = np.repeat(np.arange(len(sizes)), count)
+            within = np.arange(len(piece)) - (np.cumsum(count) - count)[piece]
+            later = _later(words, starts[piece] + within, length, ids[piece])
+            piece, within = piece[later], within[later]
+            order = np.lexsort((within, piece))
+            piece, within = piece[order], within[order]
+            yield from deal(ids[piece] + rows[piece], places[piece] + within.astype(np.uint32))
 
     def deal(rows: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
         bucket = _bucket(rows, buckets)
@@ -166,7 +221,8 @@ def repeated_places(texts: DataFrame, length: int, groups: Groups, buckets: int)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(bucket[order[cuts]].astype(np.int64)), pa.array([pack(rows[x]) for x in some], pa.binary()), pa.array([pack(places[x]) for x in some], pa.binary())], names=["bucket", "rows", "places"])
 
-    sent = texts.mapInArrow(suffixes, "group int, paths binary, ids binary, rows binary, places binary")
+    schema = pa.schema([("group", pa.int32()), *((c, pa.binary()) for c in ("ids", "rows", "places", "sizes", "pieces"))])
+    sent = texts.mapInArrow(suffixes, "group int, ids binary, rows binary, places binary, sizes binary, pieces binary")
     return sent.repartition(groups.count, "group").mapInArrow(decide, "bucket long, rows binary, places binary")
 
 
@@ -181,7 +237,7 @@ def remove_repeats(docs: DataFrame, length: int = 13, doc_id: str = "doc_id", te
     Rows that repeat a doc_id, or have none, don't remove each other's passages, and each is cut at its own places.
     """
     texts = numbered(docs, doc_id, text)
-    groups, size = plan_groups(texts)
+    groups, size = plan_groups(texts, length)
     buckets = partitions(docs.sparkSession, size, GROUP_BYTES) | 1
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
