@@ -267,6 +267,7 @@ def remove_repeats(docs: DataFrame, length: int = 13, doc_id: str = "doc_id", te
         return pa.table([left["id"], pa.array(counts, pa.int64()), pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), pa.array(kept, pa.binary()).cast(pa.string())], names=["id", "n_words", "removed", "text"])
 
     places = repeated_places(texts, length, groups, buckets)
-    bucketed = texts.withColumn("bucket", _bucket(F.col("row"), buckets))
-    done = bucketed.groupBy("bucket").cogroup(places.groupBy("bucket")).applyInArrow(cut, "id long, n_words long, removed array<struct<start: int, end: int>>, text string")
+    # as many partitions as buckets, whatever the session's setting, so that tasks stay small
+    bucketed = texts.withColumn("bucket", _bucket(F.col("row"), buckets)).repartition(buckets, "bucket")
+    done = bucketed.groupBy("bucket").cogroup(places.repartition(buckets, "bucket").groupBy("bucket")).applyInArrow(cut, "id long, n_words long, removed array<struct<start: int, end: int>>, text string")
     return done.select(F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "n_words", "removed", "text")

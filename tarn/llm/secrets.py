@@ -23,6 +23,8 @@ DIGIT = re.compile(r"[0-9]")
 KINDS = ("assign", "access", "hex", "random")
 #: Texts that ordinary identifiers are learned from, at most.
 SAMPLE_TEXTS = 2_000
+#: Words drawn from each of them, and long strings, at most; evenly over the whole text.
+TEXT_WORDS = 40
 SAMPLE_STRINGS = 20_000
 #: Mean log-likelihood ratio per character from which a string counts as random.
 LEAST_RATIO = 0.5
@@ -79,14 +81,19 @@ def random_strings(n: int, seed: int = 3) -> list[str]:
     return ["".join(rng.choice(alphabets[i % len(alphabets)], rng.integers(16, 48))) for i in range(n)]
 
 
-def identifiers(texts: Iterable[str], n: int) -> list[str]:
-    """Words of the texts, and names built from them as programs and links do."""
-    words = []
-    for text in texts:
-        clean = HEX.sub(" ", ACCESS.sub(" ", ASSIGN.sub(" ", text)))
-        words += [w for w in re.findall(r"[A-Za-z]{2,}", clean)]
-        if len(words) >= 4 * n:
-            break
+def _evenly(found: list[str], n: int) -> list[str]:
+    """At most ``n`` of the strings, at even distances from the first to the last."""
+    return found if len(found) <= n else [found[i * len(found) // n] for i in range(n)]
+
+
+def ordinary_strings(text: str, n: int = TEXT_WORDS) -> tuple[list[str], list[str]]:
+    """Words outside known forms, and long strings without a known form, from all over the text."""
+    clean = HEX.sub(" ", ACCESS.sub(" ", ASSIGN.sub(" ", text)))
+    return _evenly(re.findall(r"[A-Za-z]{2,}", clean), n), _evenly(CANDIDATE.findall(clean), n)
+
+
+def identifiers(words: list[str], n: int) -> list[str]:
+    """``n`` names built from the words as programs and links do."""
     if not words:
         words = ["get", "set", "user", "name", "value", "index", "file", "path", "item", "count"]
     forms = ["{a}_{b}_{c}", "{a}{B}{C}", "{a}-{b}-{c}", "{A}_{B}{i}", "{a}/{b}/{i}", "{a}{i}", "{U}_{V}", "{a}{b}{c}"]
@@ -98,17 +105,25 @@ def identifiers(texts: Iterable[str], n: int) -> list[str]:
 
 
 def fit_on(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> CharacterModel:
-    """A model from generated random strings and identifiers of at most SAMPLE_TEXTS documents.
+    """A model from generated random strings and identifiers in the words of at most SAMPLE_TEXTS documents.
 
-    The documents with the least hashed ids serve, so reruns learn the same.  Every fifth text is held out
-    to set the bound for strings without a digit.
+    The documents with the least hashed ids serve, so reruns learn the same.  Each gives up to TEXT_WORDS words
+    from all over its text.  Every fifth text is held out to set the bound for strings without a digit.
     """
-    least = docs.select(F.col(doc_id).alias("id"), F.xxhash64(doc_id).alias("h")).where(F.col("id").isNotNull()).orderBy("h", "id").limit(SAMPLE_TEXTS)
-    sample = docs.join(F.broadcast(least.select("id").distinct()), F.col(doc_id) == F.col("id")).select(F.substring(text, 1, 2000))
-    texts = sorted(r[0] for r in sample.limit(SAMPLE_TEXTS).collect() if r[0])
-    held, learned = texts[::5], [t for i, t in enumerate(texts) if i % 5]
-    model = CharacterModel.fit([*((s, 1) for s in random_strings(SAMPLE_STRINGS)), *((s, 0) for s in identifiers(learned, SAMPLE_STRINGS))])
-    return model.held_against([s for s in identifiers(held, SAMPLE_STRINGS // 4) if len(s) >= 16] + [s for t in held for s in CANDIDATE.findall(t)])
+    least = docs.select(F.col(doc_id).alias("id"), F.xxhash64(doc_id).alias("h")).where(F.col("id").isNotNull()).orderBy("h", "id").limit(SAMPLE_TEXTS).distinct()
+    sample = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(least), "id").select("h", "text")
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in slices(batches):
+            words, runs = zip(*(ordinary_strings(x.decode("utf-8", "replace")) for x in texts))
+            yield pa.RecordBatch.from_arrays([rows["h"], *(pa.array(x, pa.list_(pa.string())) for x in (words, runs))], names=["h", "words", "runs"])
+
+    drawn = sorted(prepare(sample).mapInArrow(draw, "h long, words array<string>, runs array<string>").limit(SAMPLE_TEXTS).collect())
+    held, learned = drawn[::5], [r for i, r in enumerate(drawn) if i % 5]
+    ordinary = identifiers([w for r in learned for w in r["words"]], SAMPLE_STRINGS)
+    model = CharacterModel.fit([*((s, 1) for s in random_strings(SAMPLE_STRINGS)), *((s, 0) for s in ordinary)])
+    names = identifiers([w for r in held for w in r["words"]], SAMPLE_STRINGS // 4)
+    return model.held_against([s for s in names if len(s) >= 16] + [s for r in held for s in r["runs"]])
 
 
 def find_secrets(text: str, model: CharacterModel, least: float = LEAST_RATIO) -> list[tuple[int, int, int]]:

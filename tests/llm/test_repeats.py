@@ -1,9 +1,10 @@
 """Removal of repeated passages against a plain version of the same rule."""
 
+import numpy as np
 import pytest
 
 import tarn.llm.repeats as repeats
-from tarn.llm.repeats import remove_repeats
+from tarn.llm.repeats import deep_leaves, remove_repeats
 
 
 def plain(docs, length=13):
@@ -48,3 +49,15 @@ def test_rows_that_share_an_id_are_cut_at_their_own_places(spark):
     docs = [(1, passage), (None, f"x y {passage} z"), (None, clean[0]), (None, clean[1]), (7, f"{passage} end"), (7, clean[2]), (7, clean[3])]
     got = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert sorted((str(r["doc_id"]), r["text"]) for r in got) == sorted([("1", passage), ("None", "x y z"), ("None", clean[0]), ("None", clean[1]), ("7", "end"), ("7", clean[2]), ("7", clean[3])])
+
+
+def test_leaves_below_deep_nodes():
+    rng = np.random.default_rng(5)
+    words = rng.integers(0, 3, 400).astype(np.uint64)
+    at = rng.permutation(390)
+    for length in (1, 4, 9):
+        leaves, nodes = deep_leaves(words, at, length)
+        paths = [tuple(words[i:i + length]) for i in at]
+        assert sorted(leaves.tolist()) == [i for i, p in enumerate(paths) if paths.count(p) > 1]
+        assert len({(paths[i], n) for i, n in zip(leaves, nodes.tolist())}) == len(set(nodes.tolist())) == len({paths[i] for i in leaves})
+    assert len(deep_leaves(words[:0], at[:0], 3)[0]) == 0
