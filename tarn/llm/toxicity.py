@@ -18,11 +18,13 @@ SAMPLE = 6_000
 VOCABULARY_BITS = 17
 STEM_BYTES = 4
 SIZE, WIDTHS, FILTERS = 8, (1, 2, 3), 6
-EPOCHS = 4
-#: Speed of the embeddings against the other layers; they have far more numbers than there are texts.
-WORD_RATE = 0.1
-#: Logit that a filter response of 1 above chance starts with.
-START = 8.0
+EPOCHS, BATCH = 4, 32
+#: Speed of the embeddings, and of the other layers.
+WORD_RATE, RATE = 0.3, 0.03
+#: A toxic text that is missed weighs as much as so many clean ones that are taken for toxic.
+MISS_WEIGHT = 3.0
+#: Logit of every text where the labels tell nothing apart.
+CERTAIN = 8.0
 #: Frequent words by which a text's language is told; no other source of it is used.
 COMMON_WORDS = {
     "en": "the of and to in that is was for it with as on be by at this are",
@@ -30,7 +32,7 @@ COMMON_WORDS = {
     "fr": "le la les des et un une du que qui dans pour pas sur est avec",
     "es": "el los las y en un una que por con para se del al lo como",
 }
-#: Toxic training texts of a language from which it gets a threshold of its own.
+#: Toxic and clean training texts of a language from which it gets a threshold of its own.
 LEAST_TOXIC = 30
 
 
@@ -83,17 +85,18 @@ class ToxicityModel:
     stems: np.ndarray
     filters: list[np.ndarray]
     weights: np.ndarray
-    bias: float
+    bias: np.ndarray
     thresholds: np.ndarray
 
     def responses(self, word: np.ndarray, stem: np.ndarray) -> np.ndarray:
-        """Response of every filter at every place."""
+        """Response of every filter at every word; none at the empty places, from which a filter would reach the next text."""
         x = self.words[word] + self.stems[stem]
         out = np.zeros((len(x), len(WIDTHS) * FILTERS), np.float32)
         for i, (width, w) in enumerate(zip(WIDTHS, self.filters)):
             part = out[:, i * FILTERS:(i + 1) * FILTERS]
             for k in range(width):
                 part[:len(x) - k] += x[k:] @ w[k]
+        out[word == 0] = 0
         return out
 
     def logits(self, words: Words) -> np.ndarray:
@@ -112,84 +115,105 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.logits(words) - self.thresholds[words.language], -30, 30)))
 
 
-def _evidence(numbers: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """How far each word's number of toxic texts lies above chance, in deviations, from -1 to 1."""
-    toxic, every = np.zeros((2, 1 << VOCABULARY_BITS))
-    for x, y in zip(numbers, labels):
-        here = np.unique(x)
-        every[here] += 1
-        toxic[here] += y
-    expected = every * labels.mean()
-    return (np.clip((toxic - expected) / np.sqrt(expected + 1), -4, 4) / 4).astype(np.float32)
-
-
-def train(texts: list[Words], labels: np.ndarray, seed: int = 13, rate: float = 0.01) -> ToxicityModel:
-    """Fit on single texts and labels 0 or 1.
-
-    The first dimension of an embedding starts from how a word divides the labels, the others at random for
-    words of the sample and at zero for all others.  Then the network learns by gradient descent; through
-    the maximum only the strongest place of a filter learns.
-    """
-    if not len(labels) or labels.min() == labels.max():  # nothing to tell apart
-        table, filters = np.zeros((1 << VOCABULARY_BITS, SIZE), np.float32), [np.zeros((w, SIZE, FILTERS), np.float32) for w in WIDTHS]
-        return ToxicityModel(table, table, filters, np.zeros(len(WIDTHS) * FILTERS, np.float32), START if len(labels) and labels.min() == 1 else -START, np.zeros(len(COMMON_WORDS), np.float32))
+def _descend(values: np.ndarray, squares: np.ndarray, gradient: np.ndarray, rate: float, rows=slice(None)) -> None:
+    """A step against the gradient, shorter where the gradients so far (their ``squares``, summed) were large."""
+    squares[rows] += gradient ** 2
+    values[rows] -= rate * gradient / np.sqrt(squares[rows])
+
+
+def _learn(model: ToxicityModel, squares: list[np.ndarray], texts: list[Words], errors) -> None:
+    """One step on a batch; through the maximum, the strongest place of each filter in each text learns."""
+    word, stem = (np.concatenate(x) for x in ([t.word for t in texts], [t.stem for t in texts]))
+    bounds = np.cumsum([0, *(len(t.word) for t in texts)])
+    got = model.responses(word, stem)
+    at = np.stack([got[a:b].argmax(0) + a for a, b in zip(bounds, bounds[1:])])
+    top = np.maximum(np.take_along_axis(got, at, 0), 0)
+    error = errors(top @ model.weights + model.bias)[:, None]
+    back = error * model.weights * (top > 0)
+    places, steps = [], []
+    for i, (width, w) in enumerate(zip(WIDTHS, model.filters)):
+        own = slice(i * FILTERS, (i + 1) * FILTERS)
+        change = np.zeros_like(w)
+        for k in range(width):
+            p = np.minimum(at[:, own] + k, len(word) - 1)
+            change[k] = np.einsum("tf,tfs->sf", back[:, own], model.words[word[p]] + model.stems[stem[p]]) / len(texts)
+            places.append(p.ravel())
+            steps.append((back[:, own, None] * w[k].T).reshape(-1, SIZE))
+        _descend(w, squares[i], change, RATE)
+    places, steps = np.concatenate(places), np.concatenate(steps)
+    for table, seen, numbers in ((model.words, squares[-4], word), (model.stems, squares[-3], stem)):
+        rows, owner = np.unique(numbers[places], return_inverse=True)
+        change = np.zeros((len(rows), SIZE), np.float32)
+        np.add.at(change, owner, steps)
+        _descend(table, seen, change * (rows > 0)[:, None], WORD_RATE, rows)
+    _descend(model.weights, squares[-2], (error * top).mean(0), RATE)
+    _descend(model.bias, squares[-1], error.mean(0), RATE)
+
+
+def untrained(texts: list[Words], seed: int = 13) -> ToxicityModel:
+    """Random filters and small random embeddings for the words of the texts; other words have none."""
     rng = np.random.default_rng(seed)
     tables = []
     for numbers in ([t.word for t in texts], [t.stem for t in texts]):
-        table = np.zeros((1 << VOCABULARY_BITS, SIZE), np.float32)
-        table[:, 0] = _evidence(numbers, labels)
-        seen = np.unique(np.concatenate(numbers)) if numbers else np.zeros(0, int)
-        table[seen, 1:] = rng.normal(0, 0.02, (len(seen), SIZE - 1))
+        table, seen = np.zeros((1 << VOCABULARY_BITS, SIZE), np.float32), np.unique(np.concatenate(numbers))
+        table[seen] = rng.normal(0, 0.03, (len(seen), SIZE))
         table[0] = 0
         tables.append(table)
-    filters = [rng.normal(0, 0.1, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
-    for w in filters:
-        w[:, 0] = np.abs(w[:, 0]) + 1 / len(w)
-    model = ToxicityModel(*tables, filters, np.full(len(WIDTHS) * FILTERS, START / (len(WIDTHS) * FILTERS), np.float32), -START, np.zeros(len(COMMON_WORDS), np.float32))
+    filters = [rng.normal(0, 1 / np.sqrt(SIZE * w), (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
+    return ToxicityModel(*tables, filters, np.ones(len(WIDTHS) * FILTERS, np.float32), np.full(1, -1, np.float32), np.zeros(len(COMMON_WORDS), np.float32))
+
+
+def descend(texts: list[Words], labels: np.ndarray, seed: int = 13) -> ToxicityModel:
+    """A network trained by gradient descent in small batches, both labels weighing alike; thresholds stay at 0."""
+    model = untrained(texts, seed)
+    squares = [np.full_like(x, 1e-6) for x in (*model.filters, model.words, model.stems, model.weights, model.bias)]
     balance = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
-    for epoch in range(EPOCHS):
-        step = rate / (1 + epoch)
-        slow = WORD_RATE * step
-        for i in rng.permutation(len(texts)):
-            word, stem = texts[i].word, texts[i].stem
-            got = model.responses(word, stem)
-            at = got.argmax(0)
-            top = np.maximum(got[at, np.arange(len(at))], 0)
-            error = (1 / (1 + np.exp(-np.clip(top @ model.weights + model.bias, -30, 30))) - labels[i]) * balance[i]
-            back = error * model.weights * (top > 0)
-            model.weights -= step * (error * top + 1e-4 * model.weights)
-            model.bias -= step * float(error)
-            for f in np.flatnonzero(np.abs(back) > 1e-3):
-                w = model.filters[f // FILTERS]
-                for k in range(len(w)):
-                    p = at[f] + k
-                    if p < len(word) and word[p]:
-                        x, g = model.words[word[p]] + model.stems[stem[p]], w[k, :, f % FILTERS].copy()
-                        w[k, :, f % FILTERS] -= step * back[f] * x
-                        model.words[word[p]] -= slow * back[f] * g
-                        model.stems[stem[p]] -= slow * back[f] * g
-    _calibrate(model, texts, labels)
+    rng = np.random.default_rng(seed)
+    for _ in range(EPOCHS):
+        order = rng.permutation(len(texts))
+        for i in range(0, len(order), BATCH):
+            some = order[i:i + BATCH]
+            _learn(model, squares, [texts[k] for k in some], lambda logits: ((1 / (1 + np.exp(-np.clip(logits, -30, 30))) - labels[some]) * balance[some]).astype(np.float32))
     return model
 
 
-def _best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
-    """Where fewest texts fall on the wrong side, both labels weighing alike; the middle of the widest such gap."""
-    order = np.argsort(logits)
-    x, y = np.concatenate([[logits.min() - 2], logits[order], [logits.max() + 2]]), labels[order]
-    wrong = np.append(0, np.cumsum(y) / y.sum()) + np.append(np.cumsum((1 - y)[::-1])[::-1], 0) / (1 - y).sum()
-    gap = np.where(wrong <= wrong.min() + 1e-9, np.diff(x), -1)
-    k = int(gap.argmax())
-    return float(x[k] + x[k + 1]) / 2
-
+def train(texts: list[Words], labels: np.ndarray) -> ToxicityModel:
+    """Fit on single texts and labels 0 or 1.
 
-def _calibrate(model: ToxicityModel, texts: list[Words], labels: np.ndarray) -> None:
-    logits = np.array([model.logits(t)[0] for t in texts])
+    The thresholds come from texts held back: each half is judged by a network that learned from the other.
+    """
+    if not len(labels) or labels.min() == labels.max():  # nothing to tell apart
+        table, filters = np.zeros((1 << VOCABULARY_BITS, SIZE), np.float32), [np.zeros((w, SIZE, FILTERS), np.float32) for w in WIDTHS]
+        return ToxicityModel(table, table, filters, np.zeros(len(WIDTHS) * FILTERS, np.float32), np.full(1, CERTAIN if len(labels) and labels.min() == 1 else -CERTAIN, np.float32), np.zeros(len(COMMON_WORDS), np.float32))
+    model = descend(texts, labels)
+    # both labels dealt evenly over the halves
+    half = np.zeros(len(labels), int)
+    for y in (0, 1):
+        half[labels == y] = np.arange((labels == y).sum()) % 2
+    logits = np.zeros(len(labels))
+    for k in (0, 1):
+        if labels[half != k].min() == labels[half != k].max():  # too few labels to hold any back
+            judge = model
+        else:
+            judge = descend([t for t, h in zip(texts, half) if h != k], labels[half != k])
+        logits[half == k] = [judge.logits(t)[0] for t, h in zip(texts, half) if h == k]
     language = np.array([t.language[0] for t in texts])
     model.thresholds[:] = _best_threshold(logits, labels)
     for k in range(len(COMMON_WORDS)):
         own = language == k
         if labels[own].sum() >= LEAST_TOXIC and (labels[own] == 0).sum() >= LEAST_TOXIC:
             model.thresholds[k] = _best_threshold(logits[own], labels[own])
+    return model
+
+
+def _best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
+    """Where least weight falls on the wrong side; the middle of the widest such gap."""
+    order = np.argsort(logits)
+    x, y = np.concatenate([[logits.min() - 2], logits[order], [logits.max() + 2]]), labels[order]
+    wrong = np.append(0, np.cumsum(y)) * MISS_WEIGHT + np.append(np.cumsum((1 - y)[::-1])[::-1], 0)
+    gap = np.where(wrong <= wrong.min() + 1e-9, np.diff(x), -1)
+    k = int(gap.argmax())
+    return float(x[k] + x[k + 1]) / 2
 
 
 def held_out(doc_id: Column) -> Column:

@@ -1,9 +1,11 @@
 """The toxicity network on texts it never saw, and its handling of odd rows."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tarn.llm.toxicity import fit, held_out, score_toxicity
+from tarn.llm.toxicity import descend, fit, held_out, number_words, score_toxicity, untrained
+from tarn.llm.words import ALPHANUMERIC, hashed
 
 
 def test_held_out_accuracy(spark, small):
@@ -32,3 +34,28 @@ def test_without_labels_nothing_is_toxic(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     model = fit(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert score_toxicity(docs, model).where("score >= 0.5").count() == 0
+
+
+def _numbers(texts):
+    for part in hashed([pa.RecordBatch.from_pydict({"text": texts})], ALPHANUMERIC):
+        return number_words(part)
+
+
+def test_training_beats_the_start():
+    # made-up insults in made-up texts
+    rng = np.random.default_rng(4)
+    labels = np.arange(600) % 4 == 0
+    texts = [_numbers([" ".join([*rng.choice([f"w{i}" for i in range(80)], 40), *(["zorkhead"] if y else []), "end"])]) for y in labels]
+    right = []
+    for model in (untrained(texts[:400]), descend(texts[:400], labels[:400].astype(float))):
+        logits = np.array([model.logits(t)[0] for t in texts[400:]])
+        right.append((logits[labels[400:]][:, None] > logits[~labels[400:]]).mean())
+    assert right[0] < 0.8 and right[1] > 0.99
+
+
+def test_a_text_scores_the_same_beside_any_other():
+    rng = np.random.default_rng(6)
+    texts = [" ".join(rng.choice(["red", "green", "blue", "zorkhead"], n)) for n in (1, 2, 5, 1, 30)] + [""]
+    alone = [_numbers([t]) for t in texts]
+    model = descend(alone, np.array([1, 0, 1, 0, 1, 0.0]))
+    assert np.allclose(model.logits(_numbers(texts)), [model.logits(t)[0] for t in alone], atol=1e-5)
