@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.store import checkpoint, pack, prepare, unpack
-from tarn.llm.words import ALPHANUMERIC, hash_words, hashed
+from tarn.llm.words import ALPHANUMERIC, hash_runs, hash_words, hashed
 
 INDEX = "ids array<long>, bounds binary, terms binary, ends binary, places binary"
 #: Benchmark words searched for at once; a larger benchmark takes several rounds over the index.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 _PLACE = np.uint64(32)
 
 
@@ -44,21 +44,35 @@ def build_index(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 @dataclass(frozen=True)
 class Phrases:
-    """Distinct phrases of one length as rows of term hashes, and the items that hold each."""
+    """Distinct phrases of one length as rows of term hashes; ``items[ends[i - 1]:ends[i]]`` hold phrase i."""
 
     terms: np.ndarray
-    owners: list[tuple[int, ...]]
+    items: np.ndarray
+    ends: np.ndarray
+
+    def holders(self, row: int) -> list[int]:
+        return self.items[self.ends[row - 1] if row else 0:self.ends[row]].tolist()
 
 
 def phrases(items: list[bytes], length: int) -> list[Phrases]:
     """All runs of ``length`` words of the items; an item with fewer words is one phrase."""
-    found: dict[int, dict[tuple[int, ...], set[int]]] = {}
-    for k, item in enumerate(items):
-        words = hash_words(np.frombuffer(item, np.uint8), ALPHANUMERIC)[0].tolist()
-        n = min(length, len(words))
-        for i in range(len(words) - n + 1 if n else 0):
-            found.setdefault(n, {}).setdefault(tuple(words[i:i + n]), set()).add(k)
-    return [Phrases(np.array(list(x), np.uint64), [tuple(sorted(v)) for v in x.values()]) for _, x in sorted(found.items())]
+    words = [hash_words(np.frombuffer(item, np.uint8), ALPHANUMERIC)[0] for item in items]
+    sizes = np.array([len(w) for w in words], np.int64)
+    found = []
+    for n in np.unique(np.minimum(sizes, length)).tolist():
+        if not n:
+            continue
+        own = np.flatnonzero(np.minimum(sizes, length) == n)
+        joined, count = np.concatenate([words[k] for k in own]), sizes[own] - n + 1
+        at = np.arange(count.sum()) + np.repeat(np.arange(len(own)) * (n - 1), count)
+        paths, holder = hash_runs(joined, n)[at], np.repeat(own, count)
+        order = np.lexsort((holder, paths))
+        paths, holder, at = paths[order], holder[order], at[order]
+        new = np.append(True, paths[1:] != paths[:-1])
+        once = new | np.append(True, holder[1:] != holder[:-1])
+        ends = np.append(np.flatnonzero(new[once])[1:], once.sum())
+        found.append(Phrases(joined[at[new][:, None] + np.arange(n)], holder[once].astype(np.int32), ends))
+    return found
 
 
 class Postings:
@@ -158,7 +172,7 @@ def find_phrases(index: DataFrame, items: list[tuple[str, bytes]], length: int =
                     for found, places, row in hits:
                         doc = np.searchsorted(postings.bounds, places, "right") - 1
                         for d, r in set(zip(doc.tolist(), row.tolist())):
-                            found[d].update(group.owners[r])
+                            found[d].update(group.holders(r))
                 covered = np.flatnonzero(np.cumsum(edge)[:-1] > 0)
                 cut = np.searchsorted(covered, postings.bounds)
                 words = [(covered[a:b] - first).tolist() for a, b, first in zip(cut[:-1], cut[1:], postings.bounds)]
