@@ -151,7 +151,8 @@ def rekey_topic(spark: SparkSession, root: str, partitions: int = 24) -> DataFra
     out = keyed.select(F.encode("new_key", "UTF-8").alias("key"),
                        F.encode(F.to_json(F.struct("event_id", *fields)), "UTF-8").alias("value"),
                        F.col("new_partition").alias("partition"))
-    out.repartition(partitions, "partition").write.mode("overwrite").partitionBy("partition").parquet(
+    # a large partition is split over several tasks and files
+    out.hint("rebalance", "partition").write.mode("overwrite").partitionBy("partition").parquet(
         work_path(spark, "rekeyed_topic"))
     return keyed.select("event_id", "new_key", "new_partition")
 
