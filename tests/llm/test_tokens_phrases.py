@@ -4,10 +4,12 @@ import hashlib
 import os
 import re
 
+import numpy as np
 import pytest
 
-from tarn.llm.phrases import build_index, contamination, find_phrases
+from tarn.llm.phrases import build_index, contamination, find_phrases, phrases
 from tarn.llm.tokens import count_tokens
+from tarn.llm.words import ALPHANUMERIC, hash_words
 
 TEXTS = [None, "", " ", "the cat sat on the mat", "a  b\n\nc   d　e it's <|endoftext|> x<|endoftext|>y", "Grüße an école 12345\tend ",
          "line\nbreak \n mixed", "x" * 3000 + " y", "word " * 20000, "漢字 かな 漢字", "  a  b", "é ́ z", "the cat sat on the mat"]
@@ -108,3 +110,15 @@ def test_near_matches_allow_other_words_between(spark):
     docs = spark.createDataFrame([(1, "red fox and then a quick jump"), (2, "red fox"), (3, "jump " + "filler " * 30 + "red fox quick")], "doc_id long, text string")
     found = find_phrases(build_index(docs), [("a", b"quick red fox jump")], slop=8)
     assert {r["id"]: (r["items"], r["near"]) for r in found.collect()} == {1: ([], ["a"]), 2: ([], []), 3: ([], [])}
+
+
+def test_phrases_and_their_holders():
+    items = [b"a b c a b c a", b"", b"a b", b"b c a b", b"a b", b"x y z"]
+    for length in (1, 2, 3):
+        want = {}
+        for k, item in enumerate(items):
+            words = hash_words(np.frombuffer(item, np.uint8), ALPHANUMERIC)[0].tolist()
+            n = min(length, len(words))
+            for i in range(len(words) - n + 1 if n else 0):
+                want.setdefault(tuple(words[i:i + n]), set()).add(k)
+        assert {tuple(t): set(p.holders(r)) for p in phrases(items, length) for r, t in enumerate(p.terms.tolist())} == want
