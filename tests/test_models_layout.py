@@ -182,3 +182,20 @@ def test_compaction_survives_replays_and_later_batches(spark, tmp_path):
     # one that stopped before its list of files was written counts for nothing
     spark.range(1).write.parquet(f"{path}.compacted/rows-9")
     assert len(read()) == 6
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tarn.sources.files import list_data_files, write_partitioned
+
+    rows = spark.range(0, 80_000, 1, 16).select(F.sha2(F.col("id").cast("string"), 256).alias("v"), F.when(F.col("id") < 9, 5).otherwise(6).alias("month"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "1m")
+    try:
+        write_partitioned(rows, str(tmp_path / "months"), ["month"])
+    finally:
+        spark.conf.unset(size)
+    files = [f for f, _ in list_data_files(spark, str(tmp_path / "months"))]
+    assert sum("/month=6/" in f for f in files) > 2 and sum("/month=5/" in f for f in files) == 1
+    assert sorted(spark.read.parquet(str(tmp_path / "months")).select("v", "month").collect()) == sorted(rows.collect())
