@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tarn.functions.text import html_text, term_f1
 from tarn.operators.matching import intake_turnaround
 from tarn.plans import retrieval
+from tarn.session import small_batches
 
 
 def test_page_texts(spark):
@@ -69,7 +70,7 @@ def test_turnaround_percentiles_occur(spark):
 
 
 def test_batches_for_python_are_bounded_by_size(spark):
-    retrieval.load(spark, data_root("sf0.001"), "pages")
     texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("x"), 10_000).alias("html"))
-    sizes = texts.mapInPandas(lambda batches: (b.head(1).assign(n=len(b))[["n"]] for b in batches), "n long").collect()
+    with small_batches(spark):
+        sizes = texts.mapInPandas(lambda batches: (b.head(1).assign(n=len(b))[["n"]] for b in batches), "n long").collect()
     assert sum(r["n"] for r in sizes) == 4000 and max(r["n"] for r in sizes) < 1000
